@@ -34,13 +34,11 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 1000) -> DataFrame
     them. A second pass counts the candidates alone, so the long tail is never shuffled.
     """
     values = having(rows, column).select(F.col(column).alias("value"))
-    summary = values.stat.freqItems(["value"], support=0.5 / one_in).first()
-    candidate = F.when(F.col("value").isin(summary[0]), F.col("value")).alias("value")
+    summary = values.stat.freqItems(["value"], support=0.5 / one_in)
+    candidates = summary.select(F.explode("value_freqItems").alias("value"))
     return (
-        values.groupBy(candidate)
+        values.join(F.broadcast(candidates), "value", "left_semi")
+        .groupBy(F.lit(column).alias("column_name"), "value")
         .agg(F.count("*").alias("est_events"))
-        .agg(F.collect_list(F.struct("*")).alias("counted"), F.sum("est_events").alias("total"))
-        .select(F.lit(column).alias("column_name"), F.inline("counted"), "total")
-        .where(F.col("value").isNotNull() & (F.col("est_events") * one_in >= F.col("total")))
-        .drop("total")
+        .where(F.col("est_events") * one_in >= values.agg(F.count("*")).scalar())
     )

@@ -4,6 +4,9 @@ Instants are bucketed by arithmetic on epoch seconds, so no result depends on th
 time zone.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +55,12 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000
 
 
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days. Unlike ``isin``, it is built in one call."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
 def is_weekend(day: Column | str) -> Column:
     """Whether the day is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

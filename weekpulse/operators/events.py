@@ -40,8 +40,8 @@ def with_category(rows: DataFrame, event_types: DataFrame) -> DataFrame:
 
 def happened_on(silver: DataFrame, days: Sequence[date]) -> DataFrame:
     """The events of the given days, including any that were stored without a date."""
-    in_reach = F.col("date").isin(*days) | F.col("date").isNull()
-    return silver.where(in_reach & utc.day_of("created_at").isin(*days))
+    in_reach = silver.where(utc.is_among("date", days) | F.col("date").isNull())
+    return timed(in_reach).where(utc.is_among("date", days))
 
 
 def with_hour(events: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekpulse.days import Days
 from weekpulse.functions import utc
@@ -53,7 +52,7 @@ def clean_days(
         # Parquet statistics on ingest_date let this scan skip the data of all other file days.
         superseded = (
             table.read()
-            .where(F.col("ingest_date").isin(file_days))
+            .where(utc.is_among("ingest_date", file_days))
             .select("date", utc.day_of("created_at").alias("happened_on"))
             .distinct()
             .collect()
@@ -77,9 +76,9 @@ def _swap_in(
     table: PartitionedTable, events: DataFrame, file_days: list[date], stale: set, new_days: set
 ) -> None:
     """Rewrite the ``stale`` partitions, which hold superseded rows, and append to the others."""
-    in_stale_partition = F.col("date").isin(sorted(stale & new_days))
+    in_stale_partition = utc.is_among("date", stale & new_days)
     if stale:
-        kept = table.read(stale).where(~F.col("ingest_date").isin(file_days))
+        kept = table.read(stale).where(~utc.is_among("ingest_date", file_days))
         table.rewrite(kept.unionByName(events.where(in_stale_partition)), stale)
     if new_days - stale:
         table.append(events.where(~in_stale_partition))

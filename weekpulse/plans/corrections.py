@@ -27,7 +27,7 @@ def fold_late_events(silver: DataFrame, gold: str, file_days: Days | None = None
     table.recover()
     late = timed(silver).where(is_late())
     if file_days is not None:
-        late = late.where(F.col("ingest_date").isin(as_days(file_days)))
+        late = late.where(utc.is_among("ingest_date", as_days(file_days)))
     days = sorted(table.partitions_of(late))
 
     before = checkpoint(table.read(days).withColumnRenamed("event_count", "count_before"))

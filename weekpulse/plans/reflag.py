@@ -40,9 +40,13 @@ def reflag_bots(reviews: DataFrame, silver: str, gold: str) -> DataFrame:
         recount_days(corrected(table.read([*days, None])), days, gold)
         table.rewrite(corrected(table.read({row.stored_under for row in affected})))
 
-    counts = counts_table(spark, gold).read()
-    same_cell = [counts[name].eqNullSafe(moved[name]) for name in COUNT_KEY]
-    return counts.join(moved, same_cell, "left").select(
-        *(counts[name] for name in HOURLY_COUNTS.names),
-        F.coalesce("n_reflagged", F.lit(0)).alias("n_reflagged"),
+    return (
+        counts_table(spark, gold)
+        .read()
+        .unionByName(moved.withColumn("is_bot", F.lit(True)), allowMissingColumns=True)
+        .fillna(0)
+        .groupBy(*COUNT_KEY, "date")
+        .agg(F.sum("event_count").alias("event_count"), F.sum("n_reflagged").alias("n_reflagged"))
+        .where(F.col("hour_ts").isNotNull())
+        .select(*HOURLY_COUNTS.names, "n_reflagged")
     )

@@ -13,8 +13,10 @@ class Files:
     """Metadata operations on the file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._paths_of = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        self._as_sequence = jvm.scala.Predef.genericWrapArray
         self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -28,13 +30,18 @@ class Files:
         """The sorted entries of a folder, apart from hidden ones; none if it is missing."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        paths = self._paths_of(self._fs.listStatus(self._path(folder)))
+        # Joined inside the JVM, because fetching the entries one by one takes several calls each.
+        listing = self._as_sequence(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a path that is not taken."""
+        """Rename a file or folder to a free name in an existing folder."""
         destination = self._path(target)
-        self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
@@ -56,6 +63,6 @@ class Files:
         After a failure it stays, because recovery may need what it holds.
         """
         folder = f"{parent}/{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         yield folder
         self._fs.delete(self._path(folder), True)

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from weekpulse.sources.files import Files
 from weekpulse.sources.literals import literal_table
-from weekpulse.workspace import cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -103,21 +102,22 @@ class PartitionedTable:
         """
         with self._files.own_folder(self._staged) as folder:
             staged = f"{folder}/rows"
-            rows.select(self.schema.names).write.parquet(staged)
-            emptied = self._left_empty(self._read_staged(staged), partitions)
+            emptied = self._left_empty(self._stage(rows, staged), partitions)
             change = {"kind": "rewrite", "rows": staged, "emptied": emptied}
             self._commit(change, change_id, layout or self._layout)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, displacing stored rows with the same key in the same partition."""
         self.recover()
-        with cached(rows):
-            stored = self.read(self.partitions_of(rows))
-            if not stored.inputFiles():
-                self.append(rows)
-                return
-            same_key = [stored[name].eqNullSafe(rows[name]) for name in key]
-            self.rewrite(stored.join(rows, same_key, "left_anti").unionByName(rows))
+        with self._files.own_folder(self._staged) as folder:
+            incoming = self._stage(rows, f"{folder}/rows")
+            partitions = self.partitions_of(incoming)
+            if self.folders(partitions):
+                stored = self.read(partitions)
+                same_key = [stored[name].eqNullSafe(incoming[name]) for name in key]
+                self.rewrite(stored.join(incoming, same_key, "left_anti").unionByName(incoming))
+            elif partitions:
+                self.append(incoming)
 
     def has_applied(self, change_id: str) -> bool:
         return self._files.exists(f"{self._done}/{change_id}")
@@ -138,12 +138,14 @@ class PartitionedTable:
             self._move_in(change["rows"])
         else:
             self._overwrite(self._read_staged(change["rows"]), change["emptied"], layout)
+        self._files.make_folder(self._done)
         self._files.move(f"{self._pending}/{change_id}", f"{self._done}/{change_id}")
 
     def _move_in(self, staged: str) -> None:
+        stored = set(self.folders())
         for partition in self._files.names(staged):
             source, target = f"{staged}/{partition}", f"{self.path}/{partition}"
-            if not self._files.exists(target):
+            if target not in stored:
                 self._files.move(source, target)
                 continue
             for name in self._files.names(source):
@@ -161,11 +163,15 @@ class PartitionedTable:
     def _left_empty(self, rows: DataFrame, partitions: Iterable) -> list[str]:
         """Folder names of the stored ones among ``partitions`` that get no rows."""
         names = {self._folder_name(value) for value in partitions}
-        stored = {name for name in names if self._files.exists(f"{self.path}/{name}")}
+        stored = names.intersection(self._files.names(self.path))
         if stored:
             stored -= {self._folder_name(value) for value in self.partitions_of(rows)}
         return sorted(stored)
 
+    def _stage(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.select(self.schema.names).write.parquet(folder)
+        return self._read_staged(folder)
+
     def _read_staged(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 

@@ -5,10 +5,13 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from weekpulse.schemas import HOURLY_COUNTS
+from weekpulse.functions.utc import is_among
+from weekpulse.schemas import DATE, HOURLY_COUNTS
 from weekpulse.sources.database import Database, column_list
-from weekpulse.sources.lake import counts_table
+from weekpulse.sources.partitioned import PartitionedTable, one_file_each
 
 FACT_TABLE = "fact_event_counts"
 DIMENSION_TABLE = "dim_event_type"
@@ -50,16 +53,31 @@ class DatabaseFacts:
 
 
 class ParquetFacts:
-    """A fact table in the lake, for teams that serve reports with Spark and keep no database."""
+    """A fact table in the lake, for teams that serve reports with Spark and keep no database.
+
+    Reports read all of it and a day is a few hundred rows, so it keeps one file per month.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = counts_table(spark, path)
+        schema = StructType([*HOURLY_COUNTS, StructField("month", DATE)])
+        self._table = PartitionedTable(spark, path, schema, "month", one_file_each)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("month")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as they are, for instance to take over an existing table."""
+        self._table.append(_with_month(rows))
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
         self._table.recover()
-        n_stored = dict(self._table.read(days).groupBy("date").count().collect())
-        self._table.rewrite(rows, n_stored)
+        stored = self._table.read({day.replace(day=1) for day in days})
+        is_replaced = is_among("date", days)
+        n_stored = dict(stored.where(is_replaced).groupBy("date").count().collect())
+        shrinking = {day.replace(day=1) for day in n_stored}
+        self._table.rewrite(stored.where(~is_replaced).unionByName(_with_month(rows)), shrinking)
         return {day: n_stored.get(day, 0) for day in days}
+
+
+def _with_month(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("month", F.trunc("date", "month"))

@@ -53,7 +53,7 @@ def merge_batch(table: PartitionedTable, identity: str, events: DataFrame, batch
         with cached(_merged(recent, new)) as merged:
             changed = merged.where("is_changed").select(F.explode("days").alias("end_date"))
             days = sorted(table.partitions_of(changed))
-            table.rewrite(merged.where(F.col("end_date").isin(days)), days, change_id)
+            table.rewrite(merged.where(utc.is_among("end_date", days)), days, change_id)
 
 
 def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
