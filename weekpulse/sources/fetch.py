@@ -52,7 +52,7 @@ def land_file(url: str, store: arrow_fs.FileSystem, target: str, policy: RetryPo
             try:
                 n_lines = _copy_counting_lines(url, store, draft, policy.timeout_s)
             except (FetchError, gzip.BadGzipFile, zlib.error, EOFError) as error:
-                log.warning("attempt %d for %s failed: %s", attempt, url, error)
+                log.info("attempt %d for %s failed: %s", attempt, url, error)
                 if attempt < policy.attempts:
                     time.sleep(policy.wait_after(attempt))
                 continue
