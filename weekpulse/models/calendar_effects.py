@@ -1,19 +1,17 @@
 """Separating each event type's weekend effect from its growth and its yearly season."""
 
 import math
-import sys
 from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions import utc
+from weekpulse.workspace import ship_with_tasks
 
-# Shipped along with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MIN_DAYS = 60
 YEAR_DAYS = 365.25

@@ -5,21 +5,18 @@ holidays, floods and short outages leave no trace. Slow growth and the seasons c
 in six weeks to pass for a shift.
 """
 
-import sys
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.operators.events import timed
-from weekpulse.workspace import checkpoint
+from weekpulse.workspace import checkpoint, ship_with_tasks
 
-# Shipped along with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 WINDOW_DAYS = 21
 MIN_FACTOR = 1.3

@@ -60,6 +60,8 @@ def cluster_rhythms(
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(save_table(clusters, "rhythm-clusters", table), "cluster").select(
+    # The broadcast has at most n_clusters rows.
+    stored = F.broadcast(save_table(clusters, "rhythm-clusters", table))
+    return assigned.join(stored, "cluster").select(
         "actor_id", "n_events", "weekend_share", "cluster", distance.alias("distance")
     )

@@ -1,13 +1,20 @@
 """Reducing rows to one per key.
 
-These are aggregations rather than windows: each task collapses its own copies before the shuffle,
-so a key with a third of all rows costs no more than any other.
+Each task collapses its own copies before the shuffle, so a key with a third of all rows costs no
+more than any other.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.schemas import SILVER
+from weekpulse.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _CONTENT = ("created_at", "event_type", "actor_login", "actor_id", "repo_name", "is_bot", "date")
 
@@ -23,6 +30,19 @@ def first_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
     )
 
 
+def first_in_stream(rows: DataFrame, key: str) -> DataFrame:
+    """Let one row of each key through, in the batch of a stream that first brings the key.
+
+    Spark's streaming deduplication would shuffle every copy, so they are thinned out beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def dedup_events(silver: DataFrame) -> DataFrame:
     """One row per event id: its first delivery, with ties settled by content, nulls last.
 

@@ -34,4 +34,5 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
         .withColumn("offset", F.sum("n_rows").over(Window.orderBy("part")) - F.col("last_serial"))
     )
     position = (F.col("serial") + F.col("offset")).alias("position")
-    return in_order.join(offsets, "part").select(*rows.columns, position)
+    # The broadcast is bounded by the number of shuffle partitions.
+    return in_order.join(F.broadcast(offsets), "part").select(*rows.columns, position)

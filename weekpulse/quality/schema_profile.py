@@ -1,17 +1,15 @@
 """The nested schema of the raw lines, and when its fields appear, vanish or change type."""
 
 import json
-import sys
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions.file_keys import file_day
 from weekpulse.functions.parsing import enveloped
+from weekpulse.workspace import ship_with_tasks
 
-# Shipped along with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _JSON_TYPES = {
     dict: "object",

@@ -1,5 +1,6 @@
 """The bronze folder: one gzip JSON-lines file per hour, exactly as fetched."""
 
+import math
 import os
 from urllib.parse import urlsplit
 
@@ -10,20 +11,37 @@ from pyspark.sql import functions as F
 from weekpulse import schemas
 from weekpulse.days import Days, as_days
 from weekpulse.functions.file_keys import SUFFIX
+from weekpulse.sources.files import Files
 from weekpulse.sources.literals import literal_table
 
+GZIP_BYTES_PER_TASK = 16 * 2**20
+
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-1][0-9]-[0-3][0-9]"
 _ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
 
 
-def read_lines(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    folder: str,
+    days: Days | None = None,
+    bytes_per_task: int = GZIP_BYTES_PER_TASK,
+) -> DataFrame:
     """The lines of the given days' files, or of all files. Stray objects are passed over.
 
-    ``line_id`` is unique and orders the lines within a file.
+    ``line_id`` is unique and orders the lines within a file. A gzip file can only be unpacked by
+    one task. Where that task would hold up the job, as with one outsized file or with one day's
+    files on a large cluster, it hands its lines on and the parsing is shared by all cores.
     """
     day_pattern = _ANY_DAY if days is None else "{" + ",".join(map(str, as_days(days))) + "}"
-    text = spark.read.text(folder, pathGlobFilter=f"{day_pattern}-{_ANY_HOUR}{SUFFIX}")
-    return _with_file_key(text).select(F.monotonically_increasing_id().alias("line_id"), "*")
+    pattern = f"{day_pattern}-{_ANY_HOUR}{SUFFIX}"
+    lines = _with_file_key(spark.read.text(folder, pathGlobFilter=pattern))
+    lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+    sizes = Files(spark, folder).sizes(folder, pattern)
+    bytes_per_core = sum(sizes) / spark.sparkContext.defaultParallelism
+    if max(sizes, default=0) > 2 * max(bytes_per_task, bytes_per_core):
+        return lines.repartition(math.ceil(sum(sizes) / bytes_per_task), "line_id")
+    return lines
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -6,12 +6,16 @@ swap staged rows in, go through a connection of the application itself.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from weekpulse.workspace import checkpoint
+
 
 def column_list(names: Iterable[str]) -> str:
     """Column names as a quoted, comma-separated SQL list."""
@@ -43,13 +47,13 @@ class Database:
         """A whole table, read in parallel ranges of the date or number column ``split_by``."""
         reader = self._reader().option("dbtable", table)
         if split_by:
-            bounds = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
-            low, high = self.read_query(bounds).first()
-            if low is not None:
+            ends = (f'SELECT {end}("{split_by}") AS bound FROM {table}' for end in ("MIN", "MAX"))
+            bounds = [row[0] for row in self.read_query(" UNION ALL ".join(ends)).collect()]
+            if None not in bounds:
                 reader = reader.options(
                     partitionColumn=split_by,
-                    lowerBound=str(low),
-                    upperBound=str(high),
+                    lowerBound=str(min(bounds)),
+                    upperBound=str(max(bounds)),
                     numPartitions=self._max_connections,
                 )
         return reader.load()
@@ -75,15 +79,16 @@ class Database:
                 return matches.next()
 
     @contextmanager
-    def transaction(self) -> Iterator[Callable[[str], int]]:
+    def transaction(self) -> Iterator[Callable[..., int]]:
         """Yield a function that runs a statement and returns the number of rows it changed.
 
-        The statements take effect together when the block ends, or not at all.
+        Further arguments are bound, as text, to the statement's ``?`` marks. The statements take
+        effect together when the block ends, or not at all.
         """
         with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection.createStatement().executeUpdate
+                yield partial(_execute, connection)
                 connection.commit()
             except BaseException:
                 connection.rollback()
@@ -93,15 +98,12 @@ class Database:
     def staged(self, rows: DataFrame, indexed_by: str | None = None) -> Iterator[str]:
         """Copy rows to a table of their own and yield a ``FROM`` item that holds them.
 
-        A task may commit its rows and still be run again after its executor is lost. Equal rows
-        are therefore numbered first, so that ``DISTINCT`` drops what a retry added and no more.
+        A task may commit its rows and still be run again after its executor is lost. The rows are
+        therefore numbered for good first, so that ``DISTINCT`` drops what a retry added, and
+        neither true repeats nor texts that the database merely considers equal.
         """
         table = f"staging_{uuid4().hex}"
-        numbered = (
-            rows.groupBy(rows.columns)
-            .count()
-            .select(*rows.columns, F.explode(F.sequence(F.lit(1), "count")).alias("copy_no"))
-        )
+        numbered = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
         columns = ", ".join(
             f'CAST("{field.name}" AS {self.text_type}) AS "{field.name}"'
             if isinstance(field.dataType, StringType)
@@ -119,14 +121,21 @@ class Database:
                 with self.transaction() as run:
                     run(f"DROP TABLE {table}")
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(
             **{"url": self.url, "fetchsize": 10_000, **self._properties}
         )
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         for key, value in self._properties.items():
             properties.setProperty(key, value)
         return java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def _execute(connection: JavaObject, statement: str, *parameters: object) -> int:
+    with closing(connection.prepareStatement(statement)) as prepared:
+        for position, value in enumerate(parameters, 1):
+            prepared.setString(position, str(value))
+        return prepared.executeUpdate()

@@ -2,7 +2,6 @@
 
 import gzip
 import logging
-import sys
 import time
 import zlib
 from contextlib import closing
@@ -13,10 +12,10 @@ from urllib.request import Request, urlopen
 from uuid import uuid4
 
 from pyarrow import fs as arrow_fs
-from pyspark import cloudpickle
 
-# Shipped along with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from weekpulse.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 

@@ -15,6 +15,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
+        self._glob_filter = jvm.org.apache.hadoop.fs.GlobFilter
         self._paths_of = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
         self._as_sequence = jvm.scala.Predef.genericWrapArray
         self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,6 +27,11 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def sizes(self, folder: str, pattern: str) -> list[int]:
+        """The bytes in each of a folder's files whose name matches a glob pattern."""
+        matches = self._fs.listStatus(self._path(folder), self._glob_filter(pattern))
+        return [status.getLen() for status in matches]
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, apart from hidden ones; none if it is missing."""
         if not self.exists(folder):

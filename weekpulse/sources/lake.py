@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekpulse import schemas
 from weekpulse.days import Days, as_days
 from weekpulse.sources.partitioned import PartitionedTable, one_file_each
-from weekpulse.sources.tables import table_path
+from weekpulse.sources.tables import bronze_path, table_path
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Lake:
     def under(cls, root: str) -> "Lake":
         """All layers in one folder, which then also serves as the data folder for queries."""
         return cls(
-            bronze=f"{root}/bronze",
+            bronze=bronze_path(root),
             silver=table_path(root, "silver_events"),
             quarantine=table_path(root, "quarantine"),
             gold=table_path(root, "gold_counts"),

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from weekpulse.sources.files import Files
 from weekpulse.sources.literals import literal_table
+from weekpulse.workspace import cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -109,8 +110,7 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, displacing stored rows with the same key in the same partition."""
         self.recover()
-        with self._files.own_folder(self._staged) as folder:
-            incoming = self._stage(rows, f"{folder}/rows")
+        with cached(rows.select(self.schema.names)) as incoming:
             partitions = self.partitions_of(incoming)
             if self.folders(partitions):
                 stored = self.read(partitions)

@@ -38,17 +38,14 @@ class DatabaseFacts:
         return self._database.read_table(self._table, split_by="date")
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
-        columns = column_list(HOURLY_COUNTS.names)
+        columns, on_day = column_list(HOURLY_COUNTS.names), 'WHERE "date" = CAST(? AS DATE)'
         n_deleted = {}
         with self._database.staged(rows, indexed_by="date") as staged:
+            insert = f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staged}"
             for day in days:
-                on_day = f"WHERE \"date\" = CAST('{day.isoformat()}' AS DATE)"
                 with self._database.transaction() as run:
-                    n_deleted[day] = run(f"DELETE FROM {self._table} {on_day}")
-                    run(
-                        f"INSERT INTO {self._table} ({columns}) "
-                        f"SELECT {columns} FROM {staged} {on_day}"
-                    )
+                    n_deleted[day] = run(f"DELETE FROM {self._table} {on_day}", day)
+                    run(f"{insert} {on_day}", day)
         return n_deleted
 
 

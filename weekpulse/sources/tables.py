@@ -1,7 +1,8 @@
 """The named tables of a data folder.
 
 Each is ``<name>.parquet``: a single file or a folder, partitioned or not. Schemas are declared,
-so opening a table starts no Spark job.
+so opening a table starts no Spark job. In a live lake, the raw lines and their listing are no
+tables of their own but are read from the ``bronze`` folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +10,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekpulse import schemas
+from weekpulse.sources import bronze
 from weekpulse.sources.files import Files
 
 MAX_BROADCAST_FILE_BYTES = 4 * 2**20
 
+# Below this many bytes for each core, a table may have fewer row groups than there are cores.
+_FEW_BYTES_PER_CORE = 8 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
 
 
+def bronze_path(data_dir: str) -> str:
+    """Where a data folder keeps the hourly files."""
+    return f"{data_dir}/bronze"
+
+
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines of the hourly files."""
-    return _read(spark, data_dir, "archive_lines", schemas.ARCHIVE_LINES)
+    """The raw lines of the hourly files, in enough parts for every core to parse some."""
+    files, path = Files(spark, data_dir), table_path(data_dir, "archive_lines")
+    if not files.exists(path):
+        return bronze.read_lines(spark, bronze_path(data_dir))
+    lines = _read(spark, data_dir, "archive_lines", schemas.ARCHIVE_LINES)
+    n_cores = spark.sparkContext.defaultParallelism
+    is_small = files.size(path) < n_cores * _FEW_BYTES_PER_CORE
+    return lines.repartition(n_cores, "line_id") if is_small else lines
 
 
 def bronze_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of the bronze folder."""
+    if not Files(spark, data_dir).exists(table_path(data_dir, "bronze_objects")):
+        return bronze.list_objects(spark, bronze_path(data_dir))
     return _read(spark, data_dir, "bronze_objects", schemas.BRONZE_OBJECTS)
 
 

@@ -13,6 +13,7 @@ from weekpulse.operators.event_types import STAR
 from weekpulse.operators.events import having, without_bots
 from weekpulse.reports import daily, weekly
 from weekpulse.schemas import DATE, LONG, STRING, TIMESTAMP, record
+from weekpulse.sources.keyed import KeyedTable
 from weekpulse.sources.partitioned import PartitionedTable
 from weekpulse.streaming.runner import StreamRun, state_on_disk
 
@@ -25,7 +26,6 @@ REPO_TOTALS = record(
     first_seen=TIMESTAMP,
     last_seen=TIMESTAMP,
     last_type=STRING,
-    bucket=LONG,
 )
 STAR_BURSTS = record(
     repo_name=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, n_stars=LONG, date=DATE
@@ -37,9 +37,9 @@ def weekpart_report_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, WEEKPART_REPORT, "part_of_week")
 
 
-def repo_totals_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per repository, in hash buckets of its name."""
-    return PartitionedTable(spark, path, REPO_TOTALS, "bucket")
+def repo_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per repository."""
+    return KeyedTable(spark, path, REPO_TOTALS, "repo_name")
 
 
 def star_bursts_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -60,13 +60,10 @@ def keep_weekpart_average(
     return run.start(writer.foreachBatch(refresh))
 
 
-def keep_repo_totals(
-    events: DataFrame, path: str, run: StreamRun, n_buckets: int = 16
-) -> StreamingQuery:
+def keep_repo_totals(events: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Upsert the running totals and the latest activity of the repositories in each batch.
 
-    ``last_type`` is the lowest type among the events at ``last_seen``. ``n_buckets`` must stay the
-    same for the life of the table.
+    ``last_type`` is the lowest type among the events at ``last_seen``.
     """
     table = repo_totals_table(events.sparkSession, path)
     event_type = F.col("event_type")
@@ -82,11 +79,10 @@ def keep_repo_totals(
             F.max("created_at").alias("last_seen"),
             F.min(latest_first)["event_type"].alias("last_type"),
         )
-        .withColumn("bucket", F.pmod(F.xxhash64("repo_name"), F.lit(n_buckets)))
     )
     writer = totals.writeStream.outputMode("update")
     with state_on_disk(events.sparkSession):
-        return run.start(writer.foreachBatch(lambda rows, _: table.upsert(rows, ["repo_name"])))
+        return run.start(writer.foreachBatch(table.upsert))
 
 
 def alert_on_star_bursts(

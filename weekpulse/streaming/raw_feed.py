@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekpulse.operators import raw
+from weekpulse.operators.dedup import first_in_stream
 from weekpulse.operators.events import COUNT_KEY, having, hourly_counts
 from weekpulse.schemas import DATE, STRING, TIMESTAMP, record
 from weekpulse.sources.bronze import stream_lines
@@ -77,4 +78,4 @@ def pass_each_id_once(lines: DataFrame, path: str, run: StreamRun) -> StreamingQ
 
     events = having(raw.flatten_events(lines), "id").select(FIRST_DELIVERIES.names)
     with state_on_disk(spark):
-        return run.start(events.dropDuplicates(["id"]).writeStream.foreachBatch(write))
+        return run.start(first_in_stream(events, "id").writeStream.foreachBatch(write))

@@ -1,13 +1,16 @@
-"""Intermediate results that outlive the loss of any executor.
+"""What a job shares with its executors: intermediate results and the code of Python tasks.
 
-They all go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Results that must outlive the loss of any executor go to the shared folder that the cluster names
+in ``spark.checkpoint.dir``.
 """
 
+import sys
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,3 +59,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them.
+
+    Executors then need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
