@@ -14,7 +14,7 @@ from weekpulse.days import Days, as_days
 from weekpulse.operators.manifest import hourly_manifest, mark_pending
 from weekpulse.schemas import DATE, LONG, STRING, record
 from weekpulse.sources.bronze import list_objects, open_store
-from weekpulse.sources.fetch import RetryPolicy, land_file
+from weekpulse.sources.fetch import FAILED, SKIPPED, RetryPolicy, land_file
 from weekpulse.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def ingest_days(
             outcomes = [
                 file | land_file(file["url"], store, f"{folder}/{file['file_key']}", retry)
                 if file["pending"]
-                else file | {"status": "skipped", "attempts": 0}
+                else file | {"status": SKIPPED, "attempts": 0}
                 for file in batch.to_pylist()
             ]
             yield pa.RecordBatch.from_pylist(outcomes, report_schema)
@@ -62,5 +62,10 @@ def ingest_days(
     files = mark_pending(hourly_manifest(spark, days, url_template), list_objects(spark, bronze))
     n_tasks = max(1, min(24 * len(days), spark.sparkContext.defaultParallelism, max_connections))
     report = checkpoint(files.repartitionByRange(n_tasks, "hour", "date").mapInArrow(land, REPORT))
-    log.info("ingest: %s", Counter(row.status for row in report.select("status").collect()))
+    log.info("ingest: %s", dict(Counter(row.status for row in report.select("status").collect())))
     return report
+
+
+def failed_files(report: DataFrame) -> list[str]:
+    """The files that an ingest could not fetch, in time order."""
+    return [hour.file_key for hour in sorted(report.where(F.col("status") == FAILED).collect())]

@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 from weekpulse.days import DEFAULT_DAY, Days, as_days
 from weekpulse.plans.aggregate import recount_days
 from weekpulse.plans.clean import clean_days
-from weekpulse.plans.ingest import ingest_days
-from weekpulse.plans.load import REFUSED, load_days
+from weekpulse.plans.ingest import failed_files, ingest_days
+from weekpulse.plans.load import load_days, refused_days
 from weekpulse.plans.progress import AGGREGATE, CLEAN, INGEST, LOAD, Progress
-from weekpulse.sources.fetch import RetryPolicy
+from weekpulse.sources.fetch import STORED, RetryPolicy
 from weekpulse.sources.lake import Lake, silver_table
 from weekpulse.sources.serving import FactTable
 
@@ -77,10 +77,8 @@ class LakeUpdater:
 
     def _ingest(self, days: list[date], progress: Progress, report: RunReport) -> None:
         hours = ingest_days(self.spark, days, self.url_template, self.lake.bronze, self.retry)
-        for hour in sorted(hours.collect()):
-            report.files_stored += hour.status == "stored"
-            if hour.status == "failed":
-                report.missing_files.append(hour.file_key)
+        report.files_stored += hours.where(hours.status == STORED).count()
+        report.missing_files += failed_files(hours)
         progress.finish(INGEST, days)
 
     def _clean(self, days: list[date], progress: Progress, report: RunReport) -> None:
@@ -101,4 +99,4 @@ class LakeUpdater:
     def _load(self, days: list[date], progress: Progress, report: RunReport) -> None:
         loads = load_days(self.spark, days, self.lake.gold, self.facts)
         report.fact_rows += sum(load.n_inserted for load in loads)
-        progress.finish(LOAD, days, refused=[load.date for load in loads if load.status == REFUSED])
+        progress.finish(LOAD, days, refused=refused_days(loads))

@@ -19,6 +19,10 @@ ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
+STORED = "stored"
+SKIPPED = "skipped"
+FAILED = "failed"
+
 _CHUNK_BYTES = 2**20
 
 
@@ -58,8 +62,8 @@ def land_file(url: str, store: arrow_fs.FileSystem, target: str, policy: RetryPo
             if not store.get_file_info(target).is_file:
                 store.move(draft, target)
             n_bytes = store.get_file_info(target).size
-            return {"status": "stored", "attempts": attempt, "n_lines": n_lines, "n_bytes": n_bytes}
-        return {"status": "failed", "attempts": policy.attempts}
+            return {"status": STORED, "attempts": attempt, "n_lines": n_lines, "n_bytes": n_bytes}
+        return {"status": FAILED, "attempts": policy.attempts}
     finally:
         if store.get_file_info(draft).is_file:
             store.delete_file(draft)
