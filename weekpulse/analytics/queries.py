@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpulse.analytics import actors, repositories, rhythms, timelines
+from weekpulse.analytics import actors, days_off, repositories, rhythms, timelines
 from weekpulse.sources.tables import event_types, silver
 from weekpulse.workspace import save_table
 
@@ -32,6 +32,11 @@ def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rhythms.hourly_anomalies(silver(spark, data_dir), event_types(spark, data_dir))
 
 
+def working_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day as a workday, weekend day, holiday or incomplete day, going by its activity."""
+    return days_off.working_calendar(silver(spark, data_dir))
+
+
 def actor_weekend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weekends are worked by the same people as weekdays, week by week."""
     return actors.weekend_segments(silver(spark, data_dir))

@@ -12,6 +12,8 @@ _SHARED_STEPS = (
     "operators/parsed_lines.sql",
     "reports/served_daily.sql",
     "graph/repo_overlaps.sql",
+    "plans/dedup_events.sql",
+    "analytics/working_calendar.sql",
 )
 
 

@@ -10,13 +10,12 @@ circle's members differ only in size, and the smallest make the best neighbours.
 put forward; any other member that could win shares a lesser actor, and is found by its tier.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.graph.network import ACTOR, REPO, Network
 from weekpulse.operators.ranking import top_k
+from weekpulse.operators.stacking import stack
 from weekpulse.workspace import checkpoint, save_table
 
 MAX_DIRECT_DEGREE = 128
@@ -50,8 +49,8 @@ def nearest_repos(
         .where(F.col("degree") > 1)
         .withColumn("tier", F.greatest(tier, F.lit(0)))
     )
-    upper_tiers = sorted(row.tier for row in members.select("tier").distinct().collect() if row.tier)
-    if upper_tiers:
+    tiers = members.select("tier").distinct().collect()
+    if upper_tiers := sorted(row.tier for row in tiers if row.tier):
         candidates = _candidates_by_tier(members, upper_tiers, k, min_shared)
     else:
         candidates = _count_shared(members.select(ACTOR, REPO, "size"))
@@ -94,7 +93,7 @@ def _candidates_by_tier(members: DataFrame, tiers: list[int], k: int, min_shared
 
     # A pair that several tiers put forward has its full count from the lowest of them.
     return (
-        reduce(DataFrame.unionByName, candidates)
+        stack(*candidates)
         .groupBy(_CANDIDATE[:-1])
         .agg(F.max("n_shared").alias("n_shared"))
     )

@@ -33,6 +33,11 @@ def by_people(events: DataFrame, *required: str) -> DataFrame:
     return without_bots(timed(events, "actor_id", *required))
 
 
+def automated_actors(reviews: DataFrame) -> DataFrame:
+    """The accounts that any review calls automated, each once, with ``automated`` true."""
+    return reviews.where("automated").select("actor_id", "automated").distinct()
+
+
 def with_category(rows: DataFrame, event_types: DataFrame) -> DataFrame:
     """Add ``category`` and ``label``. Rows of a type that the dimension lacks drop out."""
     return rows.join(event_types, "event_type")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions import utc
-from weekpulse.operators.events import COUNT_KEY, without_bots
+from weekpulse.operators.events import COUNT_KEY, automated_actors, without_bots
 from weekpulse.plans.aggregate import recount_days
 from weekpulse.schemas import HOURLY_COUNTS
 from weekpulse.sources.lake import counts_table, silver_table
@@ -22,7 +22,7 @@ def reflag_bots(reviews: DataFrame, silver: str, gold: str) -> DataFrame:
     spark = reviews.sparkSession
     table = silver_table(spark, silver)
     table.recover()
-    automated = reviews.where("automated").select("actor_id", "automated").distinct()
+    automated = automated_actors(reviews)
 
     def corrected(events: DataFrame) -> DataFrame:
         is_bot = F.col("is_bot") | F.col("automated").isNotNull()

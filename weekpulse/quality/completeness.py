@@ -1,7 +1,5 @@
 """Finding what the reports miss: bad loads, unknown types and empty hours."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from weekpulse.functions.aggregates import sum_if
 from weekpulse.functions.file_keys import file_key
 from weekpulse.operators.events import COUNT_KEY, having
 from weekpulse.operators.series import with_each_number
+from weekpulse.operators.stacking import stack
 
 
 def gold_fact_reconcile(gold: DataFrame, fact: DataFrame) -> DataFrame:
@@ -47,12 +46,11 @@ def gold_fact_reconcile(gold: DataFrame, fact: DataFrame) -> DataFrame:
 def layer_totals(silver: DataFrame, gold: DataFrame, fact: DataFrame) -> DataFrame:
     """What each layer holds per date. After a full load, ``fact_events`` equals ``silver_rows``."""
     one = F.lit(1)
-    layers = [
+    rows = stack(
         silver.select("date", one.alias("silver_rows")),
         gold.select("date", one.alias("gold_rows")),
         fact.select("date", one.alias("fact_rows"), F.col("event_count").alias("fact_events")),
-    ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers).fillna(0)
+    ).fillna(0)
     return rows.groupBy("date").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
 
 

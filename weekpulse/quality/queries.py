@@ -1,13 +1,11 @@
 """The checks, for the tables in a data folder."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekpulse.operators.constraints import key_violations, null_counts, require_not_null
 from weekpulse.operators.event_types import REQUIRED_COLUMNS
-from weekpulse.quality import completeness, deliveries, schema_profile
+from weekpulse.operators.stacking import stack_named
+from weekpulse.quality import completeness, deliveries, landed_files, schema_profile, sensitivity
 from weekpulse.schemas import HOURLY_COUNTS
 from weekpulse.sources import tables
 
@@ -25,7 +23,7 @@ def not_null_check(spark: SparkSession, data_dir: str, strict: bool = False) ->
     for rows, required in checked.values():
         if strict and required:
             require_not_null(rows, required)
-    return _by_table({name: null_counts(*check) for name, check in checked.items()})
+    return stack_named({name: null_counts(*check) for name, check in checked.items()}, "table_name")
 
 
 def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +33,8 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_type_offers": (tables.event_type_offers(spark, data_dir), "event_type"),
         "silver_events": (tables.silver(spark, data_dir), "id"),
     }
-    return _by_table({name: key_violations(*check) for name, check in keyed.items()})
+    violations = {name: key_violations(*check) for name, check in keyed.items()}
+    return stack_named(violations, "table_name")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,16 @@ def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.missing_hour_gaps(silver, objects)
 
 
-def _by_table(findings: dict[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in findings.items())
-    return reduce(DataFrame.unionByName, named)
+def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects in bronze that are misnamed or empty, and what silver holds for their hours."""
+    objects, silver = tables.bronze_objects(spark, data_dir), tables.silver(spark, data_dir)
+    return landed_files.bronze_audit(objects, silver)
+
+
+def headline_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far redeliveries, undeclared bots and odd days move the weekend headline."""
+    return sensitivity.headline_sensitivity(
+        tables.silver(spark, data_dir),
+        tables.event_types(spark, data_dir),
+        tables.actor_reviews(spark, data_dir),
+    )
