@@ -3,9 +3,13 @@
 import gzip
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +21,43 @@ from weekpulse.definitions import sql_definition
 from weekpulse.sources.literals import literal_table
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def local_session(scratch: Path, settings: dict[str, str] | None = None) -> SparkSession:
+    """A small session in a zone far from UTC, so that any reliance on its time zone shows."""
+    java_options = f"-XX:TieredStopAtLevel=1 -Dderby.stream.error.file={scratch}/derby.log"
+    defaults = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    builder = SparkSession.builder.master("local[4]").config(map=defaults | (settings or {}))
+    session = builder.getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short just before the given call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stopping), pytest.raises(Stopped):
+        yield
+
+
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
@@ -111,6 +152,16 @@ def sql_result(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    return rows_of(sql_result(folder, statement))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_definition(spark: SparkSession, query: Callable, folder: str) -> None:
     actual, expected = query(spark, folder).toArrow(), sql_result(folder, sql_definition(query))
     assert actual.schema.names == expected.schema.names
