@@ -59,7 +59,8 @@ def ingest_days(
             ]
             yield pa.RecordBatch.from_pylist(outcomes, report_schema)
 
-    files = mark_pending(hourly_manifest(spark, days, url_template), list_objects(spark, bronze))
+    manifest = hourly_manifest(spark, days, url_template)
+    files = mark_pending(manifest, list_objects(spark, bronze)).drop("n_bytes")
     n_tasks = max(1, min(24 * len(days), spark.sparkContext.defaultParallelism, max_connections))
     report = checkpoint(files.repartitionByRange(n_tasks, "hour", "date").mapInArrow(land, REPORT))
     log.info("ingest: %s", dict(Counter(row.status for row in report.select("status").collect())))

@@ -80,15 +80,16 @@ class PartitionedTable:
         self.recover()
         self._overwrite(rows, self._left_empty(rows, partitions), self._layout)
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Add all of the rows or none. A ``change_id`` seen before adds nothing."""
+    def append(self, rows: DataFrame, change_id: str | None = None) -> bool:
+        """Add all of the rows or none. For a ``change_id`` seen before, only return False."""
         self.recover()
         if change_id and self.has_applied(change_id):
-            return
+            return False
         with self._files.own_folder(self._staged) as folder:
             arranged = self._layout(rows.select(self.schema.names), self.column)
             arranged.write.partitionBy(self.column).parquet(f"{folder}/rows")
             self._commit({"kind": "append", "rows": f"{folder}/rows"}, change_id, self._layout)
+        return True
 
     def rewrite(
         self,

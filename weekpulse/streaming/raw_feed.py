@@ -74,7 +74,9 @@ def pass_each_id_once(lines: DataFrame, path: str, run: StreamRun) -> StreamingQ
     table, identity = first_deliveries_table(spark, path), run.identity(spark)
 
     def write(events: DataFrame, batch_id: int) -> None:
-        table.append(events, f"{identity}-{batch_id}")
+        if not table.append(events, f"{identity}-{batch_id}"):
+            # A replayed batch must still run to its end, or Spark will not save the ids in it.
+            events.write.format("noop").mode("append").save()
 
     events = having(raw.flatten_events(lines), "id").select(FIRST_DELIVERIES.names)
     with state_on_disk(spark):
