@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from tests.support import day, event, instant, rows_of, silver_rows
-from weekpulse.analytics import actors, days_off, repositories, timelines
+from weekpulse.analytics import actors, days_off, logins, repositories, timelines
 
 
 def test_a_pause_of_exactly_half_an_hour_keeps_a_session_going(spark):
@@ -24,7 +24,7 @@ def test_a_login_that_comes_back_starts_a_new_version(spark):
     seen = [("09:10", "ann"), ("09:50", "bo"), ("10:05", "bo"), ("10:05", "cy"), ("12:00", "ann")]
     events = [event(f"2025-01-15T{time}", actor_login=login) for time, login in seen]
     first, second, third = (instant(f"2025-01-15T{time}") for time in ("09:10", "09:50", "12:00"))
-    assert rows_of(timelines.login_history(silver_rows(spark, events))) == [
+    assert rows_of(logins.login_history(silver_rows(spark, events))) == [
         (1, 1, "ann", first, second),
         (1, 2, "bo", second, third),
         (1, 3, "ann", third, None),

@@ -73,9 +73,11 @@ def test_no_similar_pair_is_missed_among_hubs_and_mirrors(hubs, hub_links):
     assert_same_rows(rows_of(similarity.similar_repos(hubs)), brute_force.similar(hub_links))
 
 
-def test_long_chains_are_single_components(spark):
-    links = {(n, f"chain/{n + step}") for n in range(600) for step in (0, 1) if n != 250}
-    found = structure.components(network_of(spark, links))
+def test_long_chains_are_joined_up_although_no_task_sees_them_whole(spark):
+    links = {(n, f"chain/{n + step}") for n in range(3000) for step in (0, 1) if n != 250}
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    found = structure.components(network_of(session, links))
     assert_same_rows(rows_of(found), brute_force.components(links))
 
 

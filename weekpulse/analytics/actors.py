@@ -33,37 +33,26 @@ def weekend_segments(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_habits(events: DataFrame) -> DataFrame:
-    """Per account: events, active days, hours of the day used, weekend share and hour entropy."""
-    hour = utc.hour_of_day("created_at").alias("hour")
-    per_hour = [F.sum(F.when(F.col("hour") == number, F.col("count"))) for number in range(24)]
-    shares = F.transform("per_hour", lambda count: count / F.col("n_events"))
-    entropy = F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
-    return (
-        events.groupBy("actor_id", "date", hour)
-        .count()
-        .repartition("actor_id")
+def always_on_actors(silver: DataFrame, min_hours: int = 20) -> DataFrame:
+    """Accounts that count as people but use nearly every hour of the day."""
+    events, n_events = by_people(silver), F.sum("n_all")
+    entropy = F.log2(n_events) - F.sum(F.col("n_all") * F.log2("n_all")) / n_events
+    sleepless = (
+        events.groupBy("actor_id", utc.hour_of_day("created_at"))
+        .agg(F.count("*").alias("n_all"), F.count_if(utc.is_weekend("date")).alias("n_weekend"))
         .groupBy("actor_id")
         .agg(
-            F.sum("count").alias("n_events"),
-            F.count_distinct("date").alias("n_days"),
-            sum_if(utc.is_weekend("date"), "count").alias("n_weekend"),
-            F.array_compact(F.array(per_hour)).alias("per_hour"),
-        )
-        .select(
-            "actor_id",
-            "n_events",
-            "n_days",
-            F.array_size("per_hour").cast("long").alias("n_hours"),
-            (F.col("n_weekend") / F.col("n_events")).alias("weekend_share"),
+            n_events.alias("n_events"),
+            F.count("*").alias("n_hours"),
+            (F.sum("n_weekend") / n_events).alias("weekend_share"),
             entropy.alias("hour_entropy"),
         )
+        .where(F.col("n_hours") >= min_hours)
+    )
+    days = events.groupBy("actor_id").agg(F.count_distinct("date").alias("n_days"))
+    return sleepless.join(days, "actor_id").select(
+        "actor_id", "n_events", "n_days", "n_hours", "weekend_share", "hour_entropy"
     )
-
-
-def always_on_actors(silver: DataFrame, min_hours: int = 20) -> DataFrame:
-    """Accounts that count as people but use nearly every hour of the day."""
-    return daily_habits(by_people(silver)).where(F.col("n_hours") >= min_hours)
 
 
 def active_actors(silver: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpulse.analytics import actors, days_off, repositories, rhythms, timelines
+from weekpulse.analytics import actors, days_off, logins, repositories, rhythms, timelines
 from weekpulse.sources.tables import event_types, silver
 from weekpulse.workspace import save_table
 
@@ -69,7 +69,7 @@ def actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """An actor dimension with the period of each login, written to the new folder ``table``."""
-    return save_table(timelines.login_history(silver(spark, data_dir)), "login-history", table)
+    return save_table(logins.login_history(silver(spark, data_dir)), "login-history", table)
 
 
 def bot_response_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Analyses that follow one account or repository through time.
 
-One account or repository may hold a third of all events, so none is ever sorted in one task. Its
-events are cut into slices of the clock, each slice is worked on by itself, and only a summary of
-each slice is used to stitch them together.
+Nearly all accounts and repositories are small enough to be sorted in one task. One may hold a
+third of all events, though. The events of such a hot key are cut into slices of the clock, each
+slice is worked on by itself, and only a summary of each slice is used to stitch them together.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,133 +13,96 @@ from weekpulse.functions.aggregates import sum_if
 from weekpulse.operators import sessions
 from weekpulse.operators.event_types import PULL_REQUEST, PUSH
 from weekpulse.operators.events import having
+from weekpulse.operators.skew import HOT_ROWS, split_hot
+from weekpulse.operators.stacking import stack
 
 
-def actor_sessions(silver: DataFrame) -> DataFrame:
+def actor_sessions(silver: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every account's working sessions, with their events and distinct repositories."""
-    is_bot = F.bool_or("is_bot").alias("is_bot")
-    visits = (
-        sessions.with_slot(having(silver, "created_at", "actor_id"))
-        .groupBy("actor_id", "slot", "repo_name")
-        .agg(*sessions.joined_span(), is_bot)
-    )
-    slots = visits.groupBy("actor_id", "slot").agg(*sessions.joined_span())
-    numbers = sessions.number_sessions(slots).select("actor_id", "slot", "session_no")
-    return (
-        visits.join(numbers, ["actor_id", "slot"])
-        .groupBy("actor_id", "session_no")
-        .agg(*sessions.joined_span(), F.count_distinct("repo_name").alias("n_repos"), is_bot)
-        .withColumn("part_of_week", utc.part_of_week(utc.day_of("started_at")))
-    )
-
+    spans = sessions.as_spans(having(silver, "created_at", "actor_id"))
+    ordinary, hot = split_hot(spans, "actor_id", hot_rows)
 
-def login_history(silver: DataFrame) -> DataFrame:
-    """Which login each account held during which period, numbered by ``version``.
+    is_bot = F.bool_or("is_bot").alias("is_bot")
+    hot_visits = hot.groupBy(*sessions.SLOT, "repo_name").agg(*sessions.joined_span(), is_bot)
+    hot_slots = sessions.number_sessions(sessions.per_slot(hot))
+    numbered_hot = hot_visits.join(hot_slots.select(*sessions.SLOT, "session_no"), sessions.SLOT)
 
-    If an account shows several logins at one instant, the lowest counts.
-    """
-    login = F.col("actor_login")
-    in_hour = Window.partitionBy("actor_id", "hour").orderBy("valid_from")
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Each hour's first login and every change within the hour.
-    runs = (
-        having(silver, "created_at", "actor_id", "actor_login")
-        .groupBy("actor_id", F.col("created_at").alias("valid_from"))
-        .agg(F.min(login).alias("actor_login"))
-        .withColumn("hour", utc.hour_number("valid_from"))
-        .withColumn("repeats", login.eqNullSafe(F.lag(login).over(in_hour)))
-        .where(~F.col("repeats"))
-        .withColumn("position", F.row_number().over(in_hour))
-        .withColumn("n_runs", F.count("*").over(whole_hour))
-        .withColumn("last_login", F.last(login).over(whole_hour))
-    )
-    by_hour = Window.partitionBy("actor_id").orderBy("hour")
-    carried_over = login.eqNullSafe(F.lag("last_login").over(by_hour))
-    n_new = F.col("n_runs") - F.col("carried_over").cast("int")
-    hours = (
-        runs.where(F.col("position") == 1)
-        .withColumn("carried_over", carried_over)
-        .withColumn("offset", F.sum(n_new).over(by_hour) - F.col("n_runs"))
-        .select("actor_id", "hour", "carried_over", "offset")
-    )
-    version = (F.col("offset") + F.col("position")).cast("int")
-    opens = F.col("version") == version
-    # A run's start is noted under its own version and, as its end, under the one before.
-    return (
-        runs.join(hours, ["actor_id", "hour"])
-        .where((F.col("position") > 1) | ~F.col("carried_over"))
-        .withColumn("version", F.explode(F.array(version, version - 1)))
-        .where(F.col("version") > 0)
-        .groupBy("actor_id", "version")
-        .agg(
-            F.max(F.when(opens, login)).alias("actor_login"),
-            F.max(F.when(opens, F.col("valid_from"))).alias("valid_from"),
-            F.max(F.when(~opens, F.col("valid_from"))).alias("valid_to"),
+    def summed_up(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("actor_id", "session_no").agg(
+            *sessions.joined_span(),
+            F.count_distinct("repo_name").alias("n_repos"),
+            is_bot,
+            utc.part_of_week(utc.day_of(F.min("started_at"))).alias("part_of_week"),
         )
-    )
 
+    return stack(summed_up(sessions.number_sessions(ordinary)), summed_up(numbered_hot))
 
-def bot_response_lag(silver: DataFrame, patience_s: int = utc.HOUR_S) -> DataFrame:
+
+def bot_response_lag(
+    silver: DataFrame, patience_s: int = utc.HOUR_S, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """How often and how fast a bot follows a person's push or pull request, per repository.
 
-    Slices are as long as the patience, so an answer is either the next bot event in the trigger's
-    own slice or the first one in the slice after.
+    A hot repository's slices are as long as the patience, so an answer is either the next bot
+    event in the trigger's own slice or the first one in the slice after.
     """
-    is_trigger = ~F.col("is_bot") & F.col("event_type").isin(PUSH, PULL_REQUEST)
-    events = having(silver, "created_at", "repo_name").withColumn(
-        "slice", utc.period_number("created_at", patience_s)
-    )
-    instants = (
-        events.where(F.col("is_bot") | is_trigger)
-        .groupBy("repo_name", "slice", "created_at")
-        .agg(F.count_if(~F.col("is_bot")).alias("n_triggers"), F.bool_or("is_bot").alias("has_bot"))
+    is_bot, lag = F.col("is_bot"), F.col("lag")
+    events = (
+        having(silver, "created_at", "repo_name")
+        .where(is_bot | F.col("event_type").isin(PUSH, PULL_REQUEST))
+        .select("repo_name", "created_at", is_bot)
     )
+    ordinary, hot = split_hot(events, "repo_name", hot_rows)
+    hot = hot.withColumn("slice", utc.period_number("created_at", patience_s))
     from_next_slice = (
-        events.where("is_bot")
-        .groupBy("repo_name", (F.col("slice") - 1).alias("slice"))
+        hot.where(is_bot)
+        .groupBy("repo_name", is_bot, (F.col("slice") - 1).alias("slice"))
         .agg(F.min("created_at").alias("created_at"))
-        .withColumns({"n_triggers": F.lit(0), "has_bot": F.lit(True)})
     )
-    later = (
+    instants = stack(
+        ordinary.withColumn("count", F.lit(1)), hot.groupBy(hot.columns).count(), from_next_slice
+    )
+    # Within one instant the triggers come first, so that they see only bots that are truly later.
+    so_far = (
         Window.partitionBy("repo_name", "slice")
-        .orderBy(F.desc("created_at"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .orderBy(F.desc("created_at"), is_bot)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    next_bot = F.min(F.when(F.col("has_bot"), F.col("created_at"))).over(later)
-    answered = F.col("lag") <= patience_s
-    n_answered = sum_if(answered, "n_triggers")
-    total_lag = F.sum(F.when(answered, F.col("lag") * F.col("n_triggers")))
+    next_bot = F.min(F.when(is_bot, F.col("created_at"))).over(so_far)
+    answered = lag <= patience_s
+    n_answered, total_lag = sum_if(answered, "count"), F.sum(F.when(answered, lag * F.col("count")))
     return (
-        instants.unionByName(from_next_slice)
-        .withColumn("lag", utc.seconds_between("created_at", next_bot))
-        .where(F.col("n_triggers") > 0)
+        instants.withColumn("lag", utc.seconds_between("created_at", next_bot))
+        .where(~is_bot)
         .groupBy("repo_name")
         .agg(
-            F.sum("n_triggers").alias("n_triggers"),
+            F.sum("count").alias("n_triggers"),
             n_answered.alias("n_answered"),
             F.try_divide(total_lag, n_answered).alias("avg_lag_s"),
-            F.max(F.when(answered, F.col("lag"))).alias("max_lag_s"),
+            F.max(F.when(answered, lag)).alias("max_lag_s"),
         )
     )
 
 
-def pauses(events: DataFrame) -> DataFrame:
+def pauses(events: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The time between consecutive distinct instants of each account and bot flag.
 
     One row per pause, with its length ``pause_s`` and the ``created_at`` that ends it.
     """
     account = ["actor_id", "is_bot"]
-    instants = having(events, "created_at", "actor_id").select(
-        *account, "created_at", utc.hour_number("created_at").alias("hour")
-    )
-    in_hour = Window.partitionBy(*account, "hour").orderBy("created_at")
-    within_hours = instants.distinct().withColumn("since", F.lag("created_at").over(in_hour))
-    across_hours = (
-        instants.groupBy(*account, "hour")
+    instants = having(events, "created_at", "actor_id").select(*account, "created_at")
+    ordinary, hot = split_hot(instants, "actor_id", hot_rows)
+    hot = hot.withColumn("slice", utc.hour_number("created_at"))
+
+    in_slice = Window.partitionBy(*account, "slice").orderBy("created_at")
+    within = stack(ordinary, hot.distinct()).withColumn("since", F.lag("created_at").over(in_slice))
+    across = (
+        hot.groupBy(*account, "slice")
         .agg(F.min("created_at").alias("created_at"), F.max("created_at").alias("last"))
-        .withColumn("since", F.lag("last").over(Window.partitionBy(account).orderBy("hour")))
-        .drop("last")
+        .withColumn("since", F.lag("last").over(Window.partitionBy(account).orderBy("slice")))
     )
-    return having(within_hours.unionByName(across_hours), "since").select(
-        *account, "created_at", utc.seconds_between("since", "created_at").alias("pause_s")
+    return (
+        stack(within, across)
+        .where(F.col("since") < F.col("created_at"))
+        .select(*account, "created_at", utc.seconds_between("since", "created_at").alias("pause_s"))
     )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from weekpulse.functions import utc
 from weekpulse.operators.events import by_people, having, timed, with_category, without_bots
 
+N_PANELS = 1024
+
 _POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
 
 
@@ -35,23 +37,28 @@ def weekend_share_interval(
 ) -> DataFrame:
     """Each category's weekend share with a 95% bootstrap interval over people.
 
-    One person's events are not independent, so whole people are redrawn. In each resample a
-    person counts a Poisson(1) number of times, which needs no coordination between tasks and is
-    summed up before the shuffle. Resample 0 is the data as observed.
+    One person's events are not independent, so whole people are redrawn. They are first dealt
+    at random into ``N_PANELS`` panels, whose sums vary as their members do, so that the cost of
+    resampling does not grow with the number of people. In each resample a panel counts a
+    Poisson(1) number of times. Resample 0 is the data as observed.
     """
     resample, share = F.col("resample"), F.col("share")
-    draws = _poisson_one(_uniform(F.lit(seed), F.col("actor_id"), resample))
+    panel = F.floor(_uniform(F.lit(seed), F.col("actor_id")) * N_PANELS).alias("panel")
+    draws = _poisson_one(_uniform(F.lit(seed), F.col("panel"), resample))
     redrawn = F.when(resample > 0, share)
     return (
         with_category(by_people(silver), event_types)
-        .groupBy("category", "actor_id")
-        .agg(F.count("*").alias("n_all"), F.count_if(utc.is_weekend("date")).alias("n_weekend"))
-        .repartition(silver.sparkSession.sparkContext.defaultParallelism, "actor_id")
+        .groupBy("category", panel)
+        .agg(
+            F.count_distinct("actor_id").alias("n_actors"),
+            F.count("*").alias("n_all"),
+            F.count_if(utc.is_weekend("date")).alias("n_weekend"),
+        )
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
         .withColumn("times", F.when(resample == 0, 1).otherwise(draws))
         .groupBy("category", resample)
         .agg(
-            F.count("*").alias("n_actors"),
+            F.sum("n_actors").alias("n_actors"),
             F.try_divide(_weighted_sum("n_weekend"), _weighted_sum("n_all")).alias("share"),
         )
         .groupBy("category", "n_actors")

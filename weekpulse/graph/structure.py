@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekpulse.graph.contraction import with_roots
 from weekpulse.graph.network import ACTOR, REPO, Network
-from weekpulse.workspace import checkpoint, save_table
+from weekpulse.workspace import checkpoint, revolving_table, save_table
 
 
 def components(network: Network) -> DataFrame:
@@ -14,7 +15,7 @@ def components(network: Network) -> DataFrame:
     edges = network.links.join(anchors, ACTOR).select(REPO, "anchor")
     n_anchored = anchors.groupBy(F.col("anchor").alias(REPO)).agg(F.count("*").alias("n_anchored"))
     repos = save_table(
-        _with_roots(network.repos, edges).join(n_anchored, REPO, "left"), "component-members"
+        with_roots(network.repos, REPO, edges).join(n_anchored, REPO, "left"), "component-members"
     )
     totals = repos.groupBy("root").agg(
         F.min("repo_name").alias("component"),
@@ -26,59 +27,13 @@ def components(network: Network) -> DataFrame:
 
 def core(network: Network, min_links: int = 3) -> DataFrame:
     """The repositories left once every node with too few links is peeled away, again and again."""
+    save = revolving_table(network.links.sparkSession, "core-links")
     links, n_links, n_before = network.links, network.links.count(), None
     while n_links != n_before:
         for side in (ACTOR, REPO):
             weak = links.groupBy(side).count().where(F.col("count") < min_links)
             links = links.join(weak, side, "left_anti")
-        links = save_table(links, "core-links")
+        links = save(links)
         n_before, n_links = n_links, links.count()
     in_core = links.groupBy(REPO).agg(F.count("*").alias("n_core_actors"))
     return network.repos.join(in_core, REPO).select("repo_name", "n_actors", "n_core_actors")
-
-
-def _with_roots(repos: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add a ``root`` that two repositories share exactly if the edges connect them.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into its
-    neighbour of lowest hash, which shrinks any graph by a constant share. Even one long chain
-    takes only a logarithmic number of iterations, each on less data than the last.
-    """
-    merges = []
-    while not (edges := save_table(_both_ways(edges), "edges")).isEmpty():
-        closest = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other"))
-        stays = F.xxhash64(F.lit(len(merges)), "node") < F.xxhash64(F.lit(len(merges)), closest)
-        root = F.when(stays, F.col("node")).otherwise(closest).alias("root")
-        merge = save_table(edges.groupBy("node").agg(root), "merges")
-        merges.append(merge)
-        edges = (
-            edges.where(F.col("node") < F.col("other"))
-            .join(merge, "node")
-            .join(merge.toDF("other", "other_root"), "other")
-            .select("root", "other_root")
-        )
-
-    # Going from the last merge back keeps the joins on the small tables until the very end.
-    roots = None
-    for merge in reversed([repos.withColumn("root", F.col(REPO)), *merges]):
-        roots = merge if roots is None else _follow(merge, roots)
-    return roots
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge between two different nodes once in either direction."""
-    ends = edges.columns
-    return (
-        edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
-        .where(F.col("node") != F.col("other"))
-        .distinct()
-        .select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
-    )
-
-
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    return (
-        earlier.join(later.select("node", "root").toDF("root", "next_root"), "root", "left")
-        .withColumn("root", F.coalesce("next_root", "root"))
-        .drop("next_root")
-    )

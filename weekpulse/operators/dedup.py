@@ -1,22 +1,21 @@
-"""Reducing rows to one per key.
-
-Each task collapses its own copies before the shuffle, so a key with a third of all rows costs no
-more than any other.
-"""
+"""Reducing rows to one per key, even if one key has a third of all rows."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekpulse.operators.skew import HOT_ROWS, split_hot
+from weekpulse.operators.stacking import stack
 from weekpulse.schemas import SILVER
 from weekpulse.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _CONTENT = ("created_at", "event_type", "actor_login", "actor_id", "repo_name", "is_bot", "date")
+_PRECEDENCE = ("ingest_date", *_CONTENT)
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
@@ -43,30 +42,49 @@ def first_in_stream(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
 
-def dedup_events(silver: DataFrame) -> DataFrame:
+def dedup_events(silver: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per event id: its first delivery, with ties settled by content, nulls last.
 
     ``n_copies`` counts the id's rows and ``n_versions`` their different contents. Rows without
     an id cannot be matched to anything, so they all stay.
     """
-    versions = (
-        silver.where(F.col("id").isNotNull())
-        .groupBy("id", *_CONTENT)
-        .agg(F.min("ingest_date").alias("ingest_date"), F.count("*").alias("n_copies"))
+    ordinary, hot = split_hot(silver.where(F.col("id").isNotNull()), "id", hot_rows)
+    one = F.lit(1).cast("long")
+    anonymous = silver.where(F.col("id").isNull()).withColumns({"n_copies": one, "n_versions": one})
+    return stack(_by_sorting(ordinary), _by_aggregating(hot), anonymous)
+
+
+def _by_sorting(events: DataFrame) -> DataFrame:
+    """Takes one shuffle, which brings all rows of an id to one task."""
+    in_order = Window.partitionBy("id").orderBy(*map(F.asc_nulls_last, _PRECEDENCE))
+    copies = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_versions = F.array_size(F.collect_set(F.struct(*_CONTENT)).over(copies))
+    return (
+        events.select(
+            *SILVER.names,
+            F.count("*").over(copies).alias("n_copies"),
+            n_versions.cast("long").alias("n_versions"),
+            F.row_number().over(in_order).alias("position"),
+        )
+        .where(F.col("position") == 1)
+        .drop("position")
     )
-    identified = (
-        versions.groupBy("id")
+
+
+def _by_aggregating(events: DataFrame) -> DataFrame:
+    """Takes two shuffles, but each task collapses its own rows of an id before either."""
+    return (
+        events.groupBy("id", *_CONTENT)
+        .agg(F.min("ingest_date").alias("ingest_date"), F.count("*").alias("n_copies"))
+        .groupBy("id")
         .agg(
-            F.min(_ordered_nulls_last("ingest_date", *_CONTENT)).alias("first"),
+            F.min(_ordered_nulls_last(*_PRECEDENCE)).alias("first"),
             F.sum("n_copies").alias("n_copies"),
             F.count("*").alias("n_versions"),
         )
         .select("id", "first.*", "n_copies", "n_versions")
         .select(*SILVER.names, "n_copies", "n_versions")
     )
-    one = F.lit(1).cast("long")
-    anonymous = silver.where(F.col("id").isNull()).withColumns({"n_copies": one, "n_versions": one})
-    return identified.unionByName(anonymous)
 
 
 def _ordered_nulls_last(*names: str) -> Column:

@@ -1,8 +1,8 @@
 """Working sessions: runs of one account's events with no pause of over half an hour.
 
-No window ever sees an account's raw events. They are first reduced to one span per half hour of
-the clock, within which no pause can be too long. Even an account with a third of all events is
-then only 48 rows a day.
+They are built from spans, which may be single events, slots or stored sessions. A slot is a half
+hour of the clock, within which no pause can be too long. Reduced to slots, even an account with a
+third of all events is only 48 spans a day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from weekpulse.functions import utc
 
 MAX_PAUSE_S = 30 * 60
+SLOT = ["actor_id", "slot"]
 
 
-def with_slot(events: DataFrame) -> DataFrame:
+def as_spans(events: DataFrame) -> DataFrame:
     """View each event as a span of one event, and add the half hour it falls in as ``slot``."""
     return events.withColumns(
         {
@@ -34,13 +35,19 @@ def joined_span() -> list[Column]:
     ]
 
 
+def per_slot(spans: DataFrame) -> DataFrame:
+    """One span per account and slot."""
+    return spans.groupBy(SLOT).agg(*joined_span())
+
+
 def number_sessions(spans: DataFrame) -> DataFrame:
     """Add each span's ``session_no``, counted from 1 per account. Spans may overlap."""
     in_order = Window.partitionBy("actor_id").orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = (utc.seconds_between(reached, "started_at") <= MAX_PAUSE_S).eqNullSafe(True)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("opens", ~continues)
-        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .withColumn("session_no", F.count_if("opens").over(so_far))
         .drop("opens")
     )

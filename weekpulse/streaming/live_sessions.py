@@ -43,8 +43,7 @@ def merge_batch(table: PartitionedTable, identity: str, events: DataFrame, batch
     table.recover()
     if table.has_applied(change_id):
         return
-    slots = sessions.with_slot(events).groupBy("actor_id", "slot").agg(*sessions.joined_span())
-    with cached(slots.drop("slot")) as new:
+    with cached(sessions.per_slot(sessions.as_spans(events)).drop("slot")) as new:
         reach = F.min("started_at") - timedelta(seconds=sessions.MAX_PAUSE_S)
         first_day = new.agg(utc.day_of(reach)).first()[0]
         if first_day is None:

@@ -6,8 +6,9 @@ in ``spark.checkpoint.dir``.
 
 import sys
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import cycle
 from uuid import uuid4
 
 from pyspark import cloudpickle
@@ -51,6 +52,18 @@ def save_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def revolving_table(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`save_table` for loops, in which each table takes the place of the last but one."""
+    paths = cycle([fresh_path(spark, name), fresh_path(spark, name)])
+
+    def save(rows: DataFrame) -> DataFrame:
+        path = next(paths)
+        rows.write.parquet(path, mode="overwrite")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return save
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of ``rows`` between the actions of a block."""
