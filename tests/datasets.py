@@ -28,9 +28,9 @@ KNOWN_TYPES = ["PushEvent", "PullRequestEvent", "WatchEvent", "ForkEvent"]
 TYPES = [*KNOWN_TYPES * 4, "PushEvent ", "pushevent", "", None]
 LOGINS = ["ann", "ann", "ann", "Ann", "ann ", "ci[bot]", "ci[BOT]", "[bot]x", "", None]
 ACTORS = [*range(2, 30), 0, -7, 2**62, None]
+REPOS = ["a/b", "A/b", "a/b ", "a/b/c", "/", "/x", "bare", "", "é/x", "é/x", "e/x", None]
 # The last two sort one way by code point and the other way as UTF-16.
-REPOS = ["a/b", "A/b", "a/b ", "a/b/c", "/", "/x", "plain", "", "é/x", "é/x", None]
-REPOS += [f"team/{number}" for number in range(40)] + ["z/～", "z/\U0001f600"]
+REPOS += [f"team/{number}" for number in range(39)] + ["z/～", "z/\U0001f600"]
 # Times on, just before and just after the limits of half hours and hours.
 OFFSETS_S = [0, 0, 0, 0.000001, 0.5, 1, 900, 1799.999999]
 BROKEN_LINES = ["", "  ", "{broken", "[]", "null", '"text"', "{} {}", '{"id":1} x', "{}"]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import event, rows_of, silver_rows, sql_rows
-from weekpulse.estimates import distributions, queries, sampling, uniques
+from weekpulse.estimates import distributions, intervals, queries, sampling, uniques
+from weekpulse.operators.event_types import seed_event_types
 from weekpulse.schemas import SILVER
 from weekpulse.sources import tables
 
@@ -68,7 +69,8 @@ def test_weekpart_overlap_is_within_five_percent(spark, folder):
 
 
 def test_sketches_stay_accurate_far_beyond_their_own_size(spark):
-    days = silver_rows(spark, [event("2025-01-17", actor_id=0), event("2025-01-18", actor_id=10**5)])
+    friday, saturday = event("2025-01-17", actor_id=0), event("2025-01-18", actor_id=100_000)
+    days = silver_rows(spark, [friday, saturday])
     crowd = days.withColumn("actor_id", F.explode(F.sequence("actor_id", days.actor_id + 200_000)))
     [overlap] = rows_of(uniques.weekpart_overlap(crowd).drop("event_type"))
     assert overlap == pytest.approx((200_000, 200_000, 100_000), rel=0.05)
@@ -141,3 +143,14 @@ def test_the_bootstrap_interval_agrees_with_the_standard_error(spark, folder):
         if n_actors >= 500:
             normal = (share - 1.96 * error, share + 1.96 * error)
             assert (low, high) == pytest.approx(normal, abs=0.5 * error)
+
+
+def test_one_dominant_account_does_not_make_the_interval_lopsided(spark):
+    people = [event("2025-01-17", actor_id=actor) for actor in range(1000)]
+    weekend_script = [event("2025-01-18", actor_id=-1)] * 500
+    events = silver_rows(spark, people + weekend_script)
+    [row] = intervals.weekend_share_interval(events, seed_event_types(spark)).collect()
+    error = math.sqrt(1000 * (1 / 3) ** 2 + (500 * 2 / 3) ** 2) / 1500
+    assert (row.n_actors, row.share) == (1001, 1 / 3)
+    normal = (1 / 3 - 1.96 * error, 1 / 3 + 1.96 * error)
+    assert (row.share_low, row.share_high) == pytest.approx(normal, abs=0.51 * error)

@@ -98,6 +98,6 @@ def test_time_zones_are_recovered_and_a_script_gets_none(office_workers):
 
 def test_in_local_time_only_the_script_works_at_weekends(spark, office_workers):
     report = time_zones.local_weekpart_average(office_workers, seed_event_types(spark))
-    found = {row[:2]: row[2] for row in rows_of(report, "clock", "part_of_week", "avg_events_per_day")}
+    found = {(row.clock, row.part_of_week): row.avg_events_per_day for row in report.collect()}
     assert found["local", "weekday"] == 24 + 12 * len(OFFSETS)
     assert found["local", "weekend"] == 24 < found["utc", "weekend"]

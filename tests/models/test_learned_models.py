@@ -24,14 +24,9 @@ def chance_of_outscoring(scored: list[tuple[bool, float]]) -> float:
     return float(np.mean(np.sign(yes[:, None] - no)) + 1) / 2
 
 
-def doubled_from(silver, first_day: str):
-    """The same history, with every event from the given day on delivered twice."""
-    return silver.union(silver.where(f"created_at >= TIMESTAMP '{first_day}T00:00:00Z'"))
-
-
 def test_automation_is_recognised_in_held_out_accounts(spark, folders):
-    folder = folders["sf0.1"]
-    scored, auc = score_automation(tables.silver(spark, folder), tables.actor_reviews(spark, folder))
+    silver = tables.silver(spark, folders["sf0.1"])
+    scored, auc = score_automation(silver, tables.actor_reviews(spark, folders["sf0.1"]))
     held_out = rows_of(scored.where("split = 'test'"), "label", "score")
     assert auc == pytest.approx(chance_of_outscoring(held_out), abs=0.002)
     assert auc >= 0.8
@@ -125,7 +120,8 @@ def test_the_forecast_beats_repeating_last_week_and_a_flat_mean(spark, folders,
 def test_the_test_week_does_not_move_the_forecast(spark, folders):
     silver = tables.silver(spark, folders["sf0.001"])
     event_types = tables.event_types(spark, folders["sf0.001"])
-    weeks = [forecast.backtest(s, event_types) for s in (silver, doubled_from(silver, "2025-01-08"))]
+    doubled = silver.union(silver.where("date >= '2025-01-08'"))
+    weeks = [forecast.backtest(events, event_types) for events in (silver, doubled)]
     assert_same_rows(*(rows_of(week.drop("actual")) for week in weeks))
 
 

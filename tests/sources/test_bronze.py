@@ -3,7 +3,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, write_hours
-from weekpulse.sources.bronze import list_objects, open_store, read_lines
+from weekpulse.sources.bronze import list_objects, open_store, read_lines, stream_lines
+from weekpulse.streaming.runner import StreamRun
 
 
 def test_only_well_named_files_of_the_days_are_read(spark, lake):
@@ -23,6 +24,17 @@ def test_an_outsized_file_is_spread_over_tasks_and_keeps_its_order(spark, lake):
     assert spread.select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_a_stream_spreads_only_its_outsized_files(spark, lake, tmp_path):
+    write_hours(lake.bronze, {"2025-01-15-0": map(str, range(3000)), "2025-01-15-1": "abc"})
+    lines = stream_lines(spark, lake.bronze, outsized_bytes=1000)
+    writer = lines.withColumn("task", F.spark_partition_id()).writeStream
+    run = StreamRun(str(tmp_path / "progress"))
+    run.start(writer.option("path", str(tmp_path / "lines"))).awaitTermination()
+    files = spark.read.parquet(str(tmp_path / "lines")).groupBy("file_key")
+    per_file = files.agg(F.count("*"), F.count_distinct("task"))
+    assert [row[1:] for row in rows_of(per_file)] == [(3000, 4), (3, 1)]
+
+
 def test_files_of_even_size_are_not_shuffled(spark, lake):
     write_hours(lake.bronze, {f"2025-01-15-{hour}": ["line"] for hour in range(24)})
     assert "Exchange" not in plan_of(read_lines(spark, lake.bronze, bytes_per_task=1))

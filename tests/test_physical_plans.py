@@ -40,12 +40,13 @@ def test_each_line_is_parsed_once_and_inside_the_jvm(plan, name):
     assert text.count("from_json(") == 1 and "Python" not in text
 
 
-@pytest.mark.parametrize(
-    ("name", "n_shuffles"),
-    [("enriched_events", 0), ("dedup_events", 1), ("actor_sessions", 1), ("approx_daily_uniques", 1)],
-)
-def test_no_needless_shuffles(plan, name, n_shuffles):
-    assert count_steps(plan(name), "Exchange") == n_shuffles
+def test_enriching_events_takes_no_shuffle(plan):
+    assert count_steps(plan("enriched_events"), "Exchange") == 0
+
+
+@pytest.mark.parametrize("name", ["dedup_events", "actor_sessions", "approx_daily_uniques"])
+def test_one_shuffle_is_enough(plan, name):
+    assert count_steps(plan(name), "Exchange") == 1
 
 
 @pytest.mark.parametrize("name", ["top_repos_daily", "trending_repos"])

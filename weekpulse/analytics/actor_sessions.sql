@@ -7,7 +7,8 @@ WITH marked AS (
     FROM silver_events
     WHERE created_at IS NOT NULL AND actor_id IS NOT NULL
 ), numbered AS (
-    SELECT *, (sum(opens::INT) OVER (PARTITION BY actor_id ORDER BY created_at))::BIGINT AS session_no
+    SELECT *,
+        (sum(opens::INT) OVER (PARTITION BY actor_id ORDER BY created_at))::BIGINT AS session_no
     FROM marked
 )
 SELECT actor_id, session_no, min(created_at) AS started_at, max(created_at) AS ended_at,

@@ -26,11 +26,10 @@ def working_calendar(silver: DataFrame) -> DataFrame:
     that one account's flood cannot hide a holiday.
     """
     person = F.when(~F.col("is_bot"), F.col("actor_id")).alias("person")
-    hour_bit = F.pow(2, utc.hour_of_day("created_at")).cast("int")
     days = (
         timed(silver)
         .groupBy("date", person)
-        .agg(F.bit_or(hour_bit).alias("hours"))
+        .agg(F.bit_or(utc.hour_bit("created_at")).alias("hours"))
         .groupBy("date")
         .agg(F.count("person").alias("n_people"), F.bit_count(F.bit_or("hours")).alias("n_hours"))
     )

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpulse.analytics import actors, days_off, logins, repositories, rhythms, timelines
+from weekpulse.analytics import (
+    actors,
+    anomalies,
+    days_off,
+    logins,
+    repositories,
+    rhythms,
+    timelines,
+)
 from weekpulse.sources.tables import event_types, silver
 from weekpulse.workspace import save_table
 
@@ -12,6 +20,11 @@ def weekend_change_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return rhythms.weekend_change_by_type(silver(spark, data_dir))
 
 
+def weekend_dip_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events split into people, hours and pace, on weekdays and at weekends."""
+    return rhythms.weekend_dip_factors(silver(spark, data_dir), event_types(spark, data_dir))
+
+
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's activity over the 168 hours of the week, for people and for bots."""
     return rhythms.hour_of_week_profile(silver(spark, data_dir), event_types(spark, data_dir))
@@ -29,7 +42,12 @@ def bot_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floods and outages: hours far from what is usual for their time of the week."""
-    return rhythms.hourly_anomalies(silver(spark, data_dir), event_types(spark, data_dir))
+    return anomalies.hourly_anomalies(silver(spark, data_dir), event_types(spark, data_dir))
+
+
+def flood_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account, repository or crowd behind each flooded hour."""
+    return anomalies.flood_sources(silver(spark, data_dir), event_types(spark, data_dir))
 
 
 def working_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

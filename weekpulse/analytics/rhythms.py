@@ -1,14 +1,11 @@
-"""How activity is spread over hours, days and weeks.
+"""How activity is spread over hours, days and weeks."""
 
-Events are counted first. The windows that follow see one row per hour or day on the calendar.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions import utc
 from weekpulse.functions.aggregates import leader
-from weekpulse.operators.events import timed, with_category
+from weekpulse.operators.events import by_people, timed, with_category
 from weekpulse.operators.series import with_each_number
 from weekpulse.operators.stacking import stack
 
@@ -34,6 +31,33 @@ def weekend_change_by_type(silver: DataFrame) -> DataFrame:
     )
 
 
+def weekend_dip_factors(silver: DataFrame, event_types: DataFrame) -> DataFrame:
+    """Whether weekends are quieter for fewer people, for shorter days or for a slower pace.
+
+    Per category and part of the week, ``events_per_day`` is the product of ``people_per_day``,
+    the hours in which each of them is active, and their events in each such hour.
+    """
+    n_days, n_visits = F.count("*"), F.sum("n_visits")
+    n_hours, n_events = F.sum("n_hours"), F.sum("n_events")
+    return (
+        with_category(by_people(silver), event_types)
+        .groupBy("category", "date", "actor_id")
+        .agg(
+            F.bit_count(F.bit_or(utc.hour_bit("created_at"))).alias("n_hours"),
+            F.count("*").alias("n_events"),
+        )
+        .groupBy("category", "date")
+        .agg(F.count("*").alias("n_visits"), n_hours.alias("n_hours"), n_events.alias("n_events"))
+        .groupBy("category", utc.part_of_week("date").alias("part_of_week"))
+        .agg(
+            (n_visits / n_days).alias("people_per_day"),
+            (n_hours / n_visits).alias("hours_per_person"),
+            (n_events / n_hours).alias("events_per_hour"),
+            (n_events / n_days).alias("events_per_day"),
+        )
+    )
+
+
 def hour_of_week_profile(silver: DataFrame, event_types: DataFrame) -> DataFrame:
     """Events, actors and share for all 168 hours of the week, per category and bot flag."""
     series = ["category", "is_bot"]
@@ -115,44 +139,5 @@ def bot_share_daily(silver: DataFrame) -> DataFrame:
     )
 
 
-def hourly_anomalies(silver: DataFrame, event_types: DataFrame, threshold: float = 5) -> DataFrame:
-    """Floods and outages: hours far from the median of their peers, empty hours included.
-
-    Peers share the category, the hour of the day and the part of the week. The distance is in
-    median absolute deviations, which the anomalies themselves cannot inflate.
-    """
-    counts = (
-        with_category(timed(silver), event_types)
-        .groupBy("category", utc.hour_number("created_at").alias("hour"))
-        .agg(F.count("*").alias("n_events"))
-    )
-    hour = F.col("hour")
-    everything = Window.partitionBy()
-    in_order = Window.partitionBy("category").orderBy(hour)
-    # Each busy hour also stands for the empty ones up to the next, or to the ends of the period.
-    stretches = counts.select(
-        "*",
-        F.when(F.lag(hour).over(in_order).isNull(), F.min(hour).over(everything))
-        .otherwise(hour)
-        .alias("first"),
-        F.coalesce(F.lead(hour).over(in_order) - 1, F.max(hour).over(everything)).alias("last"),
-    )
-    hours = with_each_number(stretches, "each", F.col("first"), F.col("last")).select(
-        "category",
-        utc.hour_from_number(F.col("each")).alias("hour_ts"),
-        F.when(F.col("each") == hour, F.col("n_events")).otherwise(0).alias("n_events"),
-    )
-    peers = Window.partitionBy(
-        "category", utc.hour_of_day("hour_ts"), utc.is_weekend(utc.day_of("hour_ts"))
-    )
-    excess = F.col("n_events") - F.col("baseline")
-    return (
-        hours.withColumn("baseline", F.median("n_events").over(peers))
-        .withColumn("spread", F.median(F.abs(excess)).over(peers))
-        .withColumn("score", excess / F.greatest("spread", F.lit(1.0)))
-        .where(F.abs("score") > threshold)
-    )
-
-
 def _variance_of_mean(values: Column) -> Column:
     return F.try_divide(F.var_samp(values), F.count(values))

@@ -6,7 +6,9 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT date, category,
-    (row_number() OVER (PARTITION BY date, category ORDER BY n_events DESC, repo_name))::INT AS rank,
+    (row_number() OVER (
+        PARTITION BY date, category ORDER BY n_events DESC, repo_name
+    ))::INT AS rank,
     repo_name, n_events, n_actors
 FROM counts
 QUALIFY rank <= 10

@@ -14,6 +14,7 @@ _SHARED_STEPS = (
     "graph/repo_overlaps.sql",
     "plans/dedup_events.sql",
     "analytics/working_calendar.sql",
+    "analytics/hourly_anomalies.sql",
 )
 
 

@@ -1,6 +1,6 @@
 """Quantiles and frequent values, from summaries of bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.analytics.timelines import pauses
@@ -35,10 +35,14 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 1000) -> DataFrame
     """
     values = having(rows, column).select(F.col(column).alias("value"))
     summary = values.stat.freqItems(["value"], support=0.5 / one_in)
-    candidates = summary.select(F.explode("value_freqItems").alias("value"))
+    candidates = summary.select(F.explode("value_freqItems").alias("candidate"))
+    # All other values are counted together under null, which leaves at most one row more than
+    # the summary has counters.
     return (
-        values.join(F.broadcast(candidates), "value", "left_semi")
-        .groupBy(F.lit(column).alias("column_name"), "value")
+        values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("value"))
         .agg(F.count("*").alias("est_events"))
-        .where(F.col("est_events") * one_in >= values.agg(F.count("*")).scalar())
+        .withColumn("n_rows", F.sum("est_events").over(Window.partitionBy()))
+        .where(F.col("value").isNotNull() & (F.col("est_events") * one_in >= F.col("n_rows")))
+        .select(F.lit(column).alias("column_name"), "value", "est_events")
     )

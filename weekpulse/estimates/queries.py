@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpulse.estimates import distributions, sampling, uniques
+from weekpulse.estimates import distributions, intervals, sampling, uniques
 from weekpulse.sources.tables import event_types, silver
 from weekpulse.workspace import fresh_path, save_table
 
@@ -49,4 +49,4 @@ def sampled_weekpart_totals(
 
 def weekend_share_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval on each category's weekend share, with people as the units."""
-    return sampling.weekend_share_interval(silver(spark, data_dir), event_types(spark, data_dir))
+    return intervals.weekend_share_interval(silver(spark, data_dir), event_types(spark, data_dir))

@@ -1,26 +1,15 @@
-"""Samples and resamples.
+"""A repeatable sample of events, for quick exploration."""
 
-All chance comes from hashing a key with a seed. Results therefore do not depend on row order,
-partitioning or tasks being run again.
-"""
-
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekpulse.functions import utc
-from weekpulse.operators.events import by_people, having, timed, with_category, without_bots
-
-N_PANELS = 1024
-
-_POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
+from weekpulse.functions import chance, utc
+from weekpulse.operators.events import having, timed, with_category, without_bots
 
 
 def sample_events(silver: DataFrame, one_in: int, seed: int = 0) -> DataFrame:
     """Keep one in ``one_in`` event ids. Rows with the same id stay or go together."""
-    return having(silver, "id").where(_uniform(F.lit(seed), F.col("id")) < 1 / one_in)
+    return having(silver, "id").where(chance.uniform(seed, "id") < 1 / one_in)
 
 
 def weekpart_totals(sample: DataFrame, event_types: DataFrame, one_in: int) -> DataFrame:
@@ -30,55 +19,3 @@ def weekpart_totals(sample: DataFrame, event_types: DataFrame, one_in: int) -> D
         .groupBy("category", utc.part_of_week("date").alias("part_of_week"))
         .agg(F.count("*").alias("n_sampled"), (F.count("*") * one_in).alias("est_events"))
     )
-
-
-def weekend_share_interval(
-    silver: DataFrame, event_types: DataFrame, n_resamples: int = 1000, seed: int = 0
-) -> DataFrame:
-    """Each category's weekend share with a 95% bootstrap interval over people.
-
-    One person's events are not independent, so whole people are redrawn. They are first dealt
-    at random into ``N_PANELS`` panels, whose sums vary as their members do, so that the cost of
-    resampling does not grow with the number of people. In each resample a panel counts a
-    Poisson(1) number of times. Resample 0 is the data as observed.
-    """
-    resample, share = F.col("resample"), F.col("share")
-    panel = F.floor(_uniform(F.lit(seed), F.col("actor_id")) * N_PANELS).alias("panel")
-    draws = _poisson_one(_uniform(F.lit(seed), F.col("panel"), resample))
-    redrawn = F.when(resample > 0, share)
-    return (
-        with_category(by_people(silver), event_types)
-        .groupBy("category", panel)
-        .agg(
-            F.count_distinct("actor_id").alias("n_actors"),
-            F.count("*").alias("n_all"),
-            F.count_if(utc.is_weekend("date")).alias("n_weekend"),
-        )
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
-        .withColumn("times", F.when(resample == 0, 1).otherwise(draws))
-        .groupBy("category", resample)
-        .agg(
-            F.sum("n_actors").alias("n_actors"),
-            F.try_divide(_weighted_sum("n_weekend"), _weighted_sum("n_all")).alias("share"),
-        )
-        .groupBy("category", "n_actors")
-        .agg(
-            F.max(F.when(resample == 0, share)).alias("share"),
-            F.percentile(redrawn, 0.025).alias("share_low"),
-            F.percentile(redrawn, 0.975).alias("share_high"),
-        )
-    )
-
-
-def _weighted_sum(column: str) -> Column:
-    return F.sum(F.col("times") * F.col(column))
-
-
-def _uniform(*keys: Column) -> Column:
-    """A number from 0 up to 1 that depends only on the keys."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
-
-
-def _poisson_one(uniform: Column) -> Column:
-    """Turn a uniform number into a Poisson draw with mean 1."""
-    return sum((uniform >= bound).cast("int") for bound in _POISSON_CUMULATIVE)

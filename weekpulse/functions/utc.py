@@ -40,6 +40,11 @@ def hour_of_day(instant: Column | str) -> Column:
     return F.pmod(hour_number(instant), F.lit(24)).cast("int")
 
 
+def hour_bit(instant: Column | str) -> Column:
+    """One of 24 bits, so that ``bit_or`` gathers a set of hours in a single number."""
+    return F.pow(2, hour_of_day(instant)).cast("int")
+
+
 def hour_of_week(instant: Column | str) -> Column:
     """The hour of the week, from 0 on Monday at midnight to 167."""
     return F.weekday(day_of(instant)) * 24 + hour_of_day(instant)

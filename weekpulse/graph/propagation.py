@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weekpulse.functions.aggregates import leader
 from weekpulse.graph.network import ACTOR, MIN_LINKS_PER_SHARD, REPO, Network, fanouts
-from weekpulse.workspace import checkpoint
+from weekpulse.workspace import checkpoint, save_table
 
 _HOPS_PER_CHECKPOINT = 5
 
@@ -52,9 +52,11 @@ def communities(
     start = network.repos.select(REPO, F.col(REPO).alias("label"))
     labels = _hop_to_repos(network, start, vote, 2 * n_iterations, links_per_shard)
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_repos"))
+    # Spark can split a giant community only if the other side of the join is shuffled afresh.
+    named = save_table(network.name_of(sizes, "label", "community"), "communities")
     return (
         network.repos.join(labels, REPO)
-        .join(network.name_of(sizes, "label", "community"), "label")
+        .join(named, "label")
         .select("repo_name", "community", "n_repos")
     )
 

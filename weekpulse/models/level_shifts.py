@@ -87,7 +87,7 @@ def _lasting_shifts(volume: np.ndarray) -> list[int]:
 
 
 def _steps(roots: np.ndarray) -> list[int]:
-    """The positions of large, clear steps in square roots of counts, whose noise is at least 1/2."""
+    """Where square roots of counts, whose noise is at least 1/2, take a large and clear step."""
     if len(roots) < 2 * WINDOW_DAYS:
         return []
     windows = sliding_window_view(roots, WINDOW_DAYS)

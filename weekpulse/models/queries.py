@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpulse.models import forecast, recommendations, time_zones
+from weekpulse.models import forecast, nowcast, recommendations, time_zones
 from weekpulse.models.automation import score_automation
 from weekpulse.models.calendar_effects import calendar_effects
 from weekpulse.models.level_shifts import level_periods
@@ -33,6 +33,11 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(silver(spark, data_dir), event_types(spark, data_dir))
 
 
+def late_event_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's events so far, and how many to expect once the late ones are in."""
+    return nowcast.late_event_nowcast(silver(spark, data_dir))
+
+
 def calendar_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's weekend factor, yearly growth and seasonal swing."""
     return calendar_effects(fact(spark, data_dir))

@@ -19,13 +19,16 @@ _PRECEDENCE = ("ingest_date", *_CONTENT)
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
-    """For each key, the whole row with the lowest value in the never-null column ``order_by``."""
+    """For each key, the whole row with the lowest value in the never-null column ``order_by``.
+
+    ``n_copies`` tells how many rows the key had.
+    """
     others = [name for name in rows.columns if name not in (key, order_by)]
     return (
         rows.groupBy(key)
-        .agg(F.min(F.struct(order_by, *others)).alias("first"))
-        .select(key, "first.*")
-        .select(rows.columns)
+        .agg(F.min(F.struct(order_by, *others)).alias("first"), F.count("*").alias("n_copies"))
+        .select(key, "first.*", "n_copies")
+        .select(*rows.columns, "n_copies")
     )
 
 

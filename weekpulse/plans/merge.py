@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weekpulse.operators.dedup import first_per_key
 from weekpulse.operators.events import having
@@ -29,13 +30,13 @@ def merge_new_events(lines: DataFrame, silver: str) -> MergeReport:
     """
     table = silver_table(lines.sparkSession, silver)
     table.recover()
-    with cached(flatten_events(lines, "line_id")) as events:
-        n_events = events.count()
+    events = flatten_events(lines, "line_id")
+    with cached(first_per_key(events, "id", order_by="line_id")) as delivered:
+        n_events = delivered.agg(F.sum("n_copies")).first()[0] or 0
         # The cache now tells Spark the size of the delivery. If that is small, its ids filter the
         # stored ones as they are scanned, and the history is never shuffled.
-        known = table.read().select("id").distinct().join(events, "id", "left_semi")
-        first_deliveries = first_per_key(having(events, "id"), "id", order_by="line_id")
-        new = save_table(first_deliveries.join(known, "id", "left_anti"), "new-events")
+        known = table.read().select("id").distinct().join(delivered, "id", "left_semi")
+        new = save_table(having(delivered, "id").join(known, "id", "left_anti"), "new-events")
     table.append(new)
 
     n_per_day = dict(new.groupBy("date").count().collect())

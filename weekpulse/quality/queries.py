@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from weekpulse.operators.constraints import key_violations, null_counts, require_not_null
 from weekpulse.operators.event_types import REQUIRED_COLUMNS
 from weekpulse.operators.stacking import stack_named
-from weekpulse.quality import completeness, deliveries, landed_files, schema_profile, sensitivity
+from weekpulse.quality import (
+    completeness,
+    deliveries,
+    landed_files,
+    schema_profile,
+    sensitivity,
+    spellings,
+)
 from weekpulse.schemas import HOURLY_COUNTS
 from weekpulse.sources import tables
 
@@ -77,6 +84,11 @@ def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_files.bronze_audit(objects, silver)
 
 
+def repo_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository names that are spellings of one another, each with the usual spelling."""
+    return spellings.repo_name_variants(tables.silver(spark, data_dir))
+
+
 def headline_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far redeliveries, undeclared bots and odd days move the weekend headline."""
     return sensitivity.headline_sensitivity(

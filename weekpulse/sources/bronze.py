@@ -15,6 +15,7 @@ from weekpulse.sources.files import Files
 from weekpulse.sources.literals import literal_table
 
 GZIP_BYTES_PER_TASK = 16 * 2**20
+OUTSIZED_BYTES = 256 * 2**20
 
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-1][0-9]-[0-3][0-9]"
 _ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
@@ -44,12 +45,23 @@ def read_lines(
     return lines
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the hourly files as they land, as ``file_key`` and ``line``."""
+def stream_lines(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    outsized_bytes: int = OUTSIZED_BYTES,
+) -> DataFrame:
+    """The lines of the hourly files as they land, as ``file_key`` and ``line``.
+
+    The lines of an outsized file are shared out among all cores before anything parses them.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_key(reader.text(folder, pathGlobFilter=f"{_ANY_DAY}-{_ANY_HOUR}{SUFFIX}"))
+    text = reader.text(folder, pathGlobFilter=f"{_ANY_DAY}-{_ANY_HOUR}{SUFFIX}")
+    is_outsized = F.col("_metadata.file_size") > outsized_bytes
+    usual, outsized = (_with_file_key(text.where(test)) for test in (~is_outsized, is_outsized))
+    return usual.union(outsized.repartition(spark.sparkContext.defaultParallelism))
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
