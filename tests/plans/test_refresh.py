@@ -1,5 +1,6 @@
 """All four stages together. Broken lines are made up for the tests."""
 
+import gzip
 from dataclasses import replace
 
 import pytest
@@ -19,6 +20,8 @@ from weekpulse.plans import refresh
 from weekpulse.plans.progress import Progress
 from weekpulse.plans.refresh import LakeUpdater, RunReport
 from weekpulse.quality.completeness import layer_totals
+from weekpulse.quality.schema_profile import raw_schema_profile
+from weekpulse.sources.bronze import read_lines
 from weekpulse.sources.fetch import RetryPolicy
 from weekpulse.sources.lake import counts_table, silver_table
 from weekpulse.sources.serving import ParquetFacts
@@ -93,3 +96,25 @@ def test_work_that_was_done_but_not_recorded_is_not_doubled(updater):
             updater.backfill(FILE_DAYS)
     updater.backfill(FILE_DAYS)
     assert totals(updater) == BACKFILLED
+
+
+def test_no_line_can_bring_a_refresh_down(spark, lake, updater, tmp_path):
+    noon = "2025-01-20T12:00:00Z"
+    events = [
+        raw_line("first day", "0001-01-01T00:00:00Z"),
+        raw_line("last day", "9999-12-31T23:59:59Z"),
+        raw_line(10**400, noon, login="\0\ud800"),
+    ]
+    unusable = [
+        raw_line("before year 1", "0001-01-01T00:00:00+05:00"),
+        raw_line("after year 9999", "9999-12-31T23:59:59-08:00"),
+        raw_line("no such zone", "2025-01-20T12:00:00+99:99"),
+        '{"a":' * 50_000,
+    ]
+    text = "\n".join(events + unusable).encode() + b"\n\xff\xfe not UTF-8\n"
+    (tmp_path / "source" / "2025-01-20-12.json.gz").write_bytes(gzip.compress(text))
+
+    report = updater.refresh("2025-01-20")
+    assert (report.silver_rows, report.lines_set_aside, report.fact_rows) == (3, 5, 3)
+    profile = raw_schema_profile(read_lines(spark, lake.bronze))
+    assert rows_of(profile.where("path = 'created_at'"), "n_lines") == [(6,)]

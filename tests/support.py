@@ -4,7 +4,7 @@ import gzip
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import chdir, contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from io import StringIO
 from itertools import count
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekpulse import schemas
 from weekpulse.definitions import sql_definition
+from weekpulse.session import SETTINGS
 from weekpulse.sources.literals import literal_table
 
 
@@ -28,18 +29,18 @@ class Stopped(Exception):
 def local_session(scratch: Path, settings: dict[str, str] | None = None) -> SparkSession:
     """A small session in a zone far from UTC, so that any reliance on its time zone shows."""
     java_options = f"-XX:TieredStopAtLevel=1 -Dderby.stream.error.file={scratch}/derby.log"
-    defaults = {
+    defaults = SETTINGS | {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master("local[4]").config(map=defaults | (settings or {}))
-    session = builder.getOrCreate()
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(scratch):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

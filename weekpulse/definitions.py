@@ -1,30 +1,25 @@
 """Plain SQL definitions of the queries, for checking results with DuckDB in a UTC session.
 
-Each lies beside the query's code as ``<query>.sql`` and reads the tables under their own names.
+Each lies beside the query's code as ``<query>.sql``. It reads the tables under their own names,
+and the package's other SQL files under theirs.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
-# Steps that several definitions build on, each under the name of its file.
-_SHARED_STEPS = (
-    "operators/parsed_lines.sql",
-    "reports/served_daily.sql",
-    "graph/repo_overlaps.sql",
-    "plans/dedup_events.sql",
-    "analytics/working_calendar.sql",
-    "analytics/hourly_anomalies.sql",
-)
-
 
 def sql_definition(query: Callable) -> str | None:
     """One statement that returns the same rows as ``query``, if SQL can state them."""
     file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not file.exists():
-        return None
+    return _self_contained(file) if file.exists() else None
+
+
+def _self_contained(file: Path) -> str:
     statement = file.read_text("utf-8")
-    for step in (Path(__file__).parent / name for name in _SHARED_STEPS):
-        if step.stem in statement:
-            statement = f"WITH {step.stem} AS (\n{step.read_text('utf-8')})\nFROM (\n{statement})"
+    names_read = set(re.findall(r"(?:FROM|JOIN) (\w+)", statement))
+    for other in sorted(Path(__file__).parent.rglob("*.sql")):
+        if other.stem in names_read:
+            statement = f"WITH {other.stem} AS (\n{_self_contained(other)})\nFROM (\n{statement})"
     return statement

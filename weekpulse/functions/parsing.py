@@ -9,7 +9,7 @@ from weekpulse.schemas import BOOLEAN, STRING, record
 BOT_SUFFIX = "[bot]"
 
 # A date and time to the second, an optional fraction, then Z, an offset or no zone.
-_LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+_LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _ZONED_TIME = _LOCAL_TIME + r"(Z|[+-]\d\d:\d\d)\z"
 _ZONELESS_TIME = _LOCAL_TIME + r"\z"
 

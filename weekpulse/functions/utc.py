@@ -14,6 +14,8 @@ HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 HOURS_PER_WEEK = 7 * 24
 
+_CALENDAR_ENDS = (date.min.isoformat(), date.max.isoformat())
+
 
 def period_number(instant: Column | str, seconds: int) -> Column:
     """How many whole periods of the given length lie between the epoch and the instant."""
@@ -55,6 +57,11 @@ def day_of(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY_S).cast("int"))
 
 
+def on_calendar(instant: str) -> Column:
+    """The instant if its day lies in the years 1 to 9999, to which dates are bound; else null."""
+    return F.when(day_of(instant).between(*_CALENDAR_ENDS), F.col(instant))
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The time from one instant to another in seconds, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000

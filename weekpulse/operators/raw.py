@@ -21,7 +21,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line, event = F.col("line"), F.col("event")
     # Each one-element explode keeps the optimizer from copying the parse into later filters.
     parsed = F.explode(F.array(parsing.parse_enveloped(line, schemas.RAW_EVENT)))
-    created_at = F.explode(F.array(parsing.iso_instant(event["created_at"])))
+    instant = F.explode(F.array(parsing.iso_instant(event["created_at"])))
     reason = (
         F.when(event.isNull(), F.when(parsing.is_blank(line), BLANK).otherwise(NOT_OBJECT))
         .when(event["created_at"].isNull(), NO_TIME)
@@ -30,7 +30,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("parsed", parsed)
         .withColumn("event", parsing.sole_object(line, F.col("parsed")))
-        .withColumn("created_at", created_at)
+        .withColumn("instant", instant)
+        .withColumn("created_at", utc.on_calendar("instant"))
         .select(
             *(name for name in lines.columns if name != "line"),
             reason.alias("reason"),

@@ -30,7 +30,7 @@ def raw_schema_profile(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json(enveloped(line))), enveloped(line))
     shapes = lines.groupBy(shape.alias("shape")).agg(
-        F.any_value(line).alias("example"),
+        F.make_valid_utf8(F.any_value(line)).alias("example"),
         F.count("*").alias("n_lines"),
         F.min(file_day("file_key")).alias("first_day"),
         F.max(file_day("file_key")).alias("last_day"),
