@@ -105,11 +105,26 @@ def test_cleaning_repaired_files_removes_what_they_no_longer_hold(spark, lake, c
     assert quarantine_table(spark, lake.quarantine).read().isEmpty()
 
 
-def test_a_clean_that_was_stopped_is_made_good_by_the_next(spark, lake, clean):
+@pytest.mark.parametrize("trust_bronze", [False, True])
+def test_cleaning_again_adds_only_what_has_landed_since(spark, lake, clean, trust_bronze):
+    clean([TUESDAY, WEDNESDAY])
+    files = data_files(lake.silver)
+    clean(WEDNESDAY, trust_bronze=trust_bronze)
+    assert data_files(lake.silver) == files
+
+    write_hours(lake.bronze, {"2025-01-15-5": FILES["2025-01-15-23"] * 2})
+    clean(WEDNESDAY, trust_bronze=trust_bronze)
+    assert data_files(lake.silver) > files
+    assert stored_events(spark, lake) == CLEANED + CLEANED[-1:] * 2
+
+
+@pytest.mark.parametrize("change", [1, 2], ids=["in the rewrite", "in the append"])
+def test_a_clean_that_was_stopped_is_made_good_by_the_next(spark, lake, clean, change):
+    outdated = event("2025-01-14T03:00", ingest_date=WEDNESDAY)
+    silver_table(spark, lake.silver).append(silver_rows(spark, [outdated]))
+    with stopped_at(PartitionedTable, "_apply", change):
+        clean([TUESDAY, WEDNESDAY])
     clean([TUESDAY, WEDNESDAY])
-    with stopped_at(PartitionedTable, "_apply"):
-        clean(WEDNESDAY)
-    clean(WEDNESDAY)
     assert stored_events(spark, lake) == CLEANED
 
 

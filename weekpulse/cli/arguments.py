@@ -27,10 +27,10 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     add("init", commands.init, _lake, _database)
-    add("refresh", commands.refresh, _lake, _days, _source, _database, _strict)
-    add("backfill", commands.backfill, _lake, _days, _source, _database, _strict)
+    add("refresh", commands.refresh, _lake, _days, _source, _database, _strict, _trust)
+    add("backfill", commands.backfill, _lake, _days, _source, _database, _strict, _trust)
     add("ingest", commands.ingest, _lake, _days, _source, _strict)
-    add("clean", commands.clean, _lake, _days, _strict)
+    add("clean", commands.clean, _lake, _days, _strict, _trust)
     add("merge", commands.merge, _lake, _days)
     add("aggregate", commands.aggregate, _lake, _days)
     add("load", commands.load, _lake, _days, _database, _strict)
@@ -88,3 +88,8 @@ def _database(parser: ArgumentParser) -> None:
 
 def _strict(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail if anything was left out")
+
+
+def _trust(parser: ArgumentParser) -> None:
+    hint = "silver has only events that are still in bronze, so do not search all of its dates"
+    parser.add_argument("--trust-bronze", action="store_true", help=hint)

@@ -82,8 +82,9 @@ def ingest(options: Namespace) -> None:
 
 def clean(options: Namespace) -> None:
     """Flatten the days' files into silver and set unusable lines aside."""
-    spark, lake = _session(options), Lake.under(options.lake)
-    clean_days(spark, options.days, lake.bronze, lake.silver, lake.quarantine, options.strict)
+    lake = Lake.under(options.lake)
+    folders = (lake.bronze, lake.silver, lake.quarantine)
+    clean_days(_session(options), options.days, *folders, options.strict, options.trust_bronze)
 
 
 def merge(options: Namespace) -> None:
@@ -182,8 +183,14 @@ def _retry(options: Namespace) -> RetryPolicy:
 
 
 def _updater(options: Namespace) -> LakeUpdater:
-    lake = Lake.under(options.lake)
-    return LakeUpdater(_session(options), options.source, lake, _facts(options), _retry(options))
+    return LakeUpdater(
+        _session(options),
+        options.source,
+        Lake.under(options.lake),
+        _facts(options),
+        _retry(options),
+        trust_bronze=options.trust_bronze,
+    )
 
 
 def _check_complete(

@@ -1,10 +1,10 @@
 """Inferring people's time zones from their daily rhythm, and the weekend as they live it.
 
 Friday evening in America and Monday morning in Asia both fall on the UTC weekend, so the report
-in UTC understates how much quieter weekends are.
+in UTC can understate how much quieter weekends are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions import utc
@@ -56,23 +56,18 @@ def local_weekpart_average(silver: DataFrame, event_types: DataFrame) -> DataFra
     """
     offsets = save_table(infer_offsets(silver).select("actor_id", "utc_offset"), "time-zones")
     hour, offset = F.col("hour"), F.col("utc_offset")
-    counts = (
-        with_category(without_bots(timed(silver)), event_types)
-        .groupBy("category", "actor_id", utc.hour_number("created_at").alias("hour"))
-        .count()
-        .join(offsets, "actor_id", "left")
-        .groupBy("category", hour, offset)
-        .agg(F.sum("count").alias("n_events"))
+    events = with_category(without_bots(timed(silver)), event_types).withColumn(
+        "hour", utc.hour_number("created_at")
     )
-    everything = Window.partitionBy()
+    whole_days = events.agg(F.min(hour) + EASTMOST, F.max(hour) + WESTMOST - 23).first()
     shown_hour = hour + F.when(F.col("clock") == "local", F.zeroifnull(offset)).otherwise(0)
-    midnight = F.unix_date("date") * 24
     return (
-        counts.withColumn("first_midnight", F.min(hour).over(everything) + EASTMOST)
-        .withColumn("last_midnight", F.max(hour).over(everything) + WESTMOST - 23)
+        events.groupBy("category", "actor_id", hour)
+        .agg(F.count("*").alias("n_events"))
+        .join(offsets, "actor_id", "left")
         .withColumn("clock", F.explode(F.lit(["utc", "local"])))
         .withColumn("date", utc.day_of(utc.hour_from_number(shown_hour)))
-        .where(midnight.between(F.col("first_midnight"), F.col("last_midnight")))
+        .where((F.unix_date("date") * 24).between(*whole_days))
         .groupBy("clock", "category", "date")
         .agg(
             F.sum("n_events").alias("daily_events"),

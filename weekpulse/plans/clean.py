@@ -6,21 +6,26 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekpulse.days import Days
 from weekpulse.functions import utc
 from weekpulse.operators import raw
+from weekpulse.operators.series import with_each_number
+from weekpulse.operators.stacking import stack
 from weekpulse.plans.quarantine import set_aside
 from weekpulse.sources.bronze import read_lines
 from weekpulse.sources.lake import silver_table
 from weekpulse.sources.partitioned import PartitionedTable
-from weekpulse.workspace import cached
+from weekpulse.workspace import cached, save_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CleanReport:
+    """``n_written`` counts all events of the file days, including any that were there already."""
+
     n_written: int
     n_set_aside: int
     touched_days: list[date]
@@ -33,35 +38,44 @@ def clean_days(
     silver: str,
     quarantine: str,
     strict: bool = False,
+    trust_bronze: bool = False,
     announce: Callable[[list[date]], None] | None = None,
 ) -> CleanReport:
     """Replace what silver holds from the given file days with the events now in their files.
 
     A file also carries late events of earlier days. These join the rows that their day already
     has: only rows from the same file day are ever replaced. A file day without any line in bronze
-    is left as it is. ``announce`` is told which days will change before any of them does. With
-    ``strict``, one unusable line fails the run and nothing is written.
+    is left as it is. ``announce`` is told which days will change before any of them does.
+
+    With ``strict``, one unusable line fails the run and nothing is written. ``trust_bronze``
+    promises that silver holds nothing from these file days that their files lack. Earlier rows
+    are then sought only under the dates in the files, not in the footers of the whole table.
     """
     table = silver_table(spark, silver)
     table.recover()
     with cached(raw.parse_lines(read_lines(spark, bronze, days))) as parsed:
         tally = parsed.groupBy("ingest_date", "date", "reason").count().collect()
         file_days = sorted({row.ingest_date for row in tally})
+        new_days = {row.date for row in tally if row.reason is None}
         set_aside(raw.rejected(parsed), file_days, quarantine, strict)
 
         # Parquet statistics on ingest_date let this scan skip the data of all other file days.
-        superseded = (
-            table.read()
+        earlier = (
+            table.read(new_days if trust_bronze else None)
             .where(utc.is_among("ingest_date", file_days))
-            .select("date", utc.day_of("created_at").alias("happened_on"))
+            .select("ingest_date", "date", utc.day_of("created_at").alias("happened_on"))
             .distinct()
             .collect()
         )
-        new_days = {row.date for row in tally if row.reason is None}
-        touched = sorted(new_days | {row.happened_on for row in superseded if row.happened_on})
+        touched = sorted(new_days | {row.happened_on for row in earlier if row.happened_on})
         if announce:
             announce(touched)
-        _swap_in(table, raw.accepted(parsed), file_days, {row.date for row in superseded}, new_days)
+
+        events, seen_before = raw.accepted(parsed), {row.ingest_date for row in earlier}
+        if seen_before:
+            _bring_up_to_date(table, events, seen_before, {row.date for row in earlier})
+        if seen_before != set(file_days):
+            table.append(events.where(~utc.is_among("ingest_date", seen_before)))
 
     report = CleanReport(
         n_written=sum(row["count"] for row in tally if row.reason is None),
@@ -72,13 +86,26 @@ def clean_days(
     return report
 
 
-def _swap_in(
-    table: PartitionedTable, events: DataFrame, file_days: list[date], stale: set, new_days: set
+def _bring_up_to_date(
+    table: PartitionedTable, events: DataFrame, file_days: set[date], stored_under: set
 ) -> None:
-    """Rewrite the ``stale`` partitions, which hold superseded rows, and append to the others."""
-    in_stale_partition = utc.is_among("date", stale & new_days)
-    if stale:
-        kept = table.read(stale).where(~utc.is_among("ingest_date", file_days))
-        table.rewrite(kept.unionByName(events.where(in_stale_partition)), stale)
-    if new_days - stale:
-        table.append(events.where(~in_stale_partition))
+    """Change file days that were cleaned before by no more than they differ from ``events``.
+
+    Usually nothing differs, or an hour has landed since, whose events are appended. A date is
+    rewritten only if it has a row to lose, for a file day's late events reach into many dates.
+    """
+    in_file_days, missing = utc.is_among("ingest_date", file_days), F.col("n_missing")
+    wanted = events.where(in_file_days).withColumn("n_missing", F.lit(1))
+    stored = table.read(stored_under).where(in_file_days).withColumn("n_missing", F.lit(-1))
+    balance = stack(wanted, stored).groupBy(events.columns).agg(F.sum(missing).alias("n_missing"))
+    differences = save_table(balance.where(missing != 0), "silver-differences")
+
+    fewest = dict(differences.groupBy("date").agg(F.min(missing)).collect())
+    shrinking = {day for day, n_missing in fewest.items() if n_missing < 0}
+    if shrinking:
+        kept = table.read(shrinking).where(~in_file_days)
+        replacements = wanted.where(utc.is_among("date", shrinking - {None}))
+        table.rewrite(stack(kept, replacements), shrinking)
+    if growing := fewest.keys() - shrinking:
+        additions = differences.where(utc.is_among("date", growing))
+        table.append(with_each_number(additions, "copy", F.lit(1), missing))

@@ -67,7 +67,10 @@ def _file_sizes(table: PartitionedTable, days: list | None) -> dict[date | None,
 
 
 def _into_files(rows: DataFrame, column: str, n_files: dict[date | None, int]) -> DataFrame:
-    """Deal each date's rows evenly onto tasks of its own, one for every file it is to have."""
+    """Deal each date's rows evenly onto tasks of its own, one for every file it is to have.
+
+    Keeping each file day's rows together lets a later clean skip the row groups of all others.
+    """
     first_tasks = list(accumulate(n_files.values(), initial=0))
     plan = literal_table(
         rows.sparkSession,
@@ -80,4 +83,5 @@ def _into_files(rows: DataFrame, column: str, n_files: dict[date | None, int]) -
         .select(*rows.columns, task.cast("int").alias("task"))
         .repartitionById(first_tasks[-1], "task")
         .drop("task")
+        .sortWithinPartitions(column, "ingest_date", "created_at")
     )

@@ -38,7 +38,7 @@ class LakeUpdater:
     """Takes file days through the four stages, each only after the one before has succeeded.
 
     Stages work on ``days_per_step`` days at a time and record each step in the lake's progress
-    folder, which bounds the work that a stop can waste.
+    folder, which bounds the work that a stop can waste. For ``trust_bronze``, see ``clean_days``.
     """
 
     spark: SparkSession
@@ -47,6 +47,7 @@ class LakeUpdater:
     facts: FactTable
     retry: RetryPolicy = RetryPolicy()
     days_per_step: int = 31
+    trust_bronze: bool = False
 
     def refresh(self, days: Days = DEFAULT_DAY) -> RunReport:
         """Process the file days anew, and correct every earlier day that late events touch."""
@@ -82,9 +83,9 @@ class LakeUpdater:
         progress.finish(INGEST, days)
 
     def _clean(self, days: list[date], progress: Progress, report: RunReport) -> None:
-        lake = self.lake
+        folders = (self.lake.bronze, self.lake.silver, self.lake.quarantine)
         cleaned = clean_days(
-            self.spark, days, lake.bronze, lake.silver, lake.quarantine, announce=progress.touch
+            self.spark, days, *folders, trust_bronze=self.trust_bronze, announce=progress.touch
         )
         report.silver_rows += cleaned.n_written
         report.lines_set_aside += cleaned.n_set_aside
