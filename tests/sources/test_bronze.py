@@ -40,12 +40,14 @@ def test_files_of_even_size_are_not_shuffled(spark, lake):
     assert "Exchange" not in plan_of(read_lines(spark, lake.bronze, bytes_per_task=1))
 
 
-def test_the_listing_includes_empty_objects(spark, lake):
+def test_the_listing_includes_empty_objects_and_those_in_subfolders(spark, lake):
     assert list_objects(spark, lake.bronze).count() == 0
-    Path(lake.bronze).mkdir(parents=True)
-    Path(lake.bronze, "2025-01-15-0.json.gz").touch()
+    keys = ["2025-01-15-0.json.gz", "old/2025-01-15-1.json.gz"]
+    Path(lake.bronze, "old").mkdir(parents=True)
+    for key in keys:
+        Path(lake.bronze, key).touch()
     listing = list_objects(spark, f"file://{lake.bronze}")
-    assert rows_of(listing, "file_key", "n_bytes") == [("2025-01-15-0.json.gz", 0)]
+    assert rows_of(listing, "file_key", "n_bytes") == [(key, 0) for key in keys]
 
 
 def test_a_relative_folder_means_the_same_as_to_spark(spark):

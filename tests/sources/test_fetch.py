@@ -1,3 +1,5 @@
+"""The source, its files and its faulty answers are made up for the tests."""
+
 import gzip
 from io import BytesIO
 from urllib.error import URLError

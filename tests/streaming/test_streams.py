@@ -22,7 +22,7 @@ from weekpulse.sources.lake import counts_table, quarantine_table, silver_table
 from weekpulse.streaming import live_sessions, live_tables, raw_feed
 from weekpulse.streaming.cutoff import FinalCounts
 from weekpulse.streaming.live_lake import LiveLake
-from weekpulse.streaming.runner import StreamRun
+from weekpulse.streaming.runner import STATE_ON_DISK, StreamRun, default_settings
 
 AWKWARD = datasets.awkward()
 
@@ -183,3 +183,11 @@ def test_star_alerts_cover_every_sliding_hour_with_five_stars(spark, feed_events
     expected = [(start + timedelta(minutes=n), size) for n, size in per_window.items() if size >= 5]
     alerts = live_tables.star_bursts_table(spark, output).read()
     assert rows_of(alerts, "window_start", "n_stars") == sorted(expected)
+
+
+def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", next(iter(STATE_ON_DISK))
+    before = [spark.conf.get(key) for key in (chosen, unset)]
+    with default_settings(spark, STATE_ON_DISK | {chosen: "99"}):
+        assert [spark.conf.get(key) for key in (chosen, unset)] == [before[0], STATE_ON_DISK[unset]]
+    assert [spark.conf.get(key) for key in (chosen, unset)] == before

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from weekpulse.functions import utc
 from weekpulse.functions.aggregates import sum_if
 from weekpulse.operators.events import by_people, timed
-from weekpulse.operators.series import with_each_number
+from weekpulse.operators.series import every_date
+from weekpulse.workspace import checkpoint
 
 TRAILING_DAYS = (1, 7, 28)
 
@@ -61,33 +62,28 @@ def active_actors(silver: DataFrame) -> DataFrame:
     On any date a person is counted through their latest visit alone. Visits are therefore tallied
     by day and by the pause until the next, and only that small tally is spread over the windows.
     """
-    day = F.col("day")
-    in_order = Window.partitionBy("actor_id").orderBy(day)
-    tally = (
+    in_order = Window.partitionBy("actor_id").orderBy("date")
+    days_to_next = F.datediff(F.lead("date").over(in_order), "date")
+    tally = checkpoint(
         by_people(silver)
-        .select("actor_id", F.unix_date("date").alias("day"))
+        .select("actor_id", "date")
         .distinct()
         .select(
-            day,
-            F.least(F.lead(day).over(in_order) - day, F.lit(max(TRAILING_DAYS))).alias("pause"),
-            F.lag(day).over(in_order).isNull().alias("is_first"),
+            "date",
+            F.least(days_to_next, F.lit(max(TRAILING_DAYS))).alias("pause"),
+            F.lag("date").over(in_order).isNull().alias("is_first"),
         )
-        .groupBy(day, "pause")
+        .groupBy("date", "pause")
         .agg(F.count("*").alias("n_visits"), F.count_if("is_first").alias("n_new"))
     )
-    # Reaching up to the next day with a visit gives the days without any a row too.
-    reach = F.greatest(day + F.col("pause"), F.lead(day).over(Window.orderBy(day))) - 1
-    tally = tally.withColumn("last", F.least(reach, F.max(day).over(Window.partitionBy())))
-    age = F.col("each") - day
-    windows = [
-        sum_if((age < n_days) & (age < F.col("pause")), "n_visits").alias(f"actors_{n_days}d")
-        for n_days in TRAILING_DAYS
-    ]
-    return (
-        with_each_number(tally, "each", day, F.col("last"))
-        .groupBy(F.date_from_unix_date("each").alias("date"))
+    age = F.col("age")
+    windows = [sum_if(age < days, "n_visits").alias(f"actors_{days}d") for days in TRAILING_DAYS]
+    counts = (
+        tally.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("pause") - 1)))
+        .groupBy(F.date_add("date", age).alias("date"))
         .agg(*windows, sum_if(age == 0, "n_new").alias("new_actors"))
     )
+    return every_date(tally).join(counts, "date", "left").fillna(0)
 
 
 def weekly_retention(silver: DataFrame) -> DataFrame:

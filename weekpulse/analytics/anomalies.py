@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from weekpulse.functions import utc
 from weekpulse.functions.aggregates import leader
-from weekpulse.operators.events import having, timed, with_category, with_hour
+from weekpulse.operators.events import having, with_category, with_hour
 from weekpulse.operators.series import with_each_number
-from weekpulse.workspace import save_table
+from weekpulse.workspace import checkpoint, save_table
+
+_CELL = ["category", "hour_ts"]
 
 
 def hourly_anomalies(silver: DataFrame, event_types: DataFrame, threshold: float = 5) -> DataFrame:
@@ -19,26 +21,18 @@ def hourly_anomalies(silver: DataFrame, event_types: DataFrame, threshold: float
     Peers share the category, the hour of the day and the part of the week. The distance is in
     median absolute deviations, which the anomalies themselves cannot inflate.
     """
-    counts = (
-        with_category(timed(silver), event_types)
-        .groupBy("category", utc.hour_number("created_at").alias("hour"))
+    counts = checkpoint(
+        with_category(with_hour(silver), event_types)
+        .groupBy(_CELL)
         .agg(F.count("*").alias("n_events"))
     )
-    hour = F.col("hour")
-    everything = Window.partitionBy()
-    in_order = Window.partitionBy("category").orderBy(hour)
-    # Each busy hour also stands for the empty ones up to the next, or to the ends of the period.
-    stretches = counts.select(
-        "*",
-        F.when(F.lag(hour).over(in_order).isNull(), F.min(hour).over(everything))
-        .otherwise(hour)
-        .alias("first"),
-        F.coalesce(F.lead(hour).over(in_order) - 1, F.max(hour).over(everything)).alias("last"),
-    )
-    hours = with_each_number(stretches, "each", F.col("first"), F.col("last")).select(
-        "category",
-        utc.hour_from_number(F.col("each")).alias("hour_ts"),
-        F.when(F.col("each") == hour, F.col("n_events")).otherwise(0).alias("n_events"),
+    hour = utc.hour_number("hour_ts")
+    first, last = (F.lit(end).cast("long") for end in counts.agg(F.min(hour), F.max(hour)).first())
+    hours = (
+        with_each_number(counts.select("category").distinct(), "hour", first, last)
+        .select("category", utc.hour_from_number(F.col("hour")).alias("hour_ts"))
+        .join(counts, _CELL, "left")
+        .fillna(0)
     )
     peers = Window.partitionBy(
         "category", utc.hour_of_day("hour_ts"), utc.is_weekend(utc.day_of("hour_ts"))
@@ -58,14 +52,13 @@ def flood_sources(silver: DataFrame, event_types: DataFrame, threshold: float =
     The ``source`` is that ``account`` if its events make up half of the excess over the baseline,
     else that ``repository`` if its events do, as in a rush of stars, and otherwise the ``crowd``.
     """
-    cell = ["category", "hour_ts"]
     anomalies = hourly_anomalies(silver, event_types, threshold)
     floods = save_table(anomalies.where(F.col("score") > 0).drop("spread", "score"), "floods")
-    in_floods = with_category(with_hour(silver), event_types).join(floods, cell, "left_semi")
+    in_floods = with_category(with_hour(silver), event_types).join(floods, _CELL, "left_semi")
 
     def busiest(column: str, name: str) -> DataFrame:
-        counts = having(in_floods, column).groupBy(*cell, column).count()
-        return counts.groupBy(cell).agg(
+        counts = having(in_floods, column).groupBy(*_CELL, column).count()
+        return counts.groupBy(_CELL).agg(
             leader(column, "count").alias(name), F.max("count").alias(f"{name}_events")
         )
 
@@ -76,7 +69,7 @@ def flood_sources(silver: DataFrame, event_types: DataFrame, threshold: float =
         .otherwise("crowd")
     )
     return (
-        floods.join(busiest("actor_id", "top_actor"), cell, "left")
-        .join(busiest("repo_name", "top_repo"), cell, "left")
+        floods.join(busiest("actor_id", "top_actor"), _CELL, "left")
+        .join(busiest("repo_name", "top_repo"), _CELL, "left")
         .withColumn("source", source)
     )

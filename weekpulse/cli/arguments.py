@@ -1,13 +1,16 @@
 """Which options each command takes."""
 
 import inspect
-from argparse import ArgumentParser
+import os
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
 from datetime import date
+from urllib.parse import urlsplit
 
 from weekpulse.catalog import named_queries
 from weekpulse.cli import commands
 from weekpulse.days import DEFAULT_DAY, day_range
+from weekpulse.operators.manifest import KEY_PLACEHOLDER
 from weekpulse.sources.fetch import RetryPolicy
 
 
@@ -58,6 +61,13 @@ def day_or_range(text: str) -> list[date]:
     return day_range(first, last or first)
 
 
+def source_address(text: str) -> str:
+    """Check an address template, and make a local path mean the same to every task."""
+    if KEY_PLACEHOLDER not in text:
+        raise ArgumentTypeError(f"it must contain {KEY_PLACEHOLDER}")
+    return text if urlsplit(text).scheme else os.path.abspath(text)
+
+
 def _lake(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the folder that holds all layers")
     parser.add_argument("--s3-endpoint", help="an S3-compatible store for s3a:// folders")
@@ -73,7 +83,8 @@ def _days_or_all(parser: ArgumentParser) -> None:
 
 
 def _source(parser: ArgumentParser) -> None:
-    parser.add_argument("--source", required=True, help="the files' address, with {file_key} in it")
+    hint = "the address or path of the files, with {file_key} in place of their name"
+    parser.add_argument("--source", type=source_address, required=True, help=hint)
     parser.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="per file")
     parser.add_argument("--timeout", type=float, default=RetryPolicy.timeout_s, help="in seconds")
     parser.add_argument("--min-wait", type=float, default=RetryPolicy.min_wait_s, help="in seconds")

@@ -1,4 +1,4 @@
-"""Filling in the hours or positions that have no row of their own."""
+"""Filling in the days, hours or positions that have no row of their own."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _BLOCK = 10_000
 
 
+def every_date(rows: DataFrame) -> DataFrame:
+    """One row for each day from the earliest to the latest ``date`` of the rows."""
+    return rows.select(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+
+
 def with_each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``, as column ``name``.
 

@@ -7,7 +7,7 @@ from weekpulse.functions import utc
 from weekpulse.functions.aggregates import sum_if
 from weekpulse.functions.file_keys import file_key
 from weekpulse.operators.events import COUNT_KEY, having
-from weekpulse.operators.series import with_each_number
+from weekpulse.operators.series import every_date, with_each_number
 from weekpulse.operators.stacking import stack
 
 
@@ -34,10 +34,10 @@ def gold_fact_reconcile(gold: DataFrame, fact: DataFrame) -> DataFrame:
         F.count_if(extra).alias("n_extra"),
         F.count_if(different).alias("n_different"),
     )
-    period = gold.select(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
     n_faults = F.col("n_missing") + F.col("n_extra") + F.col("n_different")
     return (
-        period.join(days, "date", "left")
+        every_date(gold)
+        .join(days, "date", "left")
         .fillna(0)
         .withColumn("in_sync", (n_faults == 0) & (F.col("gold_rows") == F.col("fact_rows")))
     )

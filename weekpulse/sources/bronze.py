@@ -2,6 +2,7 @@
 
 import math
 import os
+import posixpath
 from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
@@ -65,10 +66,14 @@ def stream_lines(
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per object in the folder, empty ones included: 24 rows for each day landed."""
+    """One row per object below the folder, empty ones included: 24 rows for each day landed."""
     store, path = open_store(spark, folder)
-    entries = store.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-    rows = [(entry.base_name, entry.size, entry.mtime) for entry in entries if entry.is_file]
+    entries = store.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=True))
+    rows = [
+        (posixpath.relpath(entry.path, path), entry.size, entry.mtime)
+        for entry in entries
+        if entry.is_file
+    ]
     return literal_table(spark, rows, schemas.BRONZE_OBJECTS)
 
 

@@ -15,7 +15,7 @@ from weekpulse.reports import daily, weekly
 from weekpulse.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from weekpulse.sources.keyed import KeyedTable
 from weekpulse.sources.partitioned import PartitionedTable
-from weekpulse.streaming.runner import StreamRun, state_on_disk
+from weekpulse.streaming.runner import STATE_ON_DISK, StreamRun, default_settings
 
 WEEKPART_REPORT = record(category=STRING, part_of_week=STRING, n_days=LONG, avg_events_per_day=LONG)
 REPO_TOTALS = record(
@@ -81,7 +81,7 @@ def keep_repo_totals(events: DataFrame, path: str, run: StreamRun) -> StreamingQ
         )
     )
     writer = totals.writeStream.outputMode("update")
-    with state_on_disk(events.sparkSession):
+    with default_settings(events.sparkSession, STATE_ON_DISK):
         return run.start(writer.foreachBatch(table.upsert))
 
 
@@ -105,5 +105,5 @@ def alert_on_star_bursts(
         .select(STAR_BURSTS.names)
     )
     writer = bursts.writeStream.outputMode("update")
-    with state_on_disk(events.sparkSession):
+    with default_settings(events.sparkSession, STATE_ON_DISK):
         return run.start(writer.foreachBatch(lambda alerts, _: table.upsert(alerts, key)))

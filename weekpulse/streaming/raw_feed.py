@@ -11,7 +11,7 @@ from weekpulse.schemas import DATE, STRING, TIMESTAMP, record
 from weekpulse.sources.bronze import stream_lines
 from weekpulse.sources.lake import counts_table, quarantine_table, silver_table
 from weekpulse.sources.partitioned import PartitionedTable
-from weekpulse.streaming.runner import StreamRun, state_on_disk
+from weekpulse.streaming.runner import STATE_ON_DISK, StreamRun, default_settings
 from weekpulse.workspace import cached
 
 FIRST_DELIVERIES = record(
@@ -79,5 +79,5 @@ def pass_each_id_once(lines: DataFrame, path: str, run: StreamRun) -> StreamingQ
             events.write.format("noop").mode("append").save()
 
     events = having(raw.flatten_events(lines), "id").select(FIRST_DELIVERIES.names)
-    with state_on_disk(spark):
+    with default_settings(spark, STATE_ON_DISK):
         return run.start(first_in_stream(events, "id").writeStream.foreachBatch(write))

@@ -1,6 +1,6 @@
 """Starting a streaming job: where its progress is saved and how often it runs."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weekpulse.sources.files import Files
 
-_STATE_ON_DISK = {
+# For state that grows with the data and would not fit in the executors' heaps.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -42,14 +43,11 @@ class StreamRun:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give jobs started in this block RocksDB state, unless the session has chosen otherwise.
-
-    For state that grows with the data and would not fit in the executors' heaps.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Start the jobs of a block with these settings, unless the session has chosen otherwise."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
