@@ -13,13 +13,14 @@ put forward; any other member that could win shares a lesser actor, and is found
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekpulse.graph.network import ACTOR, REPO, Network
+from weekpulse.graph.network import ACTOR, REPO, Network, over_all_partitions
 from weekpulse.operators.ranking import top_k
 from weekpulse.operators.stacking import stack
 from weekpulse.workspace import checkpoint, save_table
 
 MAX_DIRECT_DEGREE = 128
-_TIER_GROWTH = 4.0
+_TIER_GROWTH = 4
+_MAX_BLOCKS = 256
 _CANDIDATE = [REPO, "size", "other_repo", "other_size", "n_shared"]
 
 
@@ -43,7 +44,7 @@ def nearest_repos(
     network: Network, k: int, min_shared: int, max_direct_degree: int = MAX_DIRECT_DEGREE
 ) -> DataFrame:
     """Each ``repo`` with its ``k`` best ``other_repo`` by Jaccard index, as numbers."""
-    tier = F.ceil(F.log(_TIER_GROWTH, F.col("degree") / max_direct_degree))
+    tier = F.ceil(F.log(float(_TIER_GROWTH), F.col("degree") / max_direct_degree))
     members = (
         memberships(network, min_shared)
         .where(F.col("degree") > 1)
@@ -84,7 +85,7 @@ def _candidates_by_tier(members: DataFrame, tiers: list[int], k: int, min_shared
     candidates = []
     for tier in reversed(tiers):
         circles = members.where(F.col("tier") == tier).select(ACTOR, circle[tier], *shared_above)
-        pairs = save_table(_count_shared(circles.distinct()), "circle-pairs")
+        pairs = save_table(_count_shared(circles.distinct(), tier), "circle-pairs")
         close = _add_shared(pairs, shared_above).where(F.col("n_shared") >= min_shared)
         candidates.append(_smallest_members(close, repos, circle[tier], k))
         shared_above[circle[tier]] = pairs
@@ -106,12 +107,22 @@ def _fingerprint(tier: int) -> Column:
     return F.when(F.bool_or(in_reach), F.array(halves))
 
 
-def _count_shared(members: DataFrame) -> DataFrame:
-    """Count the actors that two items share. The columns beside the actor describe the item."""
+def _count_shared(members: DataFrame, tier: int = 0) -> DataFrame:
+    """Count the actors that two items share. The columns beside the actor describe the item.
+
+    The join gives out far more rows than it takes in, which Spark cannot foresee. So it is spread
+    over all partitions by hand, with the items of a higher tier's actor dealt into blocks.
+    """
     item = [name for name in members.columns if name != ACTOR]
     other = {name: f"other_{name}" for name in item}
+    n_blocks, key = min(_TIER_GROWTH**tier, _MAX_BLOCKS), [ACTOR, "block"]
+    in_one_block = members.withColumn("block", F.pmod(F.hash(*item), F.lit(n_blocks)))
+    in_every_block = members.withColumnsRenamed(other).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    )
     return (
-        members.join(members.withColumnsRenamed(other), ACTOR)
+        over_all_partitions(in_one_block, *key)
+        .join(in_every_block.hint("shuffle_hash"), key)
         .groupBy(*item, *other.values())
         .agg(F.count("*").alias("n_shared"))
     )

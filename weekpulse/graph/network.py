@@ -50,6 +50,11 @@ class Network:
         return rows.join(names, number)
 
 
+def over_all_partitions(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by a key, in a way that Spark will not merge however small the rows are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 class Fanout:
     """The links, laid out for the nodes of one side to send values along them again and again.
 
@@ -73,8 +78,7 @@ class Fanout:
             self._hubs = save_table(hubs, "hubs")
             self._key = [side, "shard"]
             links = links.withColumn("shard", F.pmod(F.xxhash64(ACTOR, REPO), n_shards))
-        n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.links = links.repartition(n_partitions, *self._key)
+        self.links = over_all_partitions(links, *self._key)
 
     def send(self, values: DataFrame) -> DataFrame:
         """One row per link, with the sender's ``degree`` and its columns from ``values``."""
