@@ -107,13 +107,14 @@ def test_reflagging_moves_counts_to_bots_whether_or_not_it_is_stopped(spark, sil
     assert data_files(silver.path, "date=2025-01-11") == untouched
 
 
-def test_compaction_keeps_every_row_and_leaves_compact_days_alone(spark, silver):
+@pytest.mark.parametrize("files_per_step", [1, 8192])
+def test_compaction_keeps_every_row_and_leaves_compact_days_alone(spark, silver, files_per_step):
     scattered = [event("2025-01-10T08:00", id="1"), event(None)]
     silver.append(silver_rows(spark, scattered))
     silver.append(silver_rows(spark, [*scattered, event("2025-01-11T08:00", id="2")]))
     before, untouched = rows_of(silver.read()), data_files(silver.path, "date=2025-01-11")
 
-    assert rows_of(compact_silver(spark, silver.path)) == [
+    assert rows_of(compact_silver(spark, silver.path, files_per_step=files_per_step)) == [
         (day("2025-01-10"), 2, 1, 1, 2, 1),
         (day("2025-01-11"), 1, 1, 1, 1, 1),
         (None, 2, 0, 1, 2, 1),

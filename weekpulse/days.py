@@ -1,6 +1,6 @@
 """The days a job is asked to process."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 
 Day = date | str
@@ -27,3 +27,9 @@ def day_range(first: Day, last: Day) -> list[date]:
     if last < first:
         raise ValueError(f"the range ends ({last}) before it starts ({first})")
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def in_steps(days: list, days_per_step: int) -> Iterator[list]:
+    """The days in consecutive portions, so that a stop wastes the work of one portion at most."""
+    for start in range(0, len(days), days_per_step):
+        yield days[start : start + days_per_step]

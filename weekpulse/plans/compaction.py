@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekpulse.days import Days, as_days
+from weekpulse.days import Days, as_days, in_steps
 from weekpulse.schemas import DATE, LONG, record
 from weekpulse.sources.lake import silver_table
 from weekpulse.sources.literals import literal_table
@@ -25,11 +25,14 @@ def compact_silver(
     silver: str,
     days: Days | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
+    files_per_step: int = 8192,
 ) -> DataFrame:
     """Rewrite each date into as few files as the target size allows, keeping every row.
 
-    Dates that need no fewer files than they have are left alone. Returns one row per date with
-    its file counts and, as a check, the rows, ids and file days it holds afterwards.
+    Dates that need no fewer files than they have are left alone. The others are taken in steps of
+    at most ``files_per_step`` new files, or of one date, which bounds the extra space in use and
+    the work that a stop can waste. Returns one row per date with its file counts and, as a check,
+    the rows, ids and file days it holds afterwards.
     """
     table = silver_table(spark, silver)
     table.recover()
@@ -38,8 +41,10 @@ def compact_silver(
     before = _file_sizes(table, days)
     n_needed = {day: math.ceil(n_bytes / target_bytes) for day, (_, n_bytes) in before.items()}
     scattered = {day: n_files for day, n_files in n_needed.items() if n_files < before[day][0]}
-    if scattered:
-        table.rewrite(table.read(scattered), layout=partial(_into_files, n_files=scattered))
+    days_per_step = max(1, files_per_step // max(scattered.values(), default=1))
+    for step in in_steps(list(scattered), days_per_step):
+        layout = partial(_into_files, n_files={day: scattered[day] for day in step})
+        table.rewrite(table.read(step), layout=layout)
     after = before | _file_sizes(table, list(scattered))
     log.info("compaction: %d of %d dates rewritten", len(scattered), len(before))
 
@@ -48,7 +53,8 @@ def compact_silver(
         [(day, before[day][0], after[day][0]) for day in before],
         record(day=DATE, files_before=LONG, files_after=LONG),
     )
-    contents = table.read(days).groupBy("date").agg(
+    stored = table.read(days)
+    contents = stored.groupBy("date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("id").alias("n_ids"),
         F.count_distinct("ingest_date").alias("n_ingest_dates"),
@@ -78,6 +84,7 @@ def _into_files(rows: DataFrame, column: str, n_files: dict[date | None, int]) -
         record(day=DATE, n_files=LONG, first_task=LONG),
     )
     task = F.col("first_task") + F.monotonically_increasing_id() % F.col("n_files")
+    # The broadcast has one row for each date of the step.
     return (
         rows.join(F.broadcast(plan), F.col(column).eqNullSafe(F.col("day")))
         .select(*rows.columns, task.cast("int").alias("task"))

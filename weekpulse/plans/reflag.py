@@ -1,8 +1,11 @@
 """Reprocessing history for accounts that turned out to be undeclared bots."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekpulse.days import in_steps
 from weekpulse.functions import utc
 from weekpulse.operators.events import COUNT_KEY, automated_actors, without_bots
 from weekpulse.plans.aggregate import recount_days
@@ -10,12 +13,15 @@ from weekpulse.schemas import HOURLY_COUNTS
 from weekpulse.sources.lake import counts_table, silver_table
 from weekpulse.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 
-def reflag_bots(reviews: DataFrame, silver: str, gold: str) -> DataFrame:
+def reflag_bots(reviews: DataFrame, silver: str, gold: str, days_per_step: int = 92) -> DataFrame:
     """Flag all events of accounts ever judged automated, in silver and in gold.
 
-    Only days with an event whose flag changes are rewritten. Gold goes first: until silver follows,
-    a rerun finds the same events to flag and so repairs whatever a stop left undone.
+    Only days with an event whose flag changes are rewritten, ``days_per_step`` at a time. Gold goes
+    first: until silver follows, a rerun finds the same events to flag and so repairs whatever a
+    stop left undone.
 
     Returns gold with ``n_reflagged``, the events that this run moved into each count.
     """
@@ -38,7 +44,9 @@ def reflag_bots(reviews: DataFrame, silver: str, gold: str) -> DataFrame:
     if affected := moved.select("stored_under", "date").distinct().collect():
         days = sorted({row.date for row in affected if row.date})
         recount_days(corrected(table.read([*days, None])), days, gold)
-        table.rewrite(corrected(table.read({row.stored_under for row in affected})))
+        for step in in_steps(list({row.stored_under for row in affected}), days_per_step):
+            table.rewrite(corrected(table.read(step)))
+        log.info("reflag: days to load again: %s", ", ".join(map(str, days)))
 
     return (
         counts_table(spark, gold)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from weekpulse.days import DEFAULT_DAY, Days, as_days
+from weekpulse.days import DEFAULT_DAY, Days, as_days, in_steps
 from weekpulse.plans.aggregate import recount_days
 from weekpulse.plans.clean import clean_days
 from weekpulse.plans.ingest import failed_files, ingest_days
@@ -60,22 +60,22 @@ class LakeUpdater:
         days = as_days(days)
         progress = Progress(self.spark, self.lake.progress)
         report = RunReport()
-        for step in self._steps(progress.unfinished(INGEST, days)):
+
+        def steps(stage: str, due: list[date]) -> Iterator[list[date]]:
+            return in_steps(progress.unfinished(stage, due), self.days_per_step)
+
+        for step in steps(INGEST, days):
             self._ingest(step, progress, report)
-        for step in self._steps(progress.unfinished(CLEAN, days)):
+        for step in steps(CLEAN, days):
             self._clean(step, progress, report)
-        for step in self._steps(progress.unfinished(AGGREGATE, progress.touched_days)):
+        for step in steps(AGGREGATE, progress.touched_days):
             self._aggregate(step, progress, report)
-        for step in self._steps(progress.unfinished(LOAD, progress.touched_days)):
+        for step in steps(LOAD, progress.touched_days):
             self._load(step, progress, report)
         report.refused_days = progress.refused_days
         log.info("%s", report)
         return report
 
-    def _steps(self, days: list[date]) -> Iterator[list[date]]:
-        for start in range(0, len(days), self.days_per_step):
-            yield days[start : start + self.days_per_step]
-
     def _ingest(self, days: list[date], progress: Progress, report: RunReport) -> None:
         hours = ingest_days(self.spark, days, self.url_template, self.lake.bronze, self.retry)
         report.files_stored += hours.where(hours.status == STORED).count()
