@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from weekpulse.models import queries, time_zones
 from weekpulse.models.calendar_effects import calendar_effects
 from weekpulse.models.level_shifts import level_periods
 from weekpulse.operators.event_types import seed_event_types
+from weekpulse.sources import tables
 
 MONDAY = instant("2024-01-01T00:00")
 OFFSETS = [-8, 0, 1, 9]
@@ -91,6 +92,20 @@ def test_only_lasting_changes_count_as_level_shifts(spark):
     ]
 
 
+def test_shifts_planted_in_the_given_tables_are_found_and_no_others(spark, folders):
+    silver, fact = tables.silver(spark, folders["sf0.1"]), tables.fact(spark, folders["sf0.1"])
+    more_stars = silver.union(silver.where("event_type = 'WatchEvent' AND date >= '2024-12-17'"))
+    fewer_issues = fact.where(
+        "event_type != 'IssuesEvent' OR date < '2024-06-05' OR unix_seconds(hour_ts) % 7200 = 0"
+    )
+    shifts = level_periods(more_stars, fewer_issues).where("is_shift")
+    issues, stars = rows_of(shifts, "source", "event_type", "first_day", "factor")
+    assert (issues[:2], stars[:2]) == (("fact", "IssuesEvent"), ("silver", "WatchEvent"))
+    assert abs(issues[2] - date(2024, 6, 5)).days <= 2
+    assert abs(stars[2] - date(2024, 12, 17)).days <= 2
+    assert (issues[3], stars[3]) == pytest.approx((0.5, 2), rel=0.15)
+
+
 def test_time_zones_are_recovered_and_a_script_gets_none(office_workers):
     found = rows_of(time_zones.infer_offsets(office_workers), "actor_id", "utc_offset")
     assert found == [(offset, offset) for offset in OFFSETS] + [(99, None)]

@@ -11,6 +11,7 @@ from weekpulse.graph.network import ACTOR, REPO, Network
 from weekpulse.operators.events import by_people
 from weekpulse.operators.ranking import top_k, with_position
 from weekpulse.operators.series import with_each_number
+from weekpulse.operators.stacking import stack_named
 from weekpulse.workspace import save_table
 
 log = logging.getLogger(__name__)
@@ -31,39 +32,38 @@ class Backtest:
 def most_popular_untouched(network: Network, k: int) -> DataFrame:
     """For every actor, the ``k`` repositories with the most actors that they have no link to.
 
-    An actor with ``n`` links is sure to find them among the ``n + k`` most popular.
+    An actor with ``n`` links is sure to find them among the ``n + k`` most popular. Their
+    ``weight`` is the share of all actors who use them.
     """
-    chart = with_position(network.repos, [F.desc("n_actors"), REPO]).select(REPO, "position")
-    degrees = network.links.groupBy(ACTOR).count()
+    degrees = save_table(network.links.groupBy(ACTOR).count(), "degrees")
+    share = (F.col("n_actors") / max(1, degrees.count())).alias("weight")
+    chart = with_position(network.repos, [F.desc("n_actors"), REPO]).select(REPO, "position", share)
     untouched = (
         with_each_number(degrees, "position", F.lit(1), F.col("count") + k)
         .join(chart, "position")
         .join(network.links, [ACTOR, REPO], "left_anti")
     )
-    return top_k(untouched, [ACTOR], ["position"], k).select(ACTOR, "rank", REPO)
+    return top_k(untouched, [ACTOR], ["position"], k).select(ACTOR, REPO, "weight")
 
 
-def recommend(network: Network, fillers: DataFrame, k: int, n_neighbours: int = 20) -> DataFrame:
+def recommend(network: Network, popular: DataFrame, k: int, n_neighbours: int = 20) -> DataFrame:
     """Each actor's ``k`` best untouched repositories by item-based nearest neighbours.
 
     Each of the actor's repositories votes for its exact nearest neighbours with their Jaccard
-    index. The ranked ``fillers`` take the places that the votes leave open.
+    index. The ``popular`` ones vote for themselves with their weight, so they fill the places left
+    open, and one that nearly everybody uses is offered even to those with no tie to it.
     """
     neighbours = nearest_repos(network, n_neighbours, min_shared=1)
     votes = (
         network.links.join(save_table(neighbours, "neighbours"), REPO)
-        .select(ACTOR, F.col("other_repo").alias(REPO), "jaccard")
-        .unionByName(fillers, allowMissingColumns=True)
+        .select(ACTOR, F.col("other_repo").alias(REPO), F.col("jaccard").alias("weight"))
+        .unionByName(popular)
         .groupBy(ACTOR, REPO)
-        # Decimals add up alike in any order, which keeps ties the same from run to run.
-        .agg(
-            F.sum(F.col("jaccard").cast("decimal(8, 7)")).alias("score"),
-            F.min("rank").alias("filler_rank"),
-        )
+        # Whole numbers add up alike in any order, which keeps ties the same from run to run.
+        .agg(F.sum(F.floor(F.col("weight") * 1e9)).alias("score"))
         .join(network.links, [ACTOR, REPO], "left_anti")
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("filler_rank"), REPO]
-    return top_k(votes, [ACTOR], best_first, k).select(ACTOR, "rank", REPO)
+    return top_k(votes, [ACTOR], [F.desc("score"), REPO], k).select(ACTOR, "rank", REPO)
 
 
 def backtest(silver: DataFrame, k: int = 10, holdout_days: int = 14) -> Backtest:
@@ -82,7 +82,7 @@ def backtest(silver: DataFrame, k: int = 10, holdout_days: int = 14) -> Backtest
         .distinct()
         .join(network.repos, "repo_name")
     )
-    offers = chosen.withColumn("by", F.lit("model")).union(popular.withColumn("by", F.lit("chart")))
+    offers = stack_named({"model": chosen, "chart": popular}, "by")
     hits = offers.join(touched_later, [ACTOR, REPO]).groupBy("by").agg(F.count_distinct(ACTOR))
     n_hit = {"model": 0, "chart": 0} | dict(hits.collect())
     log.info("recommendations: %(model)d people hit, against %(chart)d by popularity", n_hit)
