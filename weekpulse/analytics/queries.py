@@ -9,6 +9,7 @@ from weekpulse.analytics import (
     logins,
     repositories,
     rhythms,
+    rollup,
     timelines,
 )
 from weekpulse.sources.tables import event_types, silver
@@ -32,7 +33,7 @@ def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, actors and repositories by week, category and bot flag, with all subtotals."""
-    return rhythms.activity_rollup(silver(spark, data_dir), event_types(spark, data_dir))
+    return rollup.activity_rollup(silver(spark, data_dir), event_types(spark, data_dir))
 
 
 def bot_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from weekpulse.functions import utc
 from weekpulse.functions.aggregates import leader
 from weekpulse.operators.events import by_people, timed, with_category
 from weekpulse.operators.series import with_each_number
-from weekpulse.operators.stacking import stack
 
 
 def weekend_change_by_type(silver: DataFrame) -> DataFrame:
@@ -84,42 +83,6 @@ def hour_of_week_profile(silver: DataFrame, event_types: DataFrame) -> DataFrame
     )
 
 
-def activity_rollup(silver: DataFrame, event_types: DataFrame) -> DataFrame:
-    """Events, actors and repositories by week, category and bot flag, with every subtotal.
-
-    ``level`` has one bit for each of the three that a row is totalled over. The few cells of one
-    actor or repository are brought together first, so the eightfold copies of them are made and
-    counted within a task. A plain ``cube`` would shuffle all those copies.
-    """
-    axes = {"week_start": 4, "category": 2, "is_bot": 1}
-    events = (
-        timed(silver)
-        .join(event_types, "event_type", "left")
-        .withColumn("week_start", utc.week_start("date"))
-    )
-    level = F.col("level")
-    totalled = {axis: F.when(level.bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in axes.items()}
-
-    def cube_of(member: str, name: str) -> DataFrame:
-        return (
-            events.groupBy(*axes, member)
-            .count()
-            .repartition(member)
-            .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
-            .withColumns(totalled)
-            .groupBy(level, *axes, member)
-            .agg(F.sum("count").alias("count"))
-            .groupBy(level, *axes)
-            .agg(F.sum("count").alias("n_events"), F.count(member).alias(name))
-        )
-
-    return (
-        stack(cube_of("actor_id", "n_actors"), cube_of("repo_name", "n_repos"))
-        .groupBy("level", *axes)
-        .agg(*(F.max(name).alias(name) for name in ("n_events", "n_actors", "n_repos")))
-    )
-
-
 def bot_share_daily(silver: DataFrame) -> DataFrame:
     """Each day's share of events by declared bots, and the bot that leads."""
     bot = F.when(F.col("is_bot"), F.col("actor_login")).alias("bot")
