@@ -1,7 +1,7 @@
 """Cutting and regrouping the Arrow batches that a task receives."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -63,6 +63,12 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield pa.concat_batches([part for _, part in group])
 
 
+def gathered(batches: Batches, n_batches: int = 256) -> Batches:
+    """The same rows in fewer batches, as each one sent back has a fixed cost."""
+    while at_hand := list(islice(batches, n_batches)):
+        yield pa.concat_batches(at_hand)
+
+
 def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive stretches of ``data``, each of so many elements, as binary values."""
     offsets = offsets_of(lengths) * data.itemsize
