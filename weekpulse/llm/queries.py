@@ -1,11 +1,54 @@
 """Each operator applied to the tables of a data folder, with a digest of its result."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekpulse.llm import corpus, licenses, mixing, sharding
+from weekpulse.llm import (
+    corpus,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    repeats,
+    sharding,
+    tokens,
+)
 
 SOURCE_WEIGHTS = (5, 2, 1)
+SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = 2048, 1
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share 85% of their five-word shingles."""
+    return near_duplicates.near_duplicate_groups(corpus.documents(spark, data_dir), threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100 bytes that occurred before are removed."""
+    n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
+    return repeats.find_repeats(corpus.documents(spark, data_dir), window=100).select(
+        "row.doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of the documents' token ids in sequences of 2048."""
+    return packing_manifest(corpus.documents(spark, data_dir))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids. ``TOKENIZER_DIR`` is the default."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = tokens.token_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    )
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
