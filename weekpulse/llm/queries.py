@@ -1,25 +1,80 @@
 """Each operator applied to the tables of a data folder, with a digest of its result."""
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpulse.llm import (
+    classifiers,
     corpus,
     licenses,
     mixing,
     near_duplicates,
     packing,
+    quality,
     repeats,
     sharding,
     tokens,
+    toxicity,
+    vector_search,
 )
 
+
+@dataclass(frozen=True)
+class Task:
+    """A column of the labels, the fold of ids never learned from, and the score that means 1."""
+
+    label: str
+    n_folds: int
+    held_out_fold: int
+    threshold: float
+
+    def is_held_out(self, doc_id: str = "doc_id") -> Column:
+        checksum = F.crc32(F.col(doc_id).cast("string").cast("binary"))
+        return (checksum % self.n_folds).eqNullSafe(self.held_out_fold)
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        learned = corpus.labels(spark, data_dir).where(~self.is_held_out())
+        return learned.select("doc_id", F.col(self.label).alias("label"))
+
+    def verdicts(self, docs: DataFrame, model: classifiers.Classifier) -> DataFrame:
+        return classifiers.scored(docs.select("doc_id", "text"), model).select(
+            "row.doc_id",
+            self.is_held_out("row.doc_id").alias("held_out"),
+            "score",
+            (F.col("score") >= self.threshold).cast("int").alias("predicted"),
+        )
+
+
+TOXICITY = Task("toxic", n_folds=3, held_out_fold=1, threshold=0.7)
+QUALITY = Task("quality", n_folds=5, held_out_fold=0, threshold=0.3)
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = 2048, 1
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = corpus.documents(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, TOXICITY.training_labels(spark, data_dir))
+    return TOXICITY.verdicts(docs, model)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = corpus.documents(spark, data_dir)
+    model = quality.fit_quality_model(docs, QUALITY.training_labels(spark, data_dir))
+    return QUALITY.verdicts(docs, model)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is a multiple of 50."""
+    vectors = corpus.embeddings(spark, data_dir)
+    asked = vectors.where(F.col("vec_id") % 50 == 0)
+    return vector_search.nearest_neighbours(vector_search.build_index(vectors), asked, k=5)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of those that share 85% of their five-word shingles."""
     return near_duplicates.near_duplicate_groups(corpus.documents(spark, data_dir), threshold=0.85)
