@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,30 +128,38 @@ def test_a_sample_takes_whole_ids_and_depends_only_on_its_seed(spark, folders):
     assert rows_of(sample) != rows_of(sampling.sample_events(silver, 3, seed=1))
 
 
-def test_the_bootstrap_interval_agrees_with_the_standard_error(spark, folder):
-    exact = f"""
-        WITH actors AS (
+def assert_ends_of_a_plain_bootstrap(row: tuple, actors: list[list[int]]) -> None:
+    """Compare with redrawing the actors, each given as its events and its weekend events."""
+    n, w = np.array(actors).T
+    chance = np.random.default_rng(99)
+    draws = (chance.integers(len(n), size=len(n)) for _ in range(6000))
+    bounds = np.percentile([w[drawn].sum() / n[drawn].sum() for drawn in draws], [1, 5, 95, 99])
+    _, n_actors, share, low, high = row
+    assert (n_actors, share) == (len(n), w.sum() / n.sum())
+    assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
+
+
+def test_the_interval_is_that_of_redrawing_whole_people(spark, folder):
+    actors = f"""
+        SELECT category, list([n, w] ORDER BY n, w) FROM (
             SELECT category, count(*) AS n, count(*) FILTER (weekend) AS w
             FROM {REPORTED} GROUP BY category, actor_id
-        ), shares AS (SELECT category, sum(w) / sum(n) AS share FROM actors GROUP BY ALL)
-        SELECT category, count(*), share, sqrt(sum((w - share * n) ** 2)) / sum(n)
-        FROM actors JOIN shares USING (category) GROUP BY ALL
+        ) GROUP BY ALL
     """
     found = rows_of(queries.weekend_share_interval(spark, folder))
-    for row, ((low, high), (error,)) in zip(found, paired(found, sql_rows(folder, exact), 3)):
-        _, n_actors, share, *_ = row
-        assert 0 <= low <= high <= 1
-        if n_actors >= 500:
-            normal = (share - 1.96 * error, share + 1.96 * error)
-            assert (low, high) == pytest.approx(normal, abs=0.5 * error)
-
-
-def test_one_dominant_account_does_not_make_the_interval_lopsided(spark):
-    people = [event("2025-01-17", actor_id=actor) for actor in range(1000)]
-    weekend_script = [event("2025-01-18", actor_id=-1)] * 500
-    events = silver_rows(spark, people + weekend_script)
-    [row] = intervals.weekend_share_interval(events, seed_event_types(spark)).collect()
-    error = math.sqrt(1000 * (1 / 3) ** 2 + (500 * 2 / 3) ** 2) / 1500
-    assert (row.n_actors, row.share) == (1001, 1 / 3)
-    normal = (1 / 3 - 1.96 * error, 1 / 3 + 1.96 * error)
-    assert (row.share_low, row.share_high) == pytest.approx(normal, abs=0.51 * error)
+    for row, (category, counts) in zip(found, sql_rows(folder, actors), strict=True):
+        assert row[0] == category
+        assert_ends_of_a_plain_bootstrap(row, counts)
+
+
+@pytest.mark.parametrize("n_actors", [3, 499, 500, 5000])
+def test_one_dominant_account_is_redrawn_alike_at_every_size(spark, n_actors):
+    actors = [[1 + actor % 3, actor % 2] for actor in range(1, n_actors)] + [[n_actors, n_actors]]
+    events = [
+        event("2025-01-18" if number < w else "2025-01-17", actor_id=actor)
+        for actor, (n, w) in enumerate(actors)
+        for number in range(n)
+    ]
+    silver, event_types = silver_rows(spark, events), seed_event_types(spark)
+    [row] = rows_of(intervals.weekend_share_interval(silver, event_types))
+    assert_ends_of_a_plain_bootstrap(row, actors)

@@ -1,79 +1,77 @@
 """A confidence interval for the weekend share.
 
-One person's events are not independent of each other, so the units are people.
+One person's events are not independent of each other, so the units are people. Those with equal
+counts are interchangeable, so a resample only has to say how many it draws of each such kind.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekpulse.functions import chance, utc
+from weekpulse.functions import utc
+from weekpulse.functions.aggregates import sum_if
 from weekpulse.operators.events import by_people, with_category
-from weekpulse.workspace import checkpoint
+from weekpulse.workspace import checkpoint, ship_with_tasks
 
-N_PANELS = 1024
-MANY_ACTORS = 500
+ship_with_tasks(__name__)
 
-_Z_95 = 1.96
+# The tasks that share the kinds of one category. The draws are exact for any number.
+_N_PARTS = 32
+_RESAMPLED = "category string, resample long, n long, w long"
 
 
 def weekend_share_interval(
-    silver: DataFrame, event_types: DataFrame, n_resamples: int = 1000, seed: int = 0
+    silver: DataFrame, event_types: DataFrame, n_resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Each category's weekend share with a 95% bootstrap interval over people.
 
-    If one account dwarfs the rest, the resampled shares fall into a few lumps, by how often it
-    was drawn, and their percentiles turn erratic. With ``MANY_ACTORS`` people or more, each end is
-    therefore kept within half a standard error of where the normal approximation puts it.
+    Every resample draws as many whole people as there are, with replacement. If one account dwarfs
+    the rest, the interval is as lopsided as the shares that result.
     """
-    panels = checkpoint(_panels(with_category(by_people(silver), event_types), seed))
-    share = F.sum("w") / F.sum("n")
-    squared_residuals = F.sum("ww") - 2 * share * F.sum("wn") + share**2 * F.sum("nn")
-    observed = panels.groupBy("category").agg(
-        F.sum("n_actors").alias("n_actors"),
-        share.alias("share"),
-        (F.sqrt(F.greatest(squared_residuals, F.lit(0.0))) / F.sum("n")).alias("error"),
-    )
-    return observed.join(_bootstrap(panels, n_resamples, seed), "category").select(
-        "category", "n_actors", "share", _steady("share_low", -_Z_95), _steady("share_high", _Z_95)
-    )
-
-
-def _panels(events: DataFrame, seed: int) -> DataFrame:
-    """Deal people at random into panels and sum their events ``n`` and weekend events ``w``.
-
-    The sums vary as their members do, so resampling costs the same for any number of people.
-    """
-    n, w = F.col("n").cast("double"), F.col("w").cast("double")
-    sums = {"n_actors": F.lit(1), "n": n, "w": w, "nn": n * n, "wn": w * n, "ww": w * w}
-    return (
-        events.groupBy("category", "actor_id")
+    n_actors = F.col("n_actors")
+    kinds = checkpoint(
+        with_category(by_people(silver), event_types)
+        .groupBy("category", "actor_id")
         .agg(F.count("*").alias("n"), F.count_if(utc.is_weekend("date")).alias("w"))
-        .groupBy("category", F.floor(chance.uniform(seed, "actor_id") * N_PANELS).alias("panel"))
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .groupBy("category", "n", "w")
+        .agg(F.count("*").alias("n_actors"))
+        .withColumn("part", F.pmod(F.xxhash64("n", "w"), F.lit(_N_PARTS)))
     )
-
-
-def _bootstrap(panels: DataFrame, n_resamples: int, seed: int) -> DataFrame:
-    """The share's percentiles when each panel counts a Poisson(1) number of times."""
-    times = F.col("times")
-    return (
-        panels.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(n_resamples))))
-        .withColumn("times", chance.poisson_one(seed, "panel", "resample"))
+    part_sizes = [sum_if(F.col("part") == part, "n_actors") for part in range(_N_PARTS)]
+    observed = kinds.groupBy("category").agg(
+        F.sum(n_actors).alias("n_actors"),
+        (F.sum(n_actors * F.col("w")) / F.sum(n_actors * F.col("n"))).alias("share"),
+        F.array(part_sizes).alias("part_sizes"),
+    )
+    ends = (
+        kinds.join(observed.select("category", "part_sizes"), "category")
+        .groupBy("category", "part")
+        .applyInArrow(lambda part: _resample(part, n_resamples, seed), _RESAMPLED)
         .groupBy("category", "resample")
-        .agg(F.try_divide(F.sum(times * F.col("w")), F.sum(times * F.col("n"))).alias("share"))
+        .agg((F.sum("w") / F.sum("n")).alias("share"))
         .groupBy("category")
         .agg(
             F.percentile("share", 0.025).alias("share_low"),
             F.percentile("share", 0.975).alias("share_high"),
         )
     )
+    return observed.drop("part_sizes").join(ends, "category")
 
 
-def _steady(end: str, z: float) -> Column:
-    low, high = (F.col("share") + (z + leeway) * F.col("error") for leeway in (-0.5, 0.5))
-    kept = _within(_within(F.col(end), low, high), F.lit(0.0), F.lit(1.0))
-    return F.when(F.col("n_actors") >= MANY_ACTORS, kept).otherwise(F.col(end)).alias(end)
+def _resample(kinds: pa.Table, n_resamples: int, seed: int) -> pa.Table:
+    """One part's events ``n`` and weekend events ``w`` in each resample.
 
-
-def _within(value: Column, low: Column, high: Column) -> Column:
-    return F.least(F.greatest(value, low), high)
+    All parts split a resample's draws among themselves from the same seed, so they agree.
+    """
+    kinds = kinds.sort_by([("n", "ascending"), ("w", "ascending")])
+    [first] = kinds.slice(0, 1).to_pylist()
+    part, sizes = first["part"], np.array(first["part_sizes"])
+    splits = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), n_resamples)
+
+    chance = np.random.default_rng([seed, part + 1])
+    shares = kinds["n_actors"].to_numpy() / sizes[part]
+    events = np.array([kinds["n"], kinds["w"]])
+    n, w = np.transpose([events @ chance.multinomial(draws, shares) for draws in splits[:, part]])
+    category = pa.repeat(kinds["category"][0], n_resamples)
+    return pa.table({"category": category, "resample": np.arange(n_resamples), "n": n, "w": w})

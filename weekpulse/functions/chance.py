@@ -3,21 +3,10 @@
 Unlike ``rand``, they do not depend on row order, on partitioning or on tasks being run again.
 """
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
-
 
 def uniform(seed: int, *keys: str) -> Column:
     """A number from 0 up to 1."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
-
-
-def poisson_one(seed: int, *keys: str) -> Column:
-    """A Poisson draw with mean 1."""
-    draw = uniform(seed, *keys)
-    return sum((draw >= bound).cast("int") for bound in _POISSON_CUMULATIVE)
