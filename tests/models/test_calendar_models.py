@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from tests.support import count_rows, event, instant, rows_of, silver_rows, sql_rows
-from weekpulse.models import queries, time_zones
+from weekpulse.models import nowcast, queries, time_zones
 from weekpulse.models.calendar_effects import calendar_effects
 from weekpulse.models.level_shifts import level_periods
 from weekpulse.operators.event_types import seed_event_types
+from weekpulse.reports import daily, weekly
 from weekpulse.sources import tables
 
 MONDAY = instant("2024-01-01T00:00")
@@ -106,6 +107,77 @@ def test_shifts_planted_in_the_given_tables_are_found_and_no_others(spark, folde
     assert (issues[3], stars[3]) == pytest.approx((0.5, 2), rel=0.15)
 
 
+@pytest.mark.parametrize(("n_days", "step"), [(41, 20), (59, 10), (59, 49), (20, 10)])
+def test_steps_are_found_in_short_series_and_near_the_ends(spark, n_days, step):
+    usual = [(10_000 if day >= step else 1000) * 0.5 ** (day % 7 >= 5) for day in range(n_days)]
+    fact = count_rows(spark, series("Jumps", n_days, np.random.default_rng(0).poisson(usual).item))
+    periods = level_periods(silver_rows(spark, []), fact)
+    assert rows_of(periods, "period", "n_days", "factor", "is_settled", "n_unjudged") == [
+        (1, step, None, step >= 21, 7),
+        (2, n_days - step, pytest.approx(10, rel=0.15), n_days - step >= 21, 6),
+    ]
+
+
+def test_a_series_too_short_to_judge_says_so(spark):
+    fact = count_rows(spark, series("Young", 10, lambda day: 10 ** (3 + day // 5)))
+    periods = level_periods(silver_rows(spark, []), fact)
+    assert rows_of(periods, "n_days", "n_unjudged", "is_settled") == [(10, 10, False)]
+
+
+def test_the_nowcast_learns_every_lag_and_has_a_row_for_every_day(spark):
+    def delivered(day: int, lag: int) -> tuple:
+        return event(MONDAY + timedelta(days=day), ingest_date=MONDAY.date() + timedelta(day + lag))
+
+    lags = [0] * 6 + [1] * 3 + [20]
+    events = [delivered(day, lag) for day in range(30) for lag in lags if day + lag < 30]
+    days = nowcast.late_event_nowcast(silver_rows(spark, [*events, delivered(30, 0)]))
+    found = rows_of(days, "age_days", "n_events", "expected_events", "is_partial")
+    n_arrived = [1, 6, *[9] * 19, *[10] * 10]
+    assert found == [(age, n, pytest.approx(10), age == 0) for age, n in enumerate(n_arrived)]
+
+
+def test_an_earlier_nowcast_beats_expecting_no_more_events(spark, folders):
+    silver = tables.silver(spark, folders["sf0.1"])
+    final = dict(rows_of(nowcast.late_event_nowcast(silver), "date", "n_events"))
+    earlier = nowcast.late_event_nowcast(silver.where("ingest_date <= '2024-12-18'"))
+    days = rows_of(earlier.where("NOT is_partial"), "date", "n_events", "expected_events")
+    error = sum(abs(expected - final[day]) for day, _, expected in days)
+    assert error < 0.5 * sum(final[day] - n_events for day, n_events, _ in days)
+
+
+def test_inferred_zones_agree_with_those_that_people_state(spark, folders):
+    stated = "SELECT actor_id, min(stated_offset) s FROM actor_profiles GROUP BY 1 HAVING s NOTNULL"
+    offsets = queries.actor_time_zones(spark, folders["sf0.1"]).dropna()
+    found = dict(rows_of(offsets, "actor_id", "utc_offset"))
+    profiles = [row for row in sql_rows(folders["sf0.1"], stated) if row[0] in found]
+    hours_off = np.array([abs((found[actor] - zone + 12) % 24 - 12) for actor, zone in profiles])
+    # About a quarter of these people work in the evening, which looks like a zone further west.
+    assert len(hours_off) > 500 and np.median(hours_off) <= 1 and (hours_off <= 2).mean() > 2 / 3
+
+
+def test_sparse_and_noisy_people_get_about_their_zone_or_none(spark):
+    chance = np.random.default_rng(0)
+    zones, n_events = chance.integers(-8, 10, 200), np.tile([2, 10, 30, 90], 50)
+    events = [
+        event(MONDAY + timedelta(days=day, hours=hour - zone), actor_id=actor)
+        for actor, (zone, n) in enumerate(zip(zones.tolist(), n_events))
+        for day, hour in enumerate(chance.normal(chance.normal(13.5, 1), 3.5, n))
+    ]
+    found = rows_of(time_zones.infer_offsets(silver_rows(spark, events)), "actor_id", "utc_offset")
+    errors = {actor: offset - zones[actor] for actor, offset in found if offset is not None}
+    assert all(n_events[actor] > 2 for actor in errors) and len(errors) > 120
+    assert np.mean([abs((error + 12) % 24 - 12) <= 2 for error in errors.values()]) > 0.85
+
+
+def test_the_utc_clock_is_the_main_report_and_no_clock_loses_an_event(spark, folders):
+    silver, event_types = tables.silver(spark, folders["sf0.001"]), seed_event_types(spark)
+    report = time_zones.local_weekpart_average(silver, event_types)
+    main = weekly.weekpart_average(daily.from_events(silver, event_types))
+    assert rows_of(report.where("clock = 'utc'"), *main.columns) == rows_of(main)
+    (_, local), (_, in_utc) = rows_of(report.groupBy("clock").sum("n_events"))
+    assert local == in_utc
+
+
 def test_time_zones_are_recovered_and_a_script_gets_none(office_workers):
     found = rows_of(time_zones.infer_offsets(office_workers), "actor_id", "utc_offset")
     assert found == [(offset, offset) for offset in OFFSETS] + [(99, None)]
@@ -113,6 +185,6 @@ def test_time_zones_are_recovered_and_a_script_gets_none(office_workers):
 
 def test_in_local_time_only_the_script_works_at_weekends(spark, office_workers):
     report = time_zones.local_weekpart_average(office_workers, seed_event_types(spark))
-    found = {(row.clock, row.part_of_week): row.avg_events_per_day for row in report.collect()}
+    found = {(row.clock, row.part_of_week): row.avg_per_whole_day for row in report.collect()}
     assert found["local", "weekday"] == 24 + 12 * len(OFFSETS)
     assert found["local", "weekend"] == 24 < found["utc", "weekend"]

@@ -2,7 +2,7 @@
 
 Each day's three weeks before are compared with its three weeks after, by their medians, so
 holidays, floods and short outages leave no trace. Slow growth and the seasons change too little
-in six weeks to pass for a shift.
+in six weeks to pass for a shift. Near the ends of a series the windows shrink, down to one week.
 """
 
 from itertools import pairwise
@@ -19,12 +19,13 @@ from weekpulse.workspace import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 WINDOW_DAYS = 21
+MIN_DAYS = 7
 MIN_FACTOR = 1.3
 MIN_Z = 4.5
 
 _PERIODS = """
     source string, event_type string, period int, first_day date, last_day date, n_days bigint,
-    usual_events double, is_shift boolean, factor double
+    usual_events double, is_shift boolean, factor double, is_settled boolean, n_unjudged bigint
 """
 
 
@@ -36,6 +37,9 @@ def level_periods(silver: DataFrame, fact: DataFrame) -> DataFrame:
     row. Silver and the fact table need not agree in level, so each is judged as its own
     ``source``. A day without any row in a source is an outage and is passed over; on its other
     days an absent type counts as zero.
+
+    A period ``is_settled`` once it has lasted three weeks; a shorter one may yet prove a holiday.
+    ``n_unjudged`` counts its days that lie too near an end of the series to tell a shift on them.
     """
     served = fact.select(F.lit("fact").alias("source"), "event_type", "date", "event_count")
     landed = timed(silver).select(F.lit("silver"), "event_type", "date", F.lit(1))
@@ -59,11 +63,13 @@ def _periods(series: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     days = totals.index
     volume = _without_weekly_pattern(totals, pd.to_datetime(days).dayofweek)
     periods, before = [], 0.0
+    is_unjudged = ~np.isin(np.arange(len(days)), _judged(len(days)))
     for number, (start, end) in enumerate(pairwise([0, *_lasting_shifts(volume), len(days)]), 1):
         usual = float(np.median(volume[start:end]))
         factor = usual / before if before else None
         span = (days[start], days[end - 1], end - start)
-        periods.append((*series, number, *span, usual, number > 1, factor))
+        certainty = (end - start >= WINDOW_DAYS, is_unjudged[start:end].sum())
+        periods.append((*series, number, *span, usual, number > 1, factor, *certainty))
         before = usual
     return pd.DataFrame(periods)
 
@@ -86,25 +92,35 @@ def _lasting_shifts(volume: np.ndarray) -> list[int]:
     return [starts[period] for period in lasting[1:]]
 
 
+def _judged(n_days: int) -> np.ndarray:
+    """The positions with enough days before them and from them on."""
+    return np.arange(MIN_DAYS, n_days - MIN_DAYS + 1)
+
+
 def _steps(roots: np.ndarray) -> list[int]:
-    """Where square roots of counts, whose noise is at least 1/2, take a large and clear step."""
-    if len(roots) < 2 * WINDOW_DAYS:
-        return []
-    windows = sliding_window_view(roots, WINDOW_DAYS)
-    medians = np.median(windows, axis=1)
-    noise = np.maximum(1.4826 * np.median(abs(windows - medians[:, None]), axis=1), 0.5)
-    before, after = medians[:-WINDOW_DAYS], medians[WINDOW_DAYS:]
-    error = np.hypot(noise[:-WINDOW_DAYS], noise[WINDOW_DAYS:]) * np.sqrt(np.pi / 2 / WINDOW_DAYS)
+    """Where square roots of counts take a large and clear step."""
+    days = _judged(len(roots))
+    windows = sliding_window_view(np.pad(roots, WINDOW_DAYS, constant_values=np.nan), WINDOW_DAYS)
+    before, error_before = _levels(windows[days])
+    after, error_after = _levels(windows[days + WINDOW_DAYS])
     is_large = np.maximum(after / before, before / after) ** 2 >= MIN_FACTOR
-    clarity = np.where(is_large, abs(after - before) / error, 0)
+    clarity = np.where(is_large, abs(after - before) / np.hypot(error_before, error_after), 0)
 
     steps = set()
-    while clarity[first := int(np.argmax(clarity))] >= MIN_Z:
+    while clarity.max(initial=0) >= MIN_Z:
         # The medians tell that there is a step; its day is the one that fits both levels best.
-        nearby = roots[first : first + 2 * WINDOW_DAYS - 1]
-        misfit = np.cumsum(abs(nearby - before[first]) - abs(nearby - after[first]))
-        step = first + int(np.argmin(misfit)) + 1
+        best = np.argmax(clarity)
+        misfit = np.cumsum(abs(roots - before[best]) - abs(roots - after[best]))
+        nearby = days[abs(days - days[best]) < WINDOW_DAYS]
+        step = int(nearby[np.argmin(misfit[nearby - 1])])
         if all(abs(step - other) >= WINDOW_DAYS // 2 for other in steps):
             steps.add(step)
-        clarity[max(first - WINDOW_DAYS // 2, 0) : first + WINDOW_DAYS // 2] = 0
+        clarity[abs(days - days[best]) <= WINDOW_DAYS // 2] = 0
     return sorted(steps)
+
+
+def _levels(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's median and its standard error. Roots of counts have a noise of at least 1/2."""
+    medians = np.nanmedian(windows, axis=1)
+    noise = np.maximum(1.4826 * np.nanmedian(abs(windows - medians[:, None]), axis=1), 0.5)
+    return medians, noise * np.sqrt(np.pi / 2 / np.isfinite(windows).sum(axis=1))

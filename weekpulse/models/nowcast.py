@@ -6,35 +6,65 @@ from pyspark.sql import functions as F
 from weekpulse.functions.aggregates import sum_if
 from weekpulse.operators.events import timed
 
+_WEEKS_COMPARED = 4
 
-def late_event_nowcast(silver: DataFrame, horizon_days: int = 14) -> DataFrame:
-    """Each day's events so far, and the events to expect within ``horizon_days`` of it.
 
-    The days that are past the horizon show what share of a day's events has usually arrived at
-    each age; without any such day the estimates are null. The latest file day may be half
-    loaded, so everything is as of the day before it.
+def late_event_nowcast(silver: DataFrame) -> DataFrame:
+    """Each day's events so far, and the events to expect in the end.
+
+    The latest file day may be half loaded, so only what came before it is extrapolated from:
+    ``share_arrived`` is the share of a day's events that is usually in by then. A day without any
+    complete file day ``is_partial`` and has no such share. It is expected to end like the same
+    day of the last four weeks. No estimate is below what has arrived.
     """
-    lag, age = F.col("lag"), F.col("age_days")
-    # One row per pair of calendar days, so the unpartitioned window stays small.
-    as_of = F.date_sub(F.max("ingest_date").over(Window.partitionBy()), 1)
+    # One row per pair of calendar days, so the unpartitioned windows stay small.
+    latest = F.max("ingest_date").over(Window.partitionBy())
     arrivals = (
         timed(silver)
         .groupBy("date", "ingest_date")
         .count()
-        .withColumn("age_days", F.datediff(as_of, "date"))
+        .withColumn("age_days", F.datediff(latest, "date"))
         .withColumn("lag", F.greatest(F.datediff("ingest_date", "date"), F.lit(0)))
-        .where(lag <= age)
+        .withColumn("is_settled", F.col("lag") < F.col("age_days"))
     )
-    curve = (
-        arrivals.where((age >= horizon_days) & (lag <= horizon_days))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(horizon_days))))
-        .groupBy("step")
-        .agg((sum_if(lag <= F.col("step"), "count") / F.sum("count")).alias("share_arrived"))
+    extrapolated = F.try_divide("n_settled", "share_arrived")
+    same_weekday = Window.partitionBy(F.weekday("date")).orderBy("date")
+    usual = F.avg(extrapolated).over(same_weekday.rowsBetween(-_WEEKS_COMPARED, -1))
+    is_partial = F.col("share_arrived").isNull()
+    expected = F.greatest("n_events", F.when(is_partial, usual).otherwise(extrapolated))
+    return (
+        arrivals.groupBy("date", "age_days")
+        .agg(
+            F.sum("count").alias("n_events"),
+            sum_if(F.col("is_settled"), "count").alias("n_settled"),
+        )
+        .join(_arrival_curve(arrivals), "age_days", "left")
+        .withColumns({"is_partial": is_partial, "expected_events": expected})
+        .select("date", "age_days", "n_events", "share_arrived", "expected_events", "is_partial")
     )
+
+
+def _arrival_curve(arrivals: DataFrame) -> DataFrame:
+    """The chain-ladder method: by how much have the days that reached a lag grown at that lag?
+
+    Every lag in the data counts, however long. Events are in the base of the lags after their own,
+    up to the age of their day.
+    """
+    n_events, nothing = F.when(F.col("is_settled"), F.col("count")).otherwise(0), F.lit(0)
+    changes = [
+        F.struct(step.alias("age_days"), new.alias("n_new"), based.alias("n_based"))
+        for step, new, based in (
+            (F.col("lag"), n_events, nothing),
+            (F.col("lag") + 1, nothing, n_events),
+            (F.col("age_days"), nothing, -n_events),
+        )
+    ]
+    base = F.sum("n_based").over(Window.orderBy("age_days"))
     return (
-        arrivals.groupBy("date", age)
-        .agg(F.sum("count").alias("n_events"))
-        .join(curve, F.least(age, F.lit(horizon_days)) == F.col("step"), "left")
-        .drop("step")
-        .withColumn("expected_events", F.try_divide("n_events", "share_arrived"))
+        arrivals.select(F.inline(F.array(changes)))
+        .where(F.col("age_days") > 0)
+        .groupBy("age_days")
+        .agg(F.sum("n_new").alias("n_new"), F.sum("n_based").alias("n_based"))
+        .withColumn("ratio", F.coalesce(F.try_divide(base, base + F.col("n_new")), F.lit(1.0)))
+        .withColumn("share_arrived", F.product("ratio").over(Window.orderBy(F.desc("age_days"))))
     )

@@ -51,8 +51,8 @@ def local_weekpart_average(silver: DataFrame, event_types: DataFrame) -> DataFra
     """The main report twice: with ``clock`` being ``utc``, and each person's ``local`` time.
 
     Events of people without a known zone stay in UTC; ``zoned_share`` is the share that had one.
-    Both clocks average only the days that the data covers from end to end in every zone, because
-    shifting would otherwise add slivers of days at either end.
+    Every day counts in ``avg_events_per_day``. Shifting adds slivers of days at either end, so to
+    compare the clocks, ``avg_per_whole_day`` has only the days covered throughout in every zone.
     """
     offsets = save_table(infer_offsets(silver).select("actor_id", "utc_offset"), "time-zones")
     hour, offset = F.col("hour"), F.col("utc_offset")
@@ -60,6 +60,7 @@ def local_weekpart_average(silver: DataFrame, event_types: DataFrame) -> DataFra
         "hour", utc.hour_number("created_at")
     )
     whole_days = events.agg(F.min(hour) + EASTMOST, F.max(hour) + WESTMOST - 23).first()
+    is_whole = (F.unix_date("date") * 24).between(*whole_days)
     shown_hour = hour + F.when(F.col("clock") == "local", F.zeroifnull(offset)).otherwise(0)
     return (
         events.groupBy("category", "actor_id", hour)
@@ -67,7 +68,6 @@ def local_weekpart_average(silver: DataFrame, event_types: DataFrame) -> DataFra
         .join(offsets, "actor_id", "left")
         .withColumn("clock", F.explode(F.lit(["utc", "local"])))
         .withColumn("date", utc.day_of(utc.hour_from_number(shown_hour)))
-        .where((F.unix_date("date") * 24).between(*whole_days))
         .groupBy("clock", "category", "date")
         .agg(
             F.sum("n_events").alias("daily_events"),
@@ -77,6 +77,9 @@ def local_weekpart_average(silver: DataFrame, event_types: DataFrame) -> DataFra
         .agg(
             F.count("*").alias("n_days"),
             whole_mean("daily_events").alias("avg_events_per_day"),
+            F.count_if(is_whole).alias("n_whole_days"),
+            whole_mean(F.when(is_whole, F.col("daily_events"))).alias("avg_per_whole_day"),
+            F.sum("daily_events").alias("n_events"),
             (F.sum("n_zoned") / F.sum("daily_events")).alias("zoned_share"),
         )
     )
