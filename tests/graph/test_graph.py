@@ -1,11 +1,13 @@
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tests.graph import brute_force
 from tests.support import assert_same_rows, event, rows_of, silver_rows, sql_rows
-from weekpulse.graph import neighbours, propagation, queries, similarity, structure
-from weekpulse.graph.network import Network
+from weekpulse.graph import neighbours, peeling, propagation, queries, similarity, structure
+from weekpulse.graph.network import Network, join_in_blocks
+from weekpulse.workspace import revolving_table
 
 LINKS = """
     SELECT DISTINCT actor_id, repo_name FROM silver_events
@@ -73,6 +75,46 @@ def test_no_similar_pair_is_missed_among_hubs_and_mirrors(hubs, hub_links):
     assert_same_rows(rows_of(similarity.similar_repos(hubs)), brute_force.similar(hub_links))
 
 
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """The sizes of the joins that pair repositories."""
+    sizes = []
+
+    def measured(*arguments):
+        joined = join_in_blocks(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(neighbours, "join_in_blocks", measured)
+    monkeypatch.setattr(similarity, "join_in_blocks", measured)
+    return sizes
+
+
+def test_many_unrelated_hubs_do_not_pair_up_their_repositories(spark, joined_rows):
+    links = {(hub, f"r/{n}") for hub in range(40) for n in Random(hub).sample(range(1500), 300)}
+    network = network_of(spark, links)
+    n_candidates = neighbours.candidates(network, 5, 3, neighbours.MAX_DIRECT_DEGREE).count()
+    assert sum(joined_rows) + n_candidates < 10 * len(links)
+    assert_same_rows(rows_of(neighbours.related_repos(network)), brute_force.related(links, 5, 3))
+
+
+def test_one_shared_actor_does_not_make_a_candidate_pair(spark, joined_rows):
+    links = {(actor, f"r/{n}") for n in range(1000) for actor in Random(n).sample(range(200), 6)}
+    found = similarity.similar_repos(network_of(spark, links))
+    assert_same_rows(rows_of(found), brute_force.similar(links))
+    assert sum(joined_rows) < 3 * len(links)
+
+
+def test_similar_pairs_of_all_sizes_are_found_right_at_the_threshold(spark):
+    links = set()
+    for size in range(5, 70):
+        actors = range(1000 * size, 1000 * size + 2 * size)
+        parts = {"all": actors, "half": actors[:size], "shifted": actors[size // 3 :][:size]}
+        links |= {(actor, f"{size}/{name}") for name, part in parts.items() for actor in part}
+    found = similarity.similar_repos(network_of(spark, links))
+    assert_same_rows(rows_of(found), brute_force.similar(links))
+
+
 def test_long_chains_are_joined_up_although_no_task_sees_them_whole(spark):
     links = {(n, f"chain/{n + step}") for n in range(3000) for step in (0, 1) if n != 250}
     session = spark.newSession()
@@ -86,3 +128,24 @@ def test_peeling_goes_on_until_only_the_core_is_left(spark):
     unravelling = {(n, f"band/{n + step}") for n in range(8) for step in range(3)}
     found = structure.core(network_of(spark, dense | unravelling | {(0, "core/0")}))
     assert rows_of(found) == [("core/0", 4, 3), ("core/1", 3, 3), ("core/2", 3, 3)]
+
+
+@pytest.mark.parametrize(
+    ("length", "n_tasks", "max_pending", "n_rewrites"),
+    [(2000, 1, 10_000, 1), (6, 4, 10_000, 1), (2000, 1, 100, 2)],
+)
+def test_a_chain_is_peeled_without_a_rewrite_per_layer(
+    spark, monkeypatch, length, n_tasks, max_pending, n_rewrites
+):
+    writes = Counter()
+
+    def counting_table(session, name):
+        save = revolving_table(session, name)
+        return lambda rows: writes.update([name]) or save(rows.repartition(n_tasks))
+
+    monkeypatch.setattr(peeling, "revolving_table", counting_table)
+    dense = [(actor, repo) for actor in range(-3, 0) for repo in range(-3, 0)]
+    chain = [(n, n + step) for n in range(length) for step in range(3)]
+    links = spark.createDataFrame([*dense, *chain, (0, -1)], "actor long, repo long")
+    assert rows_of(peeling.core_links(links, 3, max_pending)) == dense
+    assert writes["core-links"] == n_rewrites

@@ -1,27 +1,25 @@
 """For each repository, the others whose people overlap most with its own. The result is exact.
 
 Pairing up all repositories of an actor is fine for the many who have few, but quadratic for the
-few who have millions. Actors are therefore split into tiers by their number of repositories, and
-only the lowest tier pairs repositories directly.
-
-A higher tier pairs *circles*: all repositories that have the same actors from that tier upwards.
-Such actors are rare, so a hub's repositories fall into few circles. As far as these actors go, a
-circle's members differ only in size, and the smallest make the best neighbours. Only they are
-put forward; any other member that could win shares a lesser actor, and is found by its tier.
+hubs who have millions. So only the former make pairs, each pair once, and the hubs that a pair
+shares are counted from two short lists. Neighbours that share nothing but hubs come from
+``hub_offers``, which puts forward only those that can be among the best.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekpulse.graph.network import ACTOR, REPO, Network, over_all_partitions
+from weekpulse.graph.hub_offers import hub_offers
+from weekpulse.graph.network import ACTOR, REPO, Network, join_in_blocks
 from weekpulse.operators.ranking import top_k
-from weekpulse.operators.stacking import stack
 from weekpulse.workspace import checkpoint, save_table
 
 MAX_DIRECT_DEGREE = 128
-_TIER_GROWTH = 4
-_MAX_BLOCKS = 256
-_CANDIDATE = [REPO, "size", "other_repo", "other_size", "n_shared"]
+
+OTHER = {REPO: "other_repo", "size": "other_size"}
+PAIR = [*OTHER, *OTHER.values()]
+
+_SWAPS = list(zip(PAIR, [*OTHER.values(), *OTHER]))
 
 
 def memberships(network: Network, min_size: int) -> DataFrame:
@@ -44,21 +42,8 @@ def nearest_repos(
     network: Network, k: int, min_shared: int, max_direct_degree: int = MAX_DIRECT_DEGREE
 ) -> DataFrame:
     """Each ``repo`` with its ``k`` best ``other_repo`` by Jaccard index, as numbers."""
-    tier = F.ceil(F.log(float(_TIER_GROWTH), F.col("degree") / max_direct_degree))
-    members = (
-        memberships(network, min_shared)
-        .where(F.col("degree") > 1)
-        .withColumn("tier", F.greatest(tier, F.lit(0)))
-    )
-    tiers = members.select("tier").distinct().collect()
-    if upper_tiers := sorted(row.tier for row in tiers if row.tier):
-        candidates = _candidates_by_tier(members, upper_tiers, k, min_shared)
-    else:
-        candidates = _count_shared(members.select(ACTOR, REPO, "size"))
-    eligible = candidates.where(
-        (F.col(REPO) != F.col("other_repo")) & (F.col("n_shared") >= min_shared)
-    ).withColumn("jaccard", jaccard())
-    return top_k(eligible, [REPO], [F.desc("jaccard"), "other_repo"], k)
+    pairs = candidates(network, k, min_shared, max_direct_degree).withColumn("jaccard", jaccard())
+    return top_k(pairs, [REPO], [F.desc("jaccard"), "other_repo"], k)
 
 
 def related_repos(
@@ -72,83 +57,56 @@ def related_repos(
     )
 
 
-def _candidates_by_tier(members: DataFrame, tiers: list[int], k: int, min_shared: int) -> DataFrame:
+def candidates(network: Network, k: int, min_shared: int, max_direct_degree: int) -> DataFrame:
     """Pairs that include every repository's ``k`` best, those with their full shared counts."""
-    circle = {tier: f"circle_{tier}" for tier in tiers}
-    repos = save_table(
-        members.groupBy(REPO, "size").agg(*(_fingerprint(t).alias(circle[t]) for t in tiers)),
-        "circles",
+    members = memberships(network, min_shared).where(F.col("degree") > 1)
+    is_enough = F.col("n_shared") >= min_shared
+    of_hubs = members.where(F.col("degree") > max_direct_degree)
+    if of_hubs.isEmpty():
+        direct = _count_shared(members.withColumn("is_listed", F.lit(False)))
+        return _both_ways(direct.where(is_enough))
+
+    lists = save_table(_hub_lists(of_hubs, max_direct_degree), "hub-lists")
+    hubs = lists.drop("size")
+    is_listed = (F.col("degree") > max_direct_degree) & F.col("hubs").isNotNull()
+    n_hubs_shared = F.zeroifnull(F.array_size(F.array_intersect("hubs", "other_hubs")))
+    direct = (
+        _count_shared(members.join(hubs, REPO, "left").withColumn("is_listed", is_listed))
+        .join(hubs, REPO, "left")
+        .join(hubs.toDF("other_repo", "other_hubs"), "other_repo", "left")
+        .withColumn("n_shared", F.col("n_shared") + n_hubs_shared)
     )
-    members = members.join(repos.drop("size"), REPO)
-
-    shared_above: dict[str, DataFrame] = {}
-    candidates = []
-    for tier in reversed(tiers):
-        circles = members.where(F.col("tier") == tier).select(ACTOR, circle[tier], *shared_above)
-        pairs = save_table(_count_shared(circles.distinct(), tier), "circle-pairs")
-        close = _add_shared(pairs, shared_above).where(F.col("n_shared") >= min_shared)
-        candidates.append(_smallest_members(close, repos, circle[tier], k))
-        shared_above[circle[tier]] = pairs
-    direct = members.where(F.col("tier") == 0).select(ACTOR, REPO, "size", *shared_above)
-    candidates.append(_add_shared(_count_shared(direct), shared_above).select(_CANDIDATE))
-
-    # A pair that several tiers put forward has its full count from the lowest of them.
     return (
-        stack(*candidates)
-        .groupBy(_CANDIDATE[:-1])
+        _both_ways(direct.where(is_enough))
+        .unionByName(hub_offers(lists, k, min_shared))
+        .groupBy(PAIR)
         .agg(F.max("n_shared").alias("n_shared"))
     )
 
 
-def _fingerprint(tier: int) -> Column:
-    """A 128-bit digest of a repository's actors from this tier upwards; null if it has none."""
-    in_reach = F.col("tier") >= tier
-    halves = [F.bit_xor(F.when(in_reach, F.xxhash64(F.lit(half), ACTOR))) for half in (0, 1)]
-    return F.when(F.bool_or(in_reach), F.array(halves))
+def _hub_lists(of_hubs: DataFrame, max_length: int) -> DataFrame:
+    """Each repository's ``hubs``, the most widespread first.
 
+    The rare repository with too many for a list has none, and is paired directly through them.
+    """
+    short = of_hubs.groupBy(REPO).count().where(F.col("count") <= max_length)
+    in_order = F.sort_array(F.collect_list(F.struct("degree", ACTOR)), asc=False)[ACTOR]
+    return of_hubs.join(short, REPO, "left_semi").groupBy(REPO, "size").agg(in_order.alias("hubs"))
 
-def _count_shared(members: DataFrame, tier: int = 0) -> DataFrame:
-    """Count the actors that two items share. The columns beside the actor describe the item.
 
-    The join gives out far more rows than it takes in, which Spark cannot foresee. So it is spread
-    over all partitions by hand, with the items of a higher tier's actor dealt into blocks.
-    """
-    item = [name for name in members.columns if name != ACTOR]
-    other = {name: f"other_{name}" for name in item}
-    n_blocks, key = min(_TIER_GROWTH**tier, _MAX_BLOCKS), [ACTOR, "block"]
-    in_one_block = members.withColumn("block", F.pmod(F.hash(*item), F.lit(n_blocks)))
-    in_every_block = members.withColumnsRenamed(other).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
+def _count_shared(members: DataFrame) -> DataFrame:
+    """Each pair once, with the shared actors that are not on the lists of both."""
+    others = members.where(~F.col("is_listed")).select(ACTOR, "degree", *OTHER)
+    is_lower = F.col(REPO) < F.col("other_repo")
+    lower_first = [F.when(is_lower, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in _SWAPS]
     return (
-        over_all_partitions(in_one_block, *key)
-        .join(in_every_block.hint("shuffle_hash"), key)
-        .groupBy(*item, *other.values())
+        join_in_blocks(members, others.withColumnsRenamed(OTHER), ACTOR, "degree")
+        .where(F.col("is_listed") | is_lower)
+        .groupBy(lower_first)
         .agg(F.count("*").alias("n_shared"))
     )
 
 
-def _add_shared(pairs: DataFrame, shared_above: dict[str, DataFrame]) -> DataFrame:
-    """Add to ``n_shared`` the actors that each pair's circles share in the higher tiers."""
-    for circle, shared in shared_above.items():
-        key = [circle, f"other_{circle}"]
-        pairs = (
-            pairs.join(shared.select(*key, F.col("n_shared").alias("n_above")), key, "left")
-            .withColumn("n_shared", F.col("n_shared") + F.zeroifnull("n_above"))
-            .drop("n_above")
-        )
-    return pairs
-
-
-def _smallest_members(pairs: DataFrame, repos: DataFrame, circle: str, k: int) -> DataFrame:
-    """Turn pairs of circles into the pairs of repositories that can be among the best ``k``.
-
-    One more than ``k`` is kept throughout, as one of them may be the repository itself.
-    """
-    smallest_first = ["other_size", "other_repo"]
-    members = repos.select(circle, REPO, "size").where(F.col(circle).isNotNull())
-    others = members.toDF(f"other_{circle}", "other_repo", "other_size")
-    others = top_k(others, [f"other_{circle}"], smallest_first, k + 1)
-    offered = pairs.join(others, f"other_{circle}")
-    best = top_k(offered, [circle, "n_shared"], smallest_first, k + 1)
-    return members.join(best, circle).select(_CANDIDATE)
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    swapped = [F.col(b).alias(a) for a, b in _SWAPS]
+    return pairs.select(F.inline(F.array(F.struct(PAIR), F.struct(swapped))), "n_shared")

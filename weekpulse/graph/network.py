@@ -16,6 +16,8 @@ REPO = "repo"
 MIN_LINKS_PER_SHARD = 50_000
 MAX_HUBS = 100_000
 
+_REPOS_PER_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class Network:
@@ -55,6 +57,19 @@ def over_all_partitions(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def join_in_blocks(repos: DataFrame, others: DataFrame, key: str, n_repos: str) -> DataFrame:
+    """Join on a key under which ``repos`` has at most ``n_repos`` rows, a column of both sides.
+
+    Such a join gives out far more rows than it takes in, which Spark cannot foresee. So it is
+    spread over all partitions by hand, with the repositories of a large key dealt into blocks.
+    """
+    n_blocks = F.ceil(F.col(n_repos) / _REPOS_PER_BLOCK)
+    in_one = repos.withColumn("block", F.pmod(F.xxhash64(REPO), n_blocks))
+    in_all = others.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop(n_repos)
+    block = [key, "block"]
+    return over_all_partitions(in_one, *block).join(in_all.hint("shuffle_hash"), block)
+
+
 class Fanout:
     """The links, laid out for the nodes of one side to send values along them again and again.
 

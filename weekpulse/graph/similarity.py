@@ -1,29 +1,36 @@
 """Pairs of repositories that are used by nearly the same people.
 
 Candidates come from prefix filtering (Xiao and others, 2008; Wang, Li and Feng, 2012): with
-actors ordered from the rarest to the most widespread, two similar sets must already overlap among
-their first members. Hubs come last and so propose no pairs, unlike with MinHash, where a hub fills
-one bucket with a fixed share of its repositories. No similar pair is missed.
+actors ordered from the rarest to the most widespread, two similar sets must already share several
+of their first members. They meet on signatures of two such actors, so neither a hub nor one chance
+acquaintance proposes a pair. No similar pair is missed.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekpulse.graph.neighbours import jaccard, memberships
-from weekpulse.graph.network import ACTOR, REPO, Network
+from weekpulse.graph.neighbours import OTHER, PAIR, jaccard, memberships
+from weekpulse.graph.network import ACTOR, REPO, Network, join_in_blocks
+from weekpulse.workspace import save_table
 
-_OTHER = {REPO: "other_repo", "size": "other_size"}
+# Keeps rounding errors from shortening a prefix.
+_LEEWAY = 1e-9
 
 
 def similar_repos(network: Network, min_jaccard: float = 0.5, min_actors: int = 5) -> DataFrame:
     """Each pair with a Jaccard index of at least ``min_jaccard``, the lower name first."""
+    if math.ceil(_share_of_smaller(min_jaccard) * min_actors - _LEEWAY) < 2:
+        raise ValueError("min_jaccard and min_actors must call for at least two shared actors")
     members = memberships(network, min_actors).where(F.col("degree") > 1)
     links = members.select(ACTOR, REPO)
     similar = (
-        _candidates(members, min_jaccard)
+        candidates(members, min_jaccard)
+        .distinct()
         .join(links, REPO)
-        .join(links.withColumnsRenamed(_OTHER), ["other_repo", ACTOR], "left_semi")
-        .groupBy(*_OTHER, *_OTHER.values())
+        .join(links.withColumnsRenamed(OTHER), ["other_repo", ACTOR], "left_semi")
+        .groupBy(PAIR)
         .agg(F.count("*").alias("n_shared"))
         .select(
             F.least(REPO, "other_repo").alias("first"),
@@ -37,14 +44,39 @@ def similar_repos(network: Network, min_jaccard: float = 0.5, min_actors: int =
     return named.select("repo_a", "repo_b", "n_shared", "jaccard")
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that may be similar, with the smaller repository as ``repo``.
+def candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that may be similar, the smaller as ``repo``, once per signature they share."""
+    size, other_size = F.col("size"), F.col("other_size")
+    signed = save_table(_signatures(members, threshold), "signatures")
+    shared = signed.groupBy("signature").count().where(F.col("count") > 1)
+    signed = signed.join(shared, "signature")
+    as_larger = signed.drop("as_smaller").withColumnsRenamed(OTHER)
+    return (
+        join_in_blocks(signed.where("as_smaller"), as_larger, "signature", "count")
+        .where(F.array(size, REPO) < F.array(other_size, "other_repo"))
+        .where(size / other_size >= threshold)
+        .select(PAIR)
+    )
 
-    A set that must share ``n`` members has the first ``m`` of those among all but its last
-    ``n - m``. Asking for several, more for large sets, weeds out chance meetings.
+
+def _share_of_smaller(threshold: float) -> float:
+    return 2 * threshold / (1 + threshold)
+
+
+def _signatures(members: DataFrame, threshold: float) -> DataFrame:
+    """Every two early actors of a repository that fall into the same bin.
+
+    Sets that share one early actor more than there are bins share two in some bin. The number of
+    bins follows the smaller set's size, which keeps a set's signatures in proportion to its own.
     """
-    size, other_size = F.col("size"), F.col("other_size")
-    n_asked = 1 + F.floor(size * threshold / 5)
+    size, n_bins = F.col("size"), F.col("n_bins")
+
+    def doublings(smaller_size: Column) -> Column:
+        return F.floor(F.log2(F.greatest(smaller_size * threshold / 2, F.lit(1))))
+
+    def is_early(share: float) -> Column:
+        return F.col("from_end") >= F.ceil(size * share - _LEEWAY) - n_bins
+
     # Positions come from counts per degree, so that a huge repository's actors are never sorted.
     widespread_first = Window.partitionBy(REPO).orderBy(F.desc("degree"))
     positions = (
@@ -52,19 +84,23 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         .count()
         .select(REPO, "degree", F.sum("count").over(widespread_first).alias("from_end"))
     )
-    members = members.join(positions, [REPO, "degree"])
-
-    def prefix(must_share: Column) -> DataFrame:
-        early = F.col("from_end") > F.ceil(must_share - 1e-9) - n_asked
-        return members.where(early).select(ACTOR, REPO, "size")
-
-    as_smaller = prefix(size * 2 * threshold / (1 + threshold))
-    as_larger = prefix(size * threshold).withColumnsRenamed(_OTHER)
+    partners = F.sequence(doublings(F.ceil(size * threshold - _LEEWAY)), doublings(size))
+    entry = F.struct(ACTOR, (is_early(_share_of_smaller(threshold)) & F.col("is_own")).alias("own"))
     return (
-        as_smaller.join(as_larger, ACTOR)
-        .where(F.array(size, REPO) < F.array(other_size, "other_repo"))
-        .where(size / other_size >= threshold)
-        .groupBy(*_OTHER, *_OTHER.values())
-        .count()
-        .where(F.col("count") >= n_asked)
+        members.join(positions, [REPO, "degree"])
+        .withColumn("doublings", F.explode(partners))
+        .withColumn("n_bins", F.pow(2, "doublings").cast("long"))
+        .withColumn("is_own", F.col("doublings") == doublings(size))
+        .where(is_early(threshold))
+        .groupBy(REPO, "size", n_bins, F.pmod(F.xxhash64(ACTOR), n_bins))
+        .agg(F.collect_list(entry).alias("bin"))
+        .withColumn("one", F.explode("bin"))
+        .withColumn("two", F.explode("bin"))
+        .where(F.col("one")[ACTOR] < F.col("two")[ACTOR])
+        .select(
+            REPO,
+            "size",
+            F.xxhash64(n_bins, F.col("one")[ACTOR], F.col("two")[ACTOR]).alias("signature"),
+            (F.col("one.own") & F.col("two.own")).alias("as_smaller"),
+        )
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from weekpulse.graph.contraction import with_roots
 from weekpulse.graph.network import ACTOR, REPO, Network
-from weekpulse.workspace import checkpoint, revolving_table, save_table
+from weekpulse.graph.peeling import core_links
+from weekpulse.workspace import checkpoint, save_table
 
 
 def components(network: Network) -> DataFrame:
@@ -27,13 +28,6 @@ def components(network: Network) -> DataFrame:
 
 def core(network: Network, min_links: int = 3) -> DataFrame:
     """The repositories left once every node with too few links is peeled away, again and again."""
-    save = revolving_table(network.links.sparkSession, "core-links")
-    links, n_links, n_before = network.links, network.links.count(), None
-    while n_links != n_before:
-        for side in (ACTOR, REPO):
-            weak = links.groupBy(side).count().where(F.col("count") < min_links)
-            links = links.join(weak, side, "left_anti")
-        links = save(links)
-        n_before, n_links = n_links, links.count()
+    links = core_links(network.links, min_links)
     in_core = links.groupBy(REPO).agg(F.count("*").alias("n_core_actors"))
     return network.repos.join(in_core, REPO).select("repo_name", "n_actors", "n_core_actors")

@@ -16,6 +16,8 @@ from weekpulse.workspace import save_table
 
 log = logging.getLogger(__name__)
 
+_CHART_HEAD = 100_000
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -38,9 +40,13 @@ def most_popular_untouched(network: Network, k: int) -> DataFrame:
     degrees = save_table(network.links.groupBy(ACTOR).count(), "degrees")
     share = (F.col("n_actors") / max(1, degrees.count())).alias("weight")
     chart = with_position(network.repos, [F.desc("n_actors"), REPO]).select(REPO, "position", share)
+    # Every actor asks for the first positions, so the head of the chart goes to them instead.
+    last = F.col("count") + k
+    near = with_each_number(degrees, "position", F.lit(1), F.least(last, F.lit(_CHART_HEAD)))
+    far = with_each_number(degrees, "position", F.lit(_CHART_HEAD + 1), last)
     untouched = (
-        with_each_number(degrees, "position", F.lit(1), F.col("count") + k)
-        .join(chart, "position")
+        near.join(F.broadcast(chart.where(F.col("position") <= _CHART_HEAD)), "position")
+        .union(far.join(chart, "position"))
         .join(network.links, [ACTOR, REPO], "left_anti")
     )
     return top_k(untouched, [ACTOR], ["position"], k).select(ACTOR, REPO, "weight")
