@@ -3,7 +3,9 @@
 from datetime import timedelta
 
 from tests.support import day, event, instant, rows_of, silver_rows
-from weekpulse.analytics import actors, days_off, logins, repositories, timelines
+from weekpulse.analytics import actors, days_off, logins, repositories, rhythms, timelines
+from weekpulse.analytics.anomalies import flood_sources
+from weekpulse.operators.event_types import seed_event_types
 
 
 def test_a_pause_of_exactly_half_an_hour_keeps_a_session_going(spark):
@@ -70,3 +72,34 @@ def test_a_flood_does_not_hide_a_holiday_and_a_short_day_is_none(spark):
         (day("2025-01-15"), days_off.HOLIDAY),
         (day("2025-01-22"), days_off.INCOMPLETE),
     ]
+
+
+def test_planted_floods_are_traced_to_an_account_a_repository_and_a_crowd(spark):
+    def at(hour: int, actor: int, repo: int) -> tuple:
+        when = instant("2025-01-06") + timedelta(hours=hour)
+        return event(when, actor_id=actor, repo_name=f"a/{repo}")
+
+    usual = [at(hour, n, n) for hour in range(24 * 21) for n in range(4 + hour // 24 % 3)]
+    floods = [row for n in range(100, 200) for row in (at(9, 77, n), at(34, n, 88), at(59, n, n))]
+    found = flood_sources(silver_rows(spark, usual + floods), seed_event_types(spark))
+    assert rows_of(found, "hour_ts", "source", "top_actor", "top_repo") == [
+        (instant("2025-01-06T09"), "account", 77, "a/0"),
+        (instant("2025-01-07T10"), "repository", 0, "a/88"),
+        (instant("2025-01-08T11"), "crowd", 0, "a/0"),
+    ]
+
+
+def test_the_weekend_dip_is_split_into_the_planted_people_hours_and_pace(spark):
+    planted = {16: (6, 8, 2), 17: (10, 8, 2), 18: (4, 2, 3)}
+    events = [
+        event(f"2025-01-{date}T{hour:02}:{minute:02}", actor_id=person)
+        for date, (n_people, n_hours, pace) in planted.items()
+        for person in range(n_people)
+        for hour in range(n_hours)
+        for minute in range(pace)
+    ]
+    factors = rhythms.weekend_dip_factors(silver_rows(spark, events), seed_event_types(spark))
+    assert rows_of(factors) == [
+        ("mechanical", "weekday", 8, 8, 2, 128),
+        ("mechanical", "weekend", 4, 2, 3, 24),
+    ]

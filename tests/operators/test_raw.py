@@ -32,6 +32,8 @@ def test_each_unusable_line_gets_its_reason(spark):
         f"{GOOD},{GOOD}": raw.NOT_OBJECT,
         f"{GOOD},": raw.NOT_OBJECT,
         GOOD + "]}": raw.NOT_OBJECT,
+        GOOD + '],"x":[1': raw.NOT_OBJECT,
+        GOOD + ',{"x":[1': raw.NOT_OBJECT,
         f"[{GOOD}]": raw.NOT_OBJECT,
         json.dumps(GOOD): raw.NOT_OBJECT,
         GOOD.replace('"', "'"): raw.NOT_OBJECT,

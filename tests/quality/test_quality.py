@@ -1,10 +1,16 @@
 import pytest
 
-from tests.support import count_rows, line_rows, rows_of
+from tests.support import count_rows, event, instant, line_rows, plan_of, rows_of, silver_rows
+from weekpulse import schemas
 from weekpulse.operators.constraints import DataQualityError
+from weekpulse.operators.event_types import seed_event_types
 from weekpulse.quality import queries
 from weekpulse.quality.completeness import gold_fact_reconcile
-from weekpulse.quality.schema_profile import raw_schema_profile
+from weekpulse.quality.landed_files import bronze_audit
+from weekpulse.quality.schema_profile import count_members, raw_schema_profile
+from weekpulse.quality.sensitivity import headline_sensitivity
+from weekpulse.quality.spellings import repo_name_variants
+from weekpulse.sources.literals import literal_table
 
 
 def test_the_strict_null_check_raises_only_on_a_violation(spark, folders):
@@ -44,3 +50,68 @@ def test_the_profile_shows_a_field_changing_type_and_enters_no_array(spark):
         ("a.n", "string", 1, 16, 16),
         ("list", "array", 1, 16, 16),
     ]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_profile_leaves_out_lines_that_only_look_like_objects(spark, step):
+    # The broken lines are made up for the test.
+    lines = ['{"a":1},{"a":2}', '{"a":1}],"x":[1', *['{"a":1}'] * 100][::step]
+    profile = raw_schema_profile(line_rows(spark, {"2025-01-15-0": lines}))
+    assert rows_of(profile, "path", "json_type", "n_lines") == [("a", "number", 100)]
+
+
+def test_the_profile_reaches_any_depth_and_counts_a_path_once_per_line(spark):
+    lines = ['{"d":' * 40 + "true" + "}" * 40, '{"a.b":1,"a":{"b":2}}', '{"r":1,"r":2}', "{}"]
+    profile = raw_schema_profile(line_rows(spark, {"2025-01-15-0": lines}))
+    assert rows_of(profile.where("json_type != 'object'"), "path", "json_type", "n_lines") == [
+        ("a.b", "number", 1),
+        (".".join("d" * 40), "boolean", 1),
+        ("r", "number", 1),
+    ]
+
+
+def test_the_profile_neither_sorts_lines_nor_hands_them_to_python(spark):
+    plan = plan_of(count_members(line_rows(spark, {"2025-01-15-0": ["{}"]})))
+    assert "Sort" not in plan and "Python" not in plan
+
+
+def test_each_flaw_moves_the_headline_by_what_was_planted(spark):
+    def full_day(date: int, n_people: int, first_person: int = 0) -> list[tuple]:
+        return [
+            event(f"2025-01-{date}T{hour:02}", id=f"{date}/{hour}/{person}", actor_id=person)
+            for hour in range(24)
+            for person in range(first_person, first_person + n_people)
+        ]
+
+    people = {13: 10, 14: 10, 15: 10, 16: 10, 17: 5, 18: 5, 19: 5}
+    events = [row for date, n_people in people.items() for row in full_day(date, n_people)]
+    redelivered, script = full_day(18, 2), full_day(19, 4, first_person=100)
+    reviews = literal_table(spark, [(100 + n, True) for n in range(4)], schemas.ACTOR_REVIEWS)
+    silver = silver_rows(spark, events + redelivered + script)
+    variants = headline_sensitivity(silver, seed_event_types(spark), reviews)
+    assert rows_of(variants, "variant", "weekday_avg", "weekend_avg", "pct_change") == [
+        ("as_reported", 9 * 24, 8 * 24, -11),
+        ("ordinary_days_only", 10 * 24, 8 * 24, -20),
+        ("without_redeliveries", 9 * 24, 7 * 24, -22),
+        ("without_undeclared_bots", 9 * 24, 6 * 24, -33),
+    ]
+
+
+def test_the_audit_lists_planted_strays_with_the_events_of_their_hours(spark):
+    sizes = {"2025-01-15-1.json.gz": 9, "2025-01-15-2.json.gz": 0, "2025-01-15-03.json.gz": 9}
+    listing = [(key, n_bytes, None) for key, n_bytes in (sizes | {"notes.txt": 5}).items()]
+    objects = literal_table(spark, listing, schemas.BRONZE_OBJECTS)
+    silver = silver_rows(spark, [event("2025-01-15T01:30"), *[event("2025-01-15T03:30")] * 2])
+    assert rows_of(bronze_audit(objects, silver)) == [
+        ("2025-01-15-03.json.gz", "misnamed", 9, instant("2025-01-15T03"), 2),
+        ("2025-01-15-2.json.gz", "empty", 0, instant("2025-01-15T02"), 0),
+        ("notes.txt", "misnamed", 5, None, 0),
+    ]
+
+
+def test_spellings_are_grouped_but_accents_keep_names_apart(spark):
+    composed, decomposed = "a/caf\u00e9", "a/cafe\u0301"
+    counts = {composed: 5, decomposed: 1, composed.upper(): 3, f"{composed} ": 1, "a/cafe": 7}
+    events = [event(None, repo_name=name) for name, n in counts.items() for _ in range(n)]
+    expected = [(name, composed, n, n / 10) for name, n in counts.items() if name != "a/cafe"]
+    assert rows_of(repo_name_variants(silver_rows(spark, events))) == sorted(expected)

@@ -1,5 +1,7 @@
 """Strict readings of raw text: JSON objects, ISO times and bot logins."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -19,6 +21,12 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "complaint",
 }
 
+# Without this setting, Spark refuses to make a variant of an object that repeats a name.
+LAST_MEMBER_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# A name that no input can know, and so none can forge.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
@@ -39,18 +47,29 @@ def iso_instant(text: Column) -> Column:
 
 
 def enveloped(text: Column) -> Column:
-    """Embed text in a larger JSON document that ends with a marker.
+    """Embed text in a JSON array as the element before a seal.
 
     Spark's JSON functions stop after the first value and overlook whatever follows it. Inside the
-    envelope, trailing text is a syntax error or hides the marker, and a second value shows up as
-    a second element.
+    envelope, anything but exactly one value is a syntax error or moves the seal from its place.
     """
-    return F.concat(F.lit('{"values":['), text, F.lit('],"read_to_end":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
+def sole_value(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON value, else null."""
+
+    def opened(envelope: Column) -> Column:
+        is_sealed = F.try_variant_get(envelope, f"$.{_SEAL}[1].{_SEAL}", "boolean")
+        return F.when(is_sealed, F.variant_get(envelope, f"$.{_SEAL}[0]", "variant"))
+
+    # Going through an array gives the envelope a name, so that it is parsed only once.
+    return F.transform(F.array(F.try_parse_json(enveloped(text))), opened)[0]
 
 
 def parse_enveloped(text: Column, schema: StructType) -> Column:
     """Parse text against ``schema``. :func:`sole_object` interprets the outcome."""
-    envelope = record(values=ArrayType(schema), read_to_end=BOOLEAN, complaint=STRING)
+    element = StructType([*schema, *record(**{_SEAL: BOOLEAN})])
+    envelope = record(**{_SEAL: ArrayType(element)}, complaint=STRING)
     return F.from_json(enveloped(text), envelope, _STANDARD_JSON)
 
 
@@ -62,5 +81,5 @@ def sole_object(text: Column, parsed: Column) -> Column:
     schema, to tell the two apart.
     """
     well_formed = parsed["complaint"].isNull() | F.json_object_keys(enveloped(text)).isNotNull()
-    alone = parsed["read_to_end"] & (F.array_size(parsed["values"]) == 1)
-    return F.when(alone & well_formed, F.get(parsed["values"], 0))
+    is_sealed = F.get(parsed[_SEAL], 1)[_SEAL]
+    return F.when(is_sealed & well_formed, F.get(parsed[_SEAL], 0))

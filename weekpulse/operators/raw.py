@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekpulse import schemas
 from weekpulse.functions import parsing, utc
@@ -13,14 +14,17 @@ NO_TIME = "no_time"
 BAD_TIME = "bad_time"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, payload: StructType | None = None) -> DataFrame:
     """Add silver's columns to each ``file_key`` and ``line``, or the ``reason`` it is no event.
 
-    Events have a null ``reason``, and their bulky ``line`` is cleared.
+    Events have a null ``reason``, and their bulky ``line`` is cleared. Given the schema of the
+    ``payload`` fields that are wanted, they are added as a column of that name.
     """
+    extra = schemas.record(payload=payload) if payload else schemas.record()
+    schema = StructType([*schemas.RAW_EVENT, *extra])
     line, event = F.col("line"), F.col("event")
     # Each one-element explode keeps the optimizer from copying the parse into later filters.
-    parsed = F.explode(F.array(parsing.parse_enveloped(line, schemas.RAW_EVENT)))
+    parsed = F.explode(F.array(parsing.parse_enveloped(line, schema)))
     instant = F.explode(F.array(parsing.iso_instant(event["created_at"])))
     reason = (
         F.when(event.isNull(), F.when(parsing.is_blank(line), BLANK).otherwise(NOT_OBJECT))
@@ -45,6 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             parsing.is_bot_login(event["actor"]["login"]).alias("is_bot"),
             utc.day_of("created_at").alias("date"),
             file_day("file_key").alias("ingest_date"),
+            *(event[name].alias(name) for name in extra.names),
         )
     )
 

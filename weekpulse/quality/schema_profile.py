@@ -1,69 +1,72 @@
 """The nested schema of the raw lines, and when its fields appear, vanish or change type."""
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions.file_keys import file_day
-from weekpulse.functions.parsing import enveloped
-from weekpulse.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
+from weekpulse.functions.parsing import LAST_MEMBER_WINS, sole_value
+from weekpulse.workspace import checkpoint, with_settings
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_MEMBERS = "array<struct<path: string, json_type: string>>"
+_TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array"}
 
 
 def raw_schema_profile(lines: DataFrame) -> DataFrame:
-    """For each dotted member path and JSON type, its number of lines and its first and last day.
-
-    Lines come in few shapes. Spark counts them per shape, and only one line of each shape is then
-    taken apart. A line whose shape Spark cannot tell stands for itself.
-    """
-    line = F.col("line")
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json(enveloped(line))), enveloped(line))
-    shapes = lines.groupBy(shape.alias("shape")).agg(
-        F.make_valid_utf8(F.any_value(line)).alias("example"),
-        F.count("*").alias("n_lines"),
-        F.min(file_day("file_key")).alias("first_day"),
-        F.max(file_day("file_key")).alias("last_day"),
-    )
-    members = F.udf(_members, "array<struct<path: string, json_type: string>>", useArrow=True)
+    """For each dotted member path and JSON type, its number of lines and its first and last day."""
+    with with_settings(lines.sparkSession, LAST_MEMBER_WINS):
+        return checkpoint(count_members(lines))
+
+
+def count_members(lines: DataFrame) -> DataFrame:
+    """The profile as a plan: each line is walked in the JVM, and only counts are shuffled."""
+    line = F.make_valid_utf8("line")
     return (
-        shapes.select(F.inline(members("example")), "n_lines", "first_day", "last_day")
+        lines.select(file_day("file_key").alias("day"), F.inline_outer(_all_members(line)))
+        .where(F.col("path").isNotNull())
         .groupBy("path", "json_type")
         .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
+            F.count("*").alias("n_lines"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
         )
     )
 
 
-def _members(line: str) -> list[tuple[str, str]]:
+def _all_members(line: Column) -> Column:
     """The paths and types in a line, without entering arrays; none unless it is one object."""
-    try:
-        document = json.loads(line, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return []
-    found = set()
-    unvisited = [("", document)] if isinstance(document, dict) else []
-    while unvisited:
-        prefix, members = unvisited.pop()
-        for name, value in members.items():
-            path = prefix + name.encode(errors="replace").decode()
-            found.add((path, _JSON_TYPES[type(value)]))
-            if isinstance(value, dict):
-                unvisited.append((f"{path}.", value))
-    return list(found)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+
+    def walk(found: Column, level: Column) -> Column:
+        return F.struct(found.alias("found"), level.alias("level"))
+
+    def below(member: Column) -> Column:
+        return _members(F.concat(member.path, F.lit(".")), member.inside)
+
+    def descend(so_far: Column, _: Column) -> Column:
+        named = F.transform(so_far.level, lambda member: member.dropFields("inside"))
+        objects = F.filter(so_far.level, lambda member: member.inside.isNotNull())
+        deeper = walk(F.concat(so_far.found, named), F.flatten(F.transform(objects, below)))
+        return F.when(F.size(so_far.level) > 0, deeper).otherwise(so_far)
+
+    top = walk(F.array().cast(_MEMBERS), _members(F.lit(""), _as_object(sole_value(line))))
+    # Objects cannot be nested deeper than there are opening braces.
+    levels = F.array_repeat(F.lit(0), F.regexp_count(line, F.lit(r"\{")))
+    return F.array_distinct(F.aggregate(levels, top, descend).found)
+
+
+def _members(prefix: Column, members: Column) -> Column:
+    def described(member: Column) -> Column:
+        inside = _as_object(member["value"])
+        kind = F.substring_index(F.schema_of_variant(member["value"]), "<", 1)
+        names = F.create_map([F.lit(word) for pair in _TYPE_NAMES.items() for word in pair])
+        json_type = F.when(inside.isNotNull(), "object").otherwise(names[kind])
+        return F.struct(
+            F.concat(prefix, member["key"]).alias("path"),
+            F.coalesce(json_type, F.lit("number")).alias("json_type"),
+            inside.alias("inside"),
+        )
+
+    return F.transform(F.map_entries(members), described)
+
+
+def _as_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
