@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekpulse.days import Day, day_range
 from weekpulse.operators import dedup, events, raw
 from weekpulse.operators.manifest import hourly_manifest, mark_pending
+from weekpulse.plans.commits import store_commits
 from weekpulse.plans.quarantine import quarantine_lines
 from weekpulse.sources import tables
 from weekpulse.workspace import fresh_path
@@ -43,3 +44,9 @@ def rejected_lines(
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with one row per event id, and how often and how differently each was delivered."""
     return dedup.dedup_events(tables.silver(spark, data_dir))
+
+
+def push_commits(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Each commit in the raw pushes once, stored in ``table`` by the day it first appeared."""
+    lines = tables.archive_lines(spark, data_dir)
+    return store_commits(lines, table or fresh_path(spark, "commits"))
