@@ -172,6 +172,24 @@ def test_a_late_event_joins_two_sessions_across_the_turn_of_the_week(spark, feed
     ]
 
 
+def test_a_late_event_reopens_only_the_sessions_of_its_own_actor(spark, tmp_path, monkeypatch):
+    table = live_sessions.sessions_table(spark, str(tmp_path / "sessions"))
+    crowd = [event(f"2025-01-{day}T12", actor_id=n) for day in (10, 12) for n in range(50)]
+    live_sessions.merge_batch(table, "feed", silver_rows(spark, crowd), 0)
+
+    number_sessions, windowed = live_sessions.sessions.number_sessions, []
+
+    def watched(spans):
+        windowed.extend(rows_of(spans, "actor_id"))
+        return number_sessions(spans)
+
+    monkeypatch.setattr(live_sessions.sessions, "number_sessions", watched)
+    late = silver_rows(spark, [event("2025-01-10T12:10", actor_id=7)])
+    live_sessions.merge_batch(table, "feed", late, 1)
+    assert windowed == [(7,)] * 3
+    assert rows_of(table.read().groupBy("n_events").count()) == [(1, 99), (2, 1)]
+
+
 def test_star_alerts_cover_every_sliding_hour_with_five_stars(spark, feed_events):
     start = instant("2025-01-15T23:00")
     minutes = [0, 14, 15, 30, 44, 59, 60, 60, 74]

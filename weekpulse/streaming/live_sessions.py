@@ -2,7 +2,8 @@
 
 Spark's session windows either drop late events or emit every session in every batch. Here the
 table itself is the state. It is partitioned by the day a session ends, so a batch reads nothing
-that ended before its earliest event and rewrites only the days in which a session changes.
+that ended before its earliest event. It merges only the sessions of its own actors, and rewrites
+only the days in which a session changes.
 """
 
 from datetime import timedelta
@@ -49,10 +50,13 @@ def merge_batch(table: PartitionedTable, identity: str, events: DataFrame, batch
         if first_day is None:
             return
         recent = table.read().where(F.col("end_date") >= first_day)
-        with cached(_merged(recent, new)) as merged:
+        actors = new.select("actor_id").distinct()
+        with cached(_merged(recent.join(actors, "actor_id", "left_semi"), new)) as merged:
             changed = merged.where("is_changed").select(F.explode("days").alias("end_date"))
             days = sorted(table.partitions_of(changed))
-            table.rewrite(merged.where(utc.is_among("end_date", days)), days, change_id)
+            others = table.read(days).join(actors, "actor_id", "left_anti")
+            theirs = merged.where(utc.is_among("end_date", days)).select(SESSIONS.names)
+            table.rewrite(others.unionByName(theirs), days, change_id)
 
 
 def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
