@@ -1,6 +1,7 @@
 """The jobs that change a lake after the fact."""
 
 import math
+from random import Random
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.support import (
     rows_of,
     silver_rows,
     stopped_at,
+    write_hours,
 )
 from weekpulse.operators.constraints import DataQualityError
 from weekpulse.operators.events import hourly_counts
@@ -23,6 +25,7 @@ from weekpulse.plans.merge import merge_new_events
 from weekpulse.plans.quarantine import quarantine_lines
 from weekpulse.plans.reflag import reflag_bots
 from weekpulse.schemas import ACTOR_REVIEWS
+from weekpulse.sources.bronze import read_lines
 from weekpulse.sources.files import Files
 from weekpulse.sources.lake import counts_table, quarantine_table, silver_table
 from weekpulse.sources.literals import literal_table
@@ -78,6 +81,17 @@ def test_a_merge_inserts_each_new_id_once(spark, silver):
     assert rows_of(silver.read(), "id") == [("1",), ("1",), ("2",), ("3",)]
 
 
+def test_a_merge_from_files_keeps_the_earliest_delivery_whatever_their_sizes(spark, lake):
+    def delivery(login: str, n_others: int) -> list[str]:
+        others = [raw_line(f"{login}-{n}", "2025-01-15T00:00:00Z") for n in range(n_others)]
+        return [*others, raw_line(1, "2025-01-15T00:00:00Z", login=login)]
+
+    hours = {"2025-01-15-9": 5, "2025-01-15-10": 0, "2025-01-16-5": 500}
+    write_hours(lake.bronze, {hour: delivery(hour, size) for hour, size in hours.items()})
+    inserted = merge_new_events(read_lines(spark, lake.bronze), lake.silver).inserted
+    assert rows_of(inserted.where("id = '1'"), "actor_login") == [("2025-01-15-9",)]
+
+
 def test_a_merge_stopped_between_two_days_inserts_no_id_twice(spark, silver):
     with stopped_at(Files, "move", call=3):
         merge_new_events(line_rows(spark, DELIVERY), silver.path)
@@ -124,11 +138,16 @@ def test_compaction_keeps_every_row_and_leaves_compact_days_alone(spark, silver,
 
 
 def test_a_large_day_is_compacted_into_as_many_files_as_its_size_needs(spark, silver):
-    events = silver_rows(spark, [event("2025-01-10T08:00", id=str(n)) for n in range(900)])
-    events.repartition(9).write.partitionBy("date").parquet(silver.path)
-    n_bytes = sum(file.stat().st_size for file in data_files(silver.path))
-    report = compact_silver(spark, silver.path, target_bytes=math.ceil(n_bytes / 3))
-    assert rows_of(report, "n_ids", "files_before", "files_after") == [(900, 9, 3)]
+    ids = [Random(n).randbytes(16).hex() for n in range(900)]
+    events = silver_rows(spark, [event("2025-01-10T08:00", id=id) for id in ids])
+    events.repartition(40).write.partitionBy("date").parquet(silver.path)
+    report = compact_silver(spark, silver.path, target_bytes=20_000)
+    files = data_files(silver.path)
+    n_needed = math.ceil(sum(file.stat().st_size for file in files) / 20_000)
+    assert n_needed > 1
+    assert rows_of(report, "n_ids", "files_before", "files_after") == [(900, 40, n_needed)]
+    compact_silver(spark, silver.path, target_bytes=20_000)
+    assert data_files(silver.path) == files
 
 
 def test_a_stopped_compaction_loses_and_doubles_nothing(spark, silver):

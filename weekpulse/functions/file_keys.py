@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 SUFFIX = ".json.gz"
 
+# Spark's increasing ids count a task's rows in as many bits, below the number of the task.
+_LINES_PER_FILE = 2**33
+
 
 def file_key(day: Column, hour: Column) -> Column:
     """The name of the file for one hour of one day."""
@@ -20,3 +23,8 @@ def file_hour_number(key: Column | str) -> Column:
     """The hour that a file is named after, counted from the epoch, so that it sorts by time."""
     hour = F.substring_index(F.substring_index(key, ".", 1), "-", -1).cast("long")
     return F.unix_date(file_day(key)) * 24 + hour
+
+
+def line_id(key: Column | str, serial: Column) -> Column:
+    """A number that orders lines by their file's hour, then by a ``serial`` within that file."""
+    return file_hour_number(key) * _LINES_PER_FILE + serial % _LINES_PER_FILE

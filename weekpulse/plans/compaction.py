@@ -38,15 +38,15 @@ def compact_silver(
     table.recover()
     days = None if days is None else as_days(days)
 
-    before = _file_sizes(table, days)
-    n_needed = {day: math.ceil(n_bytes / target_bytes) for day, (_, n_bytes) in before.items()}
-    scattered = {day: n_files for day, n_files in n_needed.items() if n_files < before[day][0]}
-    days_per_step = max(1, files_per_step // max(scattered.values(), default=1))
-    for step in in_steps(list(scattered), days_per_step):
-        layout = partial(_into_files, n_files={day: scattered[day] for day in step})
-        table.rewrite(table.read(step), layout=layout)
-    after = before | _file_sizes(table, list(scattered))
-    log.info("compaction: %d of %d dates rewritten", len(scattered), len(before))
+    before = after = _file_sizes(table, days)
+    # Small files overstate a date's size, so its merged files may turn out to fit in fewer still.
+    while scattered := _files_needed(after, target_bytes):
+        for step in in_steps(list(scattered), max(1, files_per_step // max(scattered.values()))):
+            layout = partial(_into_files, n_files={day: scattered[day] for day in step})
+            table.rewrite(table.read(step), layout=layout)
+        after = after | _file_sizes(table, list(scattered))
+    n_rewritten = sum(after[day] != before[day] for day in before)
+    log.info("compaction: %d of %d dates rewritten", n_rewritten, len(before))
 
     files = literal_table(
         spark,
@@ -72,6 +72,12 @@ def _file_sizes(table: PartitionedTable, days: list | None) -> dict[date | None,
     return {day: (n_files, n_bytes) for day, n_files, n_bytes in sizes.collect()}
 
 
+def _files_needed(sizes: dict, target_bytes: int) -> dict[date | None, int]:
+    """For the dates that have more files than their bytes need, how many that is."""
+    n_needed = {day: math.ceil(n_bytes / target_bytes) for day, (_, n_bytes) in sizes.items()}
+    return {day: n_files for day, n_files in n_needed.items() if n_files < sizes[day][0]}
+
+
 def _into_files(rows: DataFrame, column: str, n_files: dict[date | None, int]) -> DataFrame:
     """Deal each date's rows evenly onto tasks of its own, one for every file it is to have.
 

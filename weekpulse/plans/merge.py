@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weekpulse.operators.dedup import first_per_key
 from weekpulse.operators.events import having
 from weekpulse.operators.raw import flatten_events
+from weekpulse.operators.sieve import maybe_among
 from weekpulse.sources.lake import silver_table
 from weekpulse.workspace import cached, save_table
 
@@ -33,9 +34,8 @@ def merge_new_events(lines: DataFrame, silver: str) -> MergeReport:
     events = flatten_events(lines, "line_id")
     with cached(first_per_key(events, "id", order_by="line_id")) as delivered:
         n_events = delivered.agg(F.sum("n_copies")).first()[0] or 0
-        # The cache now tells Spark the size of the delivery. If that is small, its ids filter the
-        # stored ones as they are scanned, and the history is never shuffled.
-        known = table.read().select("id").distinct().join(delivered, "id", "left_semi")
+        # Only stored ids that are likely in the delivery get past the scan of the history.
+        known = maybe_among(having(table.read(), "id").select("id"), delivered, "id").distinct()
         new = save_table(having(delivered, "id").join(known, "id", "left_anti"), "new-events")
     table.append(new)
 

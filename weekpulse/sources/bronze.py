@@ -1,5 +1,6 @@
 """The bronze folder: one gzip JSON-lines file per hour, exactly as fetched."""
 
+import logging
 import math
 import os
 import posixpath
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from weekpulse import schemas
 from weekpulse.days import Days, as_days
-from weekpulse.functions.file_keys import SUFFIX
+from weekpulse.functions.file_keys import SUFFIX, line_id
 from weekpulse.sources.files import Files
 from weekpulse.sources.literals import literal_table
 
+log = logging.getLogger(__name__)
+
 GZIP_BYTES_PER_TASK = 16 * 2**20
 OUTSIZED_BYTES = 256 * 2**20
 
@@ -30,14 +33,14 @@ def read_lines(
 ) -> DataFrame:
     """The lines of the given days' files, or of all files. Stray objects are passed over.
 
-    ``line_id`` is unique and orders the lines within a file. A gzip file can only be unpacked by
-    one task. Where that task would hold up the job, as with one outsized file or with one day's
-    files on a large cluster, it hands its lines on and the parsing is shared by all cores.
+    ``line_id`` is unique and puts the lines in the order of their delivery. A gzip file can only be
+    unpacked by one task. Where that task would hold up the job, as with one outsized file or with
+    one day's files on a large cluster, it hands its lines on and all cores share the parsing.
     """
     day_pattern = _ANY_DAY if days is None else "{" + ",".join(map(str, as_days(days))) + "}"
     pattern = f"{day_pattern}-{_ANY_HOUR}{SUFFIX}"
     lines = _with_file_key(spark.read.text(folder, pathGlobFilter=pattern))
-    lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    lines = lines.select(line_id("file_key", F.monotonically_increasing_id()).alias("line_id"), "*")
 
     sizes = Files(spark, folder).sizes(folder, pattern)
     bytes_per_core = sum(sizes) / spark.sparkContext.defaultParallelism
@@ -65,10 +68,14 @@ def stream_lines(
     return usual.union(outsized.repartition(spark.sparkContext.defaultParallelism))
 
 
-def list_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per object below the folder, empty ones included: 24 rows for each day landed."""
+def list_objects(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+    """One row per object below the folder, empty ones included, or per file of the given days."""
     store, path = open_store(spark, folder)
-    entries = store.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=True))
+    entries = store.get_file_info(
+        arrow_fs.FileSelector(path, allow_not_found=True, recursive=True)
+        if days is None
+        else [f"{path}/{day}-{hour}{SUFFIX}" for day in as_days(days) for hour in range(24)]
+    )
     rows = [
         (posixpath.relpath(entry.path, path), entry.size, entry.mtime)
         for entry in entries
@@ -89,6 +96,8 @@ def open_store(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, s
         folder = f"{default.scheme}://{default.netloc}{os.path.abspath(folder)}"
     location = urlsplit(folder)
     if location.scheme == "file":
+        if not spark.sparkContext.master.startswith("local"):
+            log.warning("%s must be mounted on every executor, or each keeps its own files", folder)
         return arrow_fs.LocalFileSystem(), location.path
     if location.scheme == "s3a":
         store = arrow_fs.S3FileSystem(

@@ -1,9 +1,10 @@
 """Jobs on a stream of raw lines, with the columns ``file_key`` and ``line``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weekpulse.functions.file_keys import line_id
 from weekpulse.operators import raw
 from weekpulse.operators.dedup import first_in_stream
 from weekpulse.operators.events import COUNT_KEY, having, hourly_counts
@@ -44,7 +45,9 @@ def clean_as_files_land(
         numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
         with cached(raw.parse_lines(numbered)) as parsed:
             events.append(raw.accepted(parsed), f"{identity}-{batch_id}")
-            unusable.append(raw.rejected(parsed), f"{identity}-{batch_id}")
+            in_file = F.row_number().over(Window.partitionBy("file_key").orderBy("line_id"))
+            rejected = raw.rejected(parsed).withColumn("line_id", line_id("file_key", in_file))
+            unusable.append(rejected, f"{identity}-{batch_id}")
 
     return run.start(stream_lines(spark, bronze, files_per_batch).writeStream.foreachBatch(write))
 
