@@ -18,12 +18,15 @@ from tests.support import (
 )
 from weekpulse.plans import refresh
 from weekpulse.plans.progress import Progress
+from weekpulse.plans.reflag import reflag_bots
 from weekpulse.plans.refresh import LakeUpdater, RunReport
 from weekpulse.quality.completeness import layer_totals
 from weekpulse.quality.schema_profile import raw_schema_profile
+from weekpulse.schemas import ACTOR_REVIEWS
 from weekpulse.sources.bronze import read_lines
 from weekpulse.sources.fetch import RetryPolicy
 from weekpulse.sources.lake import counts_table, silver_table
+from weekpulse.sources.literals import literal_table
 from weekpulse.sources.serving import ParquetFacts
 
 FILE_DAYS = ["2025-01-15", "2025-01-16"]
@@ -86,12 +89,41 @@ def test_a_backfill_resumes_without_redoing_finished_days(lake, updater):
     assert (resumed.files_stored, resumed.silver_rows) == (0, 1)
     assert finished < data_files(lake.silver)
     assert totals(updater) == BACKFILLED
-    assert updater.backfill(FILE_DAYS) == RunReport(refused_days=[day("2025-01-16")])
+    still_open = RunReport(missing_files=resumed.missing_files, refused_days=[day("2025-01-16")])
+    assert updater.backfill(FILE_DAYS) == still_open
+
+
+def test_a_backfill_through_an_outage_ends_like_an_unbroken_one(updater, tmp_path):
+    during_outage = replace(updater, url_template=f"{tmp_path}/down/{{file_key}}")
+    assert len(during_outage.backfill(FILE_DAYS).missing_files) == 48
+    with stopped_at(Progress, "ingested"):
+        updater.backfill(FILE_DAYS)
+    assert len(updater.backfill(FILE_DAYS).missing_files) == 46
+    assert totals(updater) == BACKFILLED
+
+
+def test_a_daily_refresh_opens_no_file_of_a_date_it_does_not_touch(spark, lake, updater):
+    updater.refresh(FILE_DAYS[0])
+    # The damage is made on purpose.
+    for file in data_files(lake.silver):
+        file.write_bytes(b"not parquet")
+    for _ in range(2):
+        assert updater.refresh(FILE_DAYS[1]).silver_rows == 1
+
+
+def test_reviewed_bots_stay_flagged_through_a_refresh(spark, lake, updater):
+    updater.refresh(FILE_DAYS[0])
+    literal_table(spark, [(1, True)], ACTOR_REVIEWS).write.parquet(lake.reviews)
+    reflag_bots(lake.stored_reviews(spark), lake.silver, lake.gold)
+    files = data_files(lake.silver)
+    updater.refresh(FILE_DAYS[0])
+    assert data_files(lake.silver) == files
+    assert rows_of(updater.facts.read(), "is_bot", "event_count") == [(True, 1), (True, 2)]
 
 
 def test_work_that_was_done_but_not_recorded_is_not_doubled(updater):
     # Each start ends after the work of one more stage, just before it would be recorded.
-    for call in (1, 2, 2, 2):
+    for call in (1, 2, 3, 3):
         with stopped_at(Progress, "finish", call):
             updater.backfill(FILE_DAYS)
     updater.backfill(FILE_DAYS)

@@ -23,6 +23,7 @@ from weekpulse.plans.ingest import failed_files, ingest_days
 from weekpulse.plans.load import load_days, load_report
 from weekpulse.plans.serving_schema import ensure_fact_table
 from weekpulse.sources.fetch import RetryPolicy
+from weekpulse.sources.fetch_log import FetchLog
 from weekpulse.sources.lake import counts_table, quarantine_table, read_silver_days, silver_table
 from weekpulse.sources.partitioned import PartitionedTable
 from weekpulse.sources.serving import DatabaseFacts, ParquetFacts
@@ -62,7 +63,7 @@ def stored_events(spark, lake) -> list[tuple]:
     return rows_of(silver_table(spark, lake.silver).read(), "id", "date", "ingest_date")
 
 
-def test_ingest_stores_what_is_missing_and_nothing_the_second_time(spark, lake, tmp_path):
+def test_ingest_stores_what_is_missing_and_nothing_the_second_time(spark, lake, tmp_path, caplog):
     source = tmp_path / "source"
     write_hours(source, FILES)
     write_hours(lake.bronze, {"2025-01-15-0": ["landed before"]})
@@ -70,7 +71,8 @@ def test_ingest_stores_what_is_missing_and_nothing_the_second_time(spark, lake,
     fetched = (source / "2025-01-15-23.json.gz").read_bytes()
 
     def ingest():
-        return ingest_days(spark, WEDNESDAY, f"{source}/{{file_key}}", lake.bronze, NO_WAITS)
+        folders = (f"{source}/{{file_key}}", lake.bronze, lake.fetch_log)
+        return ingest_days(spark, WEDNESDAY, *folders, NO_WAITS)
 
     assert rows_of(ingest(), "hour", "status", "attempts", "n_lines", "n_bytes") == [
         (0, "skipped", 0, None, None),
@@ -82,6 +84,11 @@ def test_ingest_stores_what_is_missing_and_nothing_the_second_time(spark, lake,
     assert failed_files(again) == [f"2025-01-15-{hour}.json.gz" for hour in range(1, 23)]
     assert [file.read_bytes() for file in sorted(Path(lake.bronze).iterdir())] == [landed, fetched]
 
+    attempts = FetchLog(spark, lake.fetch_log).read().groupBy("run", "outcome").count()
+    assert rows_of(attempts) == [(1, "not_found", 110), (1, "stored", 1), (2, "not_found", 110)]
+    warnings = [entry.message for entry in caplog.records if entry.levelname == "WARNING"]
+    assert len(warnings) == 220 and "-1.json.gz, attempt 5: not_found" in warnings[4]
+
 
 def test_clean_files_events_by_their_own_day_and_sets_bad_lines_aside(spark, lake, clean):
     assert clean([TUESDAY, WEDNESDAY]) == CleanReport(4, 1, [TUESDAY, WEDNESDAY])
@@ -105,19 +112,36 @@ def test_cleaning_repaired_files_removes_what_they_no_longer_hold(spark, lake, c
     assert quarantine_table(spark, lake.quarantine).read().isEmpty()
 
 
-@pytest.mark.parametrize("trust_bronze", [False, True])
-def test_cleaning_again_adds_only_what_has_landed_since(spark, lake, clean, trust_bronze):
+@pytest.mark.parametrize("rescan", [False, True])
+def test_cleaning_again_adds_only_what_has_landed_since(spark, lake, clean, rescan):
     clean([TUESDAY, WEDNESDAY])
     files = data_files(lake.silver)
-    clean(WEDNESDAY, trust_bronze=trust_bronze)
+    clean(WEDNESDAY, rescan=rescan)
     assert data_files(lake.silver) == files
 
     write_hours(lake.bronze, {"2025-01-15-5": FILES["2025-01-15-23"] * 2})
-    clean(WEDNESDAY, trust_bronze=trust_bronze)
+    clean(WEDNESDAY, rescan=rescan)
     assert data_files(lake.silver) > files
     assert stored_events(spark, lake) == CLEANED + CLEANED[-1:] * 2
 
 
+def test_rows_of_a_file_day_are_found_whoever_wrote_them(spark, lake, clean):
+    def outdated(at: str):
+        return silver_rows(spark, [event(at, ingest_date=WEDNESDAY)])
+
+    clean([TUESDAY, WEDNESDAY])
+    table = silver_table(spark, lake.silver)
+    table.append(outdated("2024-12-01"))
+    table.replace(outdated("2024-12-02"))
+    table.rewrite(outdated(None))
+    clean(WEDNESDAY)
+    assert stored_events(spark, lake) == CLEANED
+
+    outdated("2024-12-04").write.parquet(lake.silver, "append", partitionBy="date")
+    clean(WEDNESDAY, rescan=True)
+    assert stored_events(spark, lake) == CLEANED
+
+
 @pytest.mark.parametrize("change", [1, 2], ids=["in the rewrite", "in the append"])
 def test_a_clean_that_was_stopped_is_made_good_by_the_next(spark, lake, clean, change):
     outdated = event("2025-01-14T03:00", ingest_date=WEDNESDAY)

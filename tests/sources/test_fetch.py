@@ -2,7 +2,7 @@
 
 import gzip
 from io import BytesIO
-from urllib.error import URLError
+from urllib.error import HTTPError, URLError
 
 import pytest
 from pyarrow.fs import LocalFileSystem
@@ -15,59 +15,70 @@ ARCHIVE = gzip.compress(b"first\n\nlast without a line break")
 
 
 @pytest.fixture
-def waits(monkeypatch) -> list[float]:
-    slept = []
-    monkeypatch.setattr(fetch.time, "sleep", slept.append)
-    return slept
+def waits() -> list[float]:
+    return []
 
 
 @pytest.fixture
-def answers(monkeypatch) -> list[bytes | None]:
-    """What the source sends to each request in turn. None, or no entry, is a failure."""
+def answers(monkeypatch) -> list[bytes | Exception]:
+    """What the source sends or raises at each request in turn. With none left, it is down."""
     queued = []
 
     def answer(_request, timeout):
         assert timeout == 60
-        if not queued or (body := queued.pop(0)) is None:
-            raise URLError("unreachable")
+        body = queued.pop(0) if queued else URLError("no route")
+        if isinstance(body, Exception):
+            raise body
         return BytesIO(body)
 
     monkeypatch.setattr(fetch, "urlopen", answer)
     return queued
 
 
-def land(target, policy: RetryPolicy = RetryPolicy()) -> dict:
-    return land_file(URL, LocalFileSystem(), str(target), policy)
+@pytest.fixture
+def land(waits):
+    def run(target, attempts: int = RetryPolicy.attempts) -> dict:
+        policy = RetryPolicy(attempts, pause=waits.append)
+        return land_file(URL, LocalFileSystem(), str(target), policy)
+
+    return run
 
 
-def test_bytes_land_unchanged_after_a_failure_and_a_cut_off_download(tmp_path, answers, waits):
-    answers += [None, ARCHIVE[:-5], ARCHIVE]
+def test_bytes_land_unchanged_after_a_failure_and_a_cut_off_try(tmp_path, answers, waits, land):
+    answers += [URLError("no route"), ARCHIVE[:-5], ARCHIVE]
     outcome = land(tmp_path / "file")
+    history = [attempt[:3] for attempt in outcome.pop("history")]
+    assert history == [(1, "unreachable", 2), (2, "bad_archive", 2), (3, "stored", None)]
     assert outcome == {"status": "stored", "attempts": 3, "n_lines": 3, "n_bytes": len(ARCHIVE)}
     assert [file.read_bytes() for file in tmp_path.iterdir()] == [ARCHIVE]
-    assert waits == [2, 4]
+    assert waits == [2, 2]
 
 
-def test_a_hopeless_fetch_ends_after_five_attempts_and_leaves_nothing(tmp_path, answers, waits):
-    answers += [b"<html>an error page</html>"]
-    assert land(tmp_path / "file") == {"status": "failed", "attempts": 5}
-    assert waits == [2, 4, 8, 16]
+def test_a_hopeless_fetch_ends_after_five_tries_and_leaves_nothing(tmp_path, answers, waits, land):
+    answers += [b"<html>an error page</html>", URLError(TimeoutError("timed out"))]
+    answers += [HTTPError(URL, code, "No", None, None) for code in (404, 403, 503)]
+    outcome = land(tmp_path / "file")
+    _, reasons, due, details = zip(*outcome.pop("history"))
+    assert outcome == {"status": "failed", "attempts": 5}
+    assert reasons == ("bad_archive", "timeout", "not_found", "refused", "server_error")
+    assert details[2] == "HTTPError: HTTP Error 404: No"
+    assert due == (*waits, None) == (2, 2, 4, 8, None)
     assert not list(tmp_path.iterdir())
 
 
-def test_waits_stop_growing_at_the_limit(tmp_path, answers, waits):
-    land(tmp_path / "file", RetryPolicy(attempts=7))
-    assert waits[-2:] == [30, 30]
+def test_waits_stop_growing_at_the_limit(tmp_path, answers, waits, land):
+    land(tmp_path / "file", attempts=8)
+    assert waits[-3:] == [16, 30, 30]
 
 
-def test_a_file_that_landed_meanwhile_is_kept(tmp_path, answers):
+def test_a_file_that_landed_meanwhile_is_kept(tmp_path, answers, land):
     answers += [ARCHIVE]
     (tmp_path / "file").write_bytes(b"earlier")
     land(tmp_path / "file")
     assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"earlier"]
 
 
-def test_a_storage_error_is_raised_and_not_retried(tmp_path, answers, waits):
+def test_a_storage_error_is_raised_and_not_retried(tmp_path, answers, waits, land):
     answers += [ARCHIVE, ARCHIVE]
     with pytest.raises(OSError):
         land(tmp_path / "missing-folder" / "file")

@@ -30,23 +30,22 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     add("init", commands.init, _lake, _database)
-    add("refresh", commands.refresh, _lake, _days, _source, _database, _strict, _trust)
-    add("backfill", commands.backfill, _lake, _days, _source, _database, _strict, _trust)
+    add("refresh", commands.refresh, _lake, _days, _source, _database, _strict, _rescan)
+    add("backfill", commands.backfill, _lake, _days, _source, _database, _strict, _rescan)
     add("ingest", commands.ingest, _lake, _days, _source, _strict)
-    add("clean", commands.clean, _lake, _days, _strict, _trust)
+    add("clean", commands.clean, _lake, _days, _strict, _rescan)
     add("merge", commands.merge, _lake, _days)
     add("aggregate", commands.aggregate, _lake, _days)
     add("load", commands.load, _lake, _days, _database, _strict)
-    add("correct", commands.correct, _lake, _days_or_all)
-    add("compact", commands.compact, _lake, _days_or_all)
+    add("correct", commands.correct, _lake, _days_or_all, _output)
+    add("compact", commands.compact, _lake, _days_or_all, _output)
     add("reflag", commands.reflag, _lake)
     add("add-types", commands.add_types, _lake, _database)
-    add("report", commands.report, _lake, _database)
+    add("report", commands.report, _lake, _database, _output)
     add("queries", commands.list_queries)
 
-    query = add("query", commands.query, _lake)
+    query = add("query", commands.query, _lake, _database, _output)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see `queries`")
-    query.add_argument("--output", help="a new folder for the whole result as Parquet")
 
     stream = add("stream", commands.stream, _lake)
     stream.add_argument("name", choices=commands.STREAMS)
@@ -101,6 +100,10 @@ def _strict(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail if anything was left out")
 
 
-def _trust(parser: ArgumentParser) -> None:
-    hint = "silver has only events that are still in bronze, so do not search all of its dates"
-    parser.add_argument("--trust-bronze", action="store_true", help=hint)
+def _rescan(parser: ArgumentParser) -> None:
+    hint = "another program has added to silver, so search all of its dates for the days' rows"
+    parser.add_argument("--rescan", action="store_true", help=hint)
+
+
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the whole result as Parquet")

@@ -3,7 +3,8 @@
 import inspect
 import os
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,13 @@ from weekpulse.plans.load import load_days, refused_days
 from weekpulse.plans.merge import merge_new_events
 from weekpulse.plans.reflag import reflag_bots
 from weekpulse.plans.refresh import LakeUpdater
-from weekpulse.reports.overview import overview
+from weekpulse.reports.overview import all_figures, overview
 from weekpulse.session import ObjectStore, build_session
 from weekpulse.sources import tables
 from weekpulse.sources.bronze import read_lines
 from weekpulse.sources.database import Database
 from weekpulse.sources.fetch import RetryPolicy
+from weekpulse.sources.files import Files
 from weekpulse.sources.lake import Lake
 from weekpulse.sources.serving import (
     DIMENSION_TABLE,
@@ -36,6 +38,7 @@ from weekpulse.sources.serving import (
     ParquetFacts,
 )
 from weekpulse.streaming.live_lake import LiveLake
+from weekpulse.workspace import checkpoint
 
 LOGIN_VARIABLES = {"user": "WEEKPULSE_DB_USER", "password": "WEEKPULSE_DB_PASSWORD"}
 
@@ -50,7 +53,7 @@ STREAMS = {
     "star-bursts": LiveLake.star_bursts,
 }
 
-_ROWS_SHOWN = 50
+_ROWS_PREVIEWED = 50
 
 
 def init(options: Namespace) -> None:
@@ -75,16 +78,17 @@ def backfill(options: Namespace) -> None:
 
 def ingest(options: Namespace) -> None:
     """Fetch the hourly files that bronze lacks."""
-    bronze = Lake.under(options.lake).bronze
-    hours = ingest_days(_session(options), options.days, options.source, bronze, _retry(options))
+    lake = Lake.under(options.lake)
+    folders = (lake.bronze, lake.fetch_log)
+    hours = ingest_days(_session(options), options.days, options.source, *folders, _retry(options))
     _check_complete(options, missing_files=failed_files(hours))
 
 
 def clean(options: Namespace) -> None:
     """Flatten the days' files into silver and set unusable lines aside."""
-    lake = Lake.under(options.lake)
-    folders = (lake.bronze, lake.silver, lake.quarantine)
-    clean_days(_session(options), options.days, *folders, options.strict, options.trust_bronze)
+    spark, lake = _session(options), Lake.under(options.lake)
+    folders, reviews = (lake.bronze, lake.silver, lake.quarantine), lake.stored_reviews(spark)
+    clean_days(spark, options.days, *folders, options.strict, options.rescan, reviews)
 
 
 def merge(options: Namespace) -> None:
@@ -108,13 +112,14 @@ def load(options: Namespace) -> None:
 
 def correct(options: Namespace) -> None:
     """Fold the late events of the days' files into gold and show the counts that changed."""
-    silver = tables.silver(_session(options), options.lake)
-    _show(fold_late_events(silver, Lake.under(options.lake).gold, options.days))
+    deliver, silver = _receiver(options), tables.silver(_session(options), options.lake)
+    deliver(fold_late_events(silver, Lake.under(options.lake).gold, options.days))
 
 
 def compact(options: Namespace) -> None:
     """Merge the small files of silver."""
-    _show(compact_silver(_session(options), Lake.under(options.lake).silver, options.days))
+    deliver = _receiver(options)
+    deliver(compact_silver(_session(options), Lake.under(options.lake).silver, options.days))
 
 
 def reflag(options: Namespace) -> None:
@@ -133,13 +138,13 @@ def add_types(options: Namespace) -> None:
 
 def report(options: Namespace) -> None:
     """Show the weekday and weekend figures from the serving tables."""
-    if options.database:
-        event_types = serving_schema.read_event_types(_database(options))
-    else:
-        event_types = tables.event_types(_session(options), options.lake)
-    for title, figures in overview(_facts(options).read(), event_types).items():
+    served = _facts(options).read(), _event_types(options)
+    if options.output:
+        all_figures(*served).write.parquet(options.output)
+        return
+    for title, figures in overview(*served).items():
         print(title)
-        _show(figures)
+        _show_all(figures)
 
 
 def list_queries(_options: Namespace) -> None:
@@ -150,11 +155,14 @@ def list_queries(_options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a named query on the lake, and show its first rows or store all of them."""
-    result = named_queries()[options.name](_session(options), options.lake)
+    function = named_queries()[options.name]
+    if options.database and "database" in inspect.signature(function).parameters:
+        function = partial(function, database=_database(options))
+    result = function(_session(options), options.lake)
     if options.output:
         result.write.parquet(options.output)
     else:
-        _show(result)
+        result.show(_ROWS_PREVIEWED, truncate=False)
 
 
 def stream(options: Namespace) -> None:
@@ -178,6 +186,11 @@ def _facts(options: Namespace) -> FactTable:
     return ParquetFacts(_session(options), tables.table_path(options.lake, FACT_TABLE))
 
 
+def _event_types(options: Namespace) -> DataFrame:
+    database = _database(options) if options.database else None
+    return tables.event_types(_session(options), options.lake, database)
+
+
 def _retry(options: Namespace) -> RetryPolicy:
     return RetryPolicy(options.attempts, options.timeout, options.min_wait, options.max_wait)
 
@@ -189,7 +202,7 @@ def _updater(options: Namespace) -> LakeUpdater:
         Lake.under(options.lake),
         _facts(options),
         _retry(options),
-        trust_bronze=options.trust_bronze,
+        rescan=options.rescan,
     )
 
 
@@ -200,5 +213,16 @@ def _check_complete(
         raise DataQualityError(f"{len(missing_files)} files missing, {len(refused)} days refused")
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _receiver(options: Namespace) -> Callable[[DataFrame], None]:
+    """What takes the whole account of a change. A taken folder is refused before that change."""
+    if not options.output:
+        return _show_all
+    if Files(_session(options), options.output).exists(options.output):
+        raise FileExistsError(options.output)
+    return lambda rows: rows.write.parquet(options.output)
+
+
+def _show_all(rows: DataFrame) -> None:
+    """For results that the calendar bounds."""
+    rows = checkpoint(rows)
+    rows.show(rows.count(), truncate=False)

@@ -8,6 +8,7 @@ from weekpulse.models.calendar_effects import calendar_effects
 from weekpulse.models.level_shifts import level_periods
 from weekpulse.models.returning import score_returns
 from weekpulse.models.rhythm_clusters import cluster_rhythms
+from weekpulse.sources.database import Database
 from weekpulse.sources.tables import actor_reviews, event_types, fact, silver
 
 
@@ -38,9 +39,11 @@ def late_event_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return nowcast.late_event_nowcast(silver(spark, data_dir))
 
 
-def calendar_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_effects_model(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Each type's weekend factor, yearly growth and seasonal swing."""
-    return calendar_effects(fact(spark, data_dir))
+    return calendar_effects(fact(spark, data_dir, database))
 
 
 def repo_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,8 @@ def local_weekend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_zones.local_weekpart_average(silver(spark, data_dir), event_types(spark, data_dir))
 
 
-def activity_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_level_shifts(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Each type's periods of steady volume, and the lasting shifts that separate them."""
-    return level_periods(silver(spark, data_dir), fact(spark, data_dir))
+    return level_periods(silver(spark, data_dir), fact(spark, data_dir, database))

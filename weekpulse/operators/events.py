@@ -38,6 +38,13 @@ def automated_actors(reviews: DataFrame) -> DataFrame:
     return reviews.where("automated").select("actor_id", "automated").distinct()
 
 
+def flag_automated(events: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The same events, with those of the :func:`automated_actors` flagged as a bot's."""
+    is_bot = F.col("is_bot") | F.col("automated").isNotNull()
+    reviewed = events.join(automated_actors(reviews), "actor_id", "left")
+    return reviewed.withColumn("is_bot", is_bot).select(events.columns)
+
+
 def with_category(rows: DataFrame, event_types: DataFrame) -> DataFrame:
     """Add ``category`` and ``label``. Rows of a type that the dimension lacks drop out."""
     return rows.join(event_types, "event_type")

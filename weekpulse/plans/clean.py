@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from weekpulse.days import Days
 from weekpulse.functions import utc
 from weekpulse.operators import raw
+from weekpulse.operators.events import flag_automated
 from weekpulse.operators.series import with_each_number
 from weekpulse.operators.stacking import stack
 from weekpulse.plans.quarantine import set_aside
@@ -38,7 +39,8 @@ def clean_days(
     silver: str,
     quarantine: str,
     strict: bool = False,
-    trust_bronze: bool = False,
+    rescan: bool = False,
+    reviews: DataFrame | None = None,
     announce: Callable[[list[date]], None] | None = None,
 ) -> CleanReport:
     """Replace what silver holds from the given file days with the events now in their files.
@@ -47,9 +49,9 @@ def clean_days(
     has: only rows from the same file day are ever replaced. A file day without any line in bronze
     is left as it is. ``announce`` is told which days will change before any of them does.
 
-    With ``strict``, one unusable line fails the run and nothing is written. ``trust_bronze``
-    promises that silver holds nothing from these file days that their files lack. Earlier rows
-    are then sought only under the dates in the files, not in the footers of the whole table.
+    With ``strict``, one unusable line fails the run and nothing is written. Earlier rows are found
+    through silver's index, or with ``rescan`` in the whole table, which is needed after another
+    program has added rows. Accounts that ``reviews`` call automated are flagged as bots.
     """
     table = silver_table(spark, silver)
     table.recover()
@@ -59,9 +61,8 @@ def clean_days(
         new_days = {row.date for row in tally if row.reason is None}
         set_aside(raw.rejected(parsed), file_days, quarantine, strict)
 
-        # Parquet statistics on ingest_date let this scan skip the data of all other file days.
         earlier = (
-            table.read(new_days if trust_bronze else None)
+            table.read(table.dates_from(file_days, rescan))
             .where(utc.is_among("ingest_date", file_days))
             .select("ingest_date", "date", utc.day_of("created_at").alias("happened_on"))
             .distinct()
@@ -72,6 +73,8 @@ def clean_days(
             announce(touched)
 
         events, seen_before = raw.accepted(parsed), {row.ingest_date for row in earlier}
+        if reviews is not None:
+            events = flag_automated(events, reviews)
         if seen_before:
             _bring_up_to_date(table, events, seen_before, {row.date for row in earlier})
         if seen_before != set(file_days):

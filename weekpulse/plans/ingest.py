@@ -5,16 +5,17 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from weekpulse.days import Days, as_days
 from weekpulse.operators.manifest import hourly_manifest, mark_pending
 from weekpulse.schemas import DATE, LONG, STRING, record
 from weekpulse.sources.bronze import list_objects, open_store
-from weekpulse.sources.fetch import FAILED, SKIPPED, RetryPolicy, land_file
+from weekpulse.sources.fetch import FAILED, SKIPPED, Opener, RetryPolicy, land_file, open_source
+from weekpulse.sources.fetch_log import ATTEMPT, FetchLog
 from weekpulse.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ REPORT = record(
     attempts=IntegerType(),
     n_lines=LONG,
     n_bytes=LONG,
+    history=ArrayType(ATTEMPT),
 )
 
 
@@ -35,14 +37,17 @@ def ingest_days(
     days: Days,
     url_template: str,
     bronze: str,
+    fetch_log: str,
     retry: RetryPolicy = RetryPolicy(),
     max_connections: int = 256,
+    opener: Opener = open_source,
 ) -> DataFrame:
     """Fetch the days' files that bronze lacks, in parallel, and report on every hour.
 
     ``status`` is ``skipped`` for a file that had landed before, ``stored``, or ``failed`` once the
-    retries are used up. A failed hour stops nothing, whereas a storage error fails the run.
-    ``max_connections`` limits how many fetches the source sees at once.
+    retries are used up. A failed hour stops nothing, whereas a storage error fails the run. Every
+    attempt is in the hour's ``history`` and is added to the table ``fetch_log``, and every failed
+    one gives a warning. ``max_connections`` limits how many fetches the source sees at once.
     """
     days = as_days(days)
     store, folder = open_store(spark, bronze)
@@ -52,21 +57,34 @@ def ingest_days(
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outcomes = [
-                file | land_file(file["url"], store, f"{folder}/{file['file_key']}", retry)
+                file | land_file(file["url"], store, f"{folder}/{file['file_key']}", retry, opener)
                 if file["pending"]
-                else file | {"status": SKIPPED, "attempts": 0}
+                else file | {"status": SKIPPED, "attempts": 0, "history": []}
                 for file in batch.to_pylist()
             ]
             yield pa.RecordBatch.from_pylist(outcomes, report_schema)
 
     manifest = hourly_manifest(spark, days, url_template)
-    files = mark_pending(manifest, list_objects(spark, bronze)).drop("n_bytes")
+    files = mark_pending(manifest, list_objects(spark, bronze, days)).drop("n_bytes")
     n_tasks = max(1, min(24 * len(days), spark.sparkContext.defaultParallelism, max_connections))
     report = checkpoint(files.repartitionByRange(n_tasks, "hour", "date").mapInArrow(land, REPORT))
-    log.info("ingest: %s", dict(Counter(row.status for row in report.select("status").collect())))
+    hours = sorted(report.collect())
+    FetchLog(spark, fetch_log).add_run({hour.file_key: hour.history for hour in hours})
+    _tell(hours)
     return report
 
 
 def failed_files(report: DataFrame) -> list[str]:
     """The files that an ingest could not fetch, in time order."""
     return [hour.file_key for hour in sorted(report.where(F.col("status") == FAILED).collect())]
+
+
+def _tell(hours: list[Row]) -> None:
+    """Log from the application, since what tasks log stays on their machines."""
+    for hour in hours:
+        for attempt, outcome, wait_s, detail in hour.history:
+            if detail:
+                sequel = "still missing" if wait_s is None else f"retried after {wait_s:g} s"
+                told = hour.file_key, attempt, outcome, detail, sequel
+                log.warning("ingest: %s, attempt %d: %s (%s), %s", *told)
+    log.info("ingest: %s", dict(Counter(hour.status for hour in hours)))

@@ -15,6 +15,7 @@ LOAD = "load"
 
 _TOUCHED = "touched"
 _REFUSED = "refused"
+_MISSING = "missing"
 
 
 class Progress:
@@ -28,10 +29,13 @@ class Progress:
         self._files = Files(spark, folder)
         self._folder = folder
         self._days: dict[str, set[date]] = defaultdict(set)
+        self._missing: set[str] = set()
         self._version = 0
         if snapshots := self._files.names(folder):
             self._version = int(snapshots[-1].removesuffix(".json"))
-            for mark, days in self._files.read_json(f"{folder}/{snapshots[-1]}").items():
+            snapshot = self._files.read_json(f"{folder}/{snapshots[-1]}")
+            self._missing = set(snapshot.pop(_MISSING, []))
+            for mark, days in snapshot.items():
                 self._days[mark] = set(map(date.fromisoformat, days))
 
     @property
@@ -52,6 +56,13 @@ class Progress:
         self._days[_REFUSED].update(refused)
         self._save()
 
+    def ingested(self, file_days: list[date], missing_files: list[str]) -> None:
+        """Finish ingest for the days that lack no file. One that has gained any needs cleaning."""
+        tried = {key for key in self._missing if _day_of(key) in file_days}
+        self._days[CLEAN] -= set(map(_day_of, tried.difference(missing_files)))
+        self._missing = self._missing - tried | set(missing_files)
+        self.finish(INGEST, set(file_days) - set(map(_day_of, missing_files)))
+
     def reopen(self, file_days: Iterable[date]) -> None:
         """Note that these file days are to be ingested and cleaned again."""
         self._forget(file_days, INGEST, CLEAN)
@@ -70,4 +81,9 @@ class Progress:
     def _save(self) -> None:
         self._version += 1
         snapshot = {mark: sorted(map(str, days)) for mark, days in self._days.items()}
+        snapshot[_MISSING] = sorted(self._missing)
         self._files.write_json(f"{self._folder}/{self._version:09d}.json", snapshot)
+
+
+def _day_of(file_key: str) -> date:
+    return date.fromisoformat(file_key[:10])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weekpulse.days import in_steps
 from weekpulse.functions import utc
-from weekpulse.operators.events import COUNT_KEY, automated_actors, without_bots
+from weekpulse.operators.events import COUNT_KEY, automated_actors, flag_automated, without_bots
 from weekpulse.plans.aggregate import recount_days
 from weekpulse.schemas import HOURLY_COUNTS
 from weekpulse.sources.lake import counts_table, silver_table
@@ -28,24 +28,18 @@ def reflag_bots(reviews: DataFrame, silver: str, gold: str, days_per_step: int =
     spark = reviews.sparkSession
     table = silver_table(spark, silver)
     table.recover()
-    automated = automated_actors(reviews)
-
-    def corrected(events: DataFrame) -> DataFrame:
-        is_bot = F.col("is_bot") | F.col("automated").isNotNull()
-        return events.join(automated, "actor_id", "left").withColumn("is_bot", is_bot)
-
     moved = checkpoint(
         without_bots(table.read())
-        .join(automated, "actor_id", "left_semi")
+        .join(automated_actors(reviews), "actor_id", "left_semi")
         .withColumn("hour_ts", utc.hour_start("created_at"))
         .groupBy(*COUNT_KEY, F.col("date").alias("stored_under"))
         .agg(F.count("*").alias("n_reflagged"), utc.day_of("hour_ts").alias("date"))
     )
     if affected := moved.select("stored_under", "date").distinct().collect():
         days = sorted({row.date for row in affected if row.date})
-        recount_days(corrected(table.read([*days, None])), days, gold)
+        recount_days(flag_automated(table.read([*days, None]), reviews), days, gold)
         for step in in_steps(list({row.stored_under for row in affected}), days_per_step):
-            table.rewrite(corrected(table.read(step)))
+            table.rewrite(flag_automated(table.read(step), reviews))
         log.info("reflag: days to load again: %s", ", ".join(map(str, days)))
 
     return (

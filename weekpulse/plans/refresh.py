@@ -38,7 +38,7 @@ class LakeUpdater:
     """Takes file days through the four stages, each only after the one before has succeeded.
 
     Stages work on ``days_per_step`` days at a time and record each step in the lake's progress
-    folder, which bounds the work that a stop can waste. For ``trust_bronze``, see ``clean_days``.
+    folder, which bounds the work that a stop can waste. For ``rescan``, see ``clean_days``.
     """
 
     spark: SparkSession
@@ -47,7 +47,7 @@ class LakeUpdater:
     facts: FactTable
     retry: RetryPolicy = RetryPolicy()
     days_per_step: int = 31
-    trust_bronze: bool = False
+    rescan: bool = False
 
     def refresh(self, days: Days = DEFAULT_DAY) -> RunReport:
         """Process the file days anew, and correct every earlier day that late events touch."""
@@ -56,7 +56,10 @@ class LakeUpdater:
         return self.backfill(days)
 
     def backfill(self, days: Days) -> RunReport:
-        """Do what is still to be done for the file days, going by the stored progress alone."""
+        """Do what is still to be done for the file days, going by the stored progress alone.
+
+        Hours that could not be fetched are tried and reported again at every start.
+        """
         days = as_days(days)
         progress = Progress(self.spark, self.lake.progress)
         report = RunReport()
@@ -77,15 +80,18 @@ class LakeUpdater:
         return report
 
     def _ingest(self, days: list[date], progress: Progress, report: RunReport) -> None:
-        hours = ingest_days(self.spark, days, self.url_template, self.lake.bronze, self.retry)
+        folders = (self.lake.bronze, self.lake.fetch_log)
+        hours = ingest_days(self.spark, days, self.url_template, *folders, self.retry)
+        missing_files = failed_files(hours)
         report.files_stored += hours.where(hours.status == STORED).count()
-        report.missing_files += failed_files(hours)
-        progress.finish(INGEST, days)
+        report.missing_files += missing_files
+        progress.ingested(days, missing_files)
 
     def _clean(self, days: list[date], progress: Progress, report: RunReport) -> None:
         folders = (self.lake.bronze, self.lake.silver, self.lake.quarantine)
+        reviews = self.lake.stored_reviews(self.spark)
         cleaned = clean_days(
-            self.spark, days, *folders, trust_bronze=self.trust_bronze, announce=progress.touch
+            self.spark, days, *folders, rescan=self.rescan, reviews=reviews, announce=progress.touch
         )
         report.silver_rows += cleaned.n_written
         report.lines_set_aside += cleaned.n_set_aside

@@ -15,6 +15,7 @@ from weekpulse.quality import (
 )
 from weekpulse.schemas import HOURLY_COUNTS
 from weekpulse.sources import tables
+from weekpulse.sources.database import Database
 
 
 def not_null_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -60,9 +61,11 @@ def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_profile.raw_schema_profile(tables.archive_lines(spark, data_dir))
 
 
-def gold_fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_reconcile(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Days whose load into the fact table is missing, partial, doubled or stale."""
-    gold, fact = tables.gold(spark, data_dir), tables.fact(spark, data_dir)
+    gold, fact = tables.gold(spark, data_dir), tables.fact(spark, data_dir, database)
     return completeness.gold_fact_reconcile(gold, fact)
 
 

@@ -6,46 +6,61 @@ from weekpulse.functions.utc import calendar_attributes
 from weekpulse.operators.events import timed, with_category, without_bots
 from weekpulse.reports import daily, totals, weekly
 from weekpulse.sources import tables
+from weekpulse.sources.database import Database
 
 
-def weekpart_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekpart_average(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """The main report: non-bot events per day by category, on weekdays and at weekends."""
-    return weekly.weekpart_average(_served_daily(spark, data_dir)).drop("n_days")
+    return weekly.weekpart_average(_served_daily(spark, data_dir, database)).drop("n_days")
 
 
-def weekend_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_headline(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Each category's weekend average and its change from weekdays, ready for display."""
-    return weekly.weekend_headline(_served_daily(spark, data_dir))
+    return weekly.weekend_headline(_served_daily(spark, data_dir, database))
 
 
-def day_of_week_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_of_week_average(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Average non-bot events per category on each day from Monday to Sunday."""
-    return weekly.day_of_week_average(_served_daily(spark, data_dir))
+    return weekly.day_of_week_average(_served_daily(spark, data_dir, database))
 
 
-def weekpart_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekpart_pivot(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Weekday and weekend averages with one column per category, as a chart takes them."""
-    return weekly.weekpart_pivot(_served_daily(spark, data_dir))
+    return weekly.weekpart_pivot(_served_daily(spark, data_dir, database))
 
 
-def day_of_week_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_of_week_pivot(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """The observed days of the week in order, with one column of averages per category."""
-    return weekly.day_of_week_pivot(_served_daily(spark, data_dir))
+    return weekly.day_of_week_pivot(_served_daily(spark, data_dir, database))
 
 
-def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_seasonality(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """The two averages month by month, against the overall mean and the year before."""
-    return weekly.monthly_seasonality(_served_daily(spark, data_dir))
+    return weekly.monthly_seasonality(_served_daily(spark, data_dir, database))
 
 
-def label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_totals(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Total non-bot events per display label, largest first."""
-    return totals.label_totals(tables.fact(spark, data_dir), tables.event_types(spark, data_dir))
+    return totals.label_totals(*_served(spark, data_dir, database))
 
 
-def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_coverage(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """The period that the reports rest on."""
-    return totals.date_coverage(tables.fact(spark, data_dir))
+    return totals.date_coverage(tables.fact(spark, data_dir, database))
 
 
 def daily_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +81,11 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _served_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.from_counts(tables.fact(spark, data_dir), tables.event_types(spark, data_dir))
+def _served(
+    spark: SparkSession, data_dir: str, database: Database | None
+) -> tuple[DataFrame, DataFrame]:
+    return tables.fact(spark, data_dir, database), tables.event_types(spark, data_dir, database)
+
+
+def _served_daily(spark: SparkSession, data_dir: str, database: Database | None) -> DataFrame:
+    return daily.from_counts(*_served(spark, data_dir, database))

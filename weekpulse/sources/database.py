@@ -85,14 +85,15 @@ class Database:
         Further arguments are bound, as text, to the statement's ``?`` marks. The statements take
         effect together when the block ends, or not at all.
         """
+        with self.connected() as transaction, transaction() as run:
+            yield run
+
+    @contextmanager
+    def connected(self) -> Iterator[Callable]:
+        """Yield a function like :meth:`transaction` whose calls all share one connection."""
         with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
-            try:
-                yield partial(_execute, connection)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
+            yield partial(_transaction, connection)
 
     @contextmanager
     def staged(self, rows: DataFrame, indexed_by: str | None = None) -> Iterator[str]:
@@ -134,6 +135,16 @@ class Database:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
+@contextmanager
+def _transaction(connection: JavaObject) -> Iterator[Callable[..., int]]:
+    try:
+        yield partial(_execute, connection)
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+
+
 def _execute(connection: JavaObject, statement: str, *parameters: object) -> int:
     with closing(connection.prepareStatement(statement)) as prepared:
         for position, value in enumerate(parameters, 1):

@@ -1,13 +1,14 @@
 """Copying one archive file into bronze. This runs inside Spark tasks."""
 
 import gzip
-import logging
 import time
 import zlib
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from http.client import HTTPException
 from typing import BinaryIO
+from urllib.error import HTTPError, URLError
 from urllib.request import Request, urlopen
 from uuid import uuid4
 
@@ -17,61 +18,102 @@ from weekpulse.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-log = logging.getLogger(__name__)
-
 STORED = "stored"
 SKIPPED = "skipped"
 FAILED = "failed"
 
+# Opens the file at an address, given a timeout in seconds.
+Opener = Callable[[str, float], BinaryIO]
+
 _CHUNK_BYTES = 2**20
+_BAD_ARCHIVE = (gzip.BadGzipFile, zlib.error, EOFError)
+_HTTP_REASONS = {404: "not_found", 408: "timeout", 410: "not_found"}
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How patiently to fetch a file. The wait doubles after every failed attempt."""
+    """How patiently to fetch a file. Waits double from one second, within their bounds."""
 
     attempts: int = 5
     timeout_s: float = 60
     min_wait_s: float = 2
     max_wait_s: float = 30
+    pause: Callable[[float], object] = time.sleep
 
     def wait_after(self, attempt: int) -> float:
-        return min(self.min_wait_s * 2 ** (attempt - 1), self.max_wait_s)
+        return min(max(2 ** (attempt - 1), self.min_wait_s), self.max_wait_s)
 
 
 class FetchError(Exception):
     """The source failed to deliver a file. Unlike a storage error, it is worth another try."""
 
 
-def land_file(url: str, store: arrow_fs.FileSystem, target: str, policy: RetryPolicy) -> dict:
-    """Stream the file at ``url`` to ``target`` and describe how that went.
+def open_source(url: str, timeout_s: float) -> BinaryIO:
+    """Open a file on a web server or in a folder that mirrors the archive."""
+    if url.startswith(("http://", "https://")):
+        return urlopen(Request(url, headers={"User-Agent": "weekpulse"}), timeout=timeout_s)
+    mirror, path = arrow_fs.FileSystem.from_uri(url)
+    return mirror.open_input_stream(path, compression=None)
+
+
+def land_file(
+    url: str,
+    store: arrow_fs.FileSystem,
+    target: str,
+    policy: RetryPolicy,
+    opener: Opener = open_source,
+) -> dict:
+    """Stream the file at ``url`` to ``target`` and describe how each attempt went.
 
     The bytes go to a hidden draft that takes the final name only when it is a complete gzip
     file. A target that appeared meanwhile, from an earlier try of the same task, is kept.
     """
-    draft = f"{target.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    draft, history = f"{target.rpartition('/')[0]}/_draft-{uuid4().hex}", []
     try:
         for attempt in range(1, policy.attempts + 1):
             try:
-                n_lines = _copy_counting_lines(url, store, draft, policy.timeout_s)
-            except (FetchError, gzip.BadGzipFile, zlib.error, EOFError) as error:
-                log.info("attempt %d for %s failed: %s", attempt, url, error)
-                if attempt < policy.attempts:
-                    time.sleep(policy.wait_after(attempt))
+                with _blaming_the_source():
+                    source = opener(url, policy.timeout_s)
+                n_lines = _copy_counting_lines(source, store, draft)
+            except (FetchError, *_BAD_ARCHIVE) as error:
+                cause = error.__cause__ or error
+                wait_s = policy.wait_after(attempt) if attempt < policy.attempts else None
+                detail = f"{type(cause).__name__}: {cause}"
+                history.append((attempt, _reason(cause), wait_s, detail))
+                if wait_s:
+                    policy.pause(wait_s)
                 continue
             if not store.get_file_info(target).is_file:
                 store.move(draft, target)
-            n_bytes = store.get_file_info(target).size
-            return {"status": STORED, "attempts": attempt, "n_lines": n_lines, "n_bytes": n_bytes}
-        return {"status": FAILED, "attempts": policy.attempts}
+            history.append((attempt, STORED, None, None))
+            sizes = {"n_lines": n_lines, "n_bytes": store.get_file_info(target).size}
+            return {"status": STORED, "attempts": attempt, "history": history} | sizes
+        return {"status": FAILED, "attempts": policy.attempts, "history": history}
     finally:
         if store.get_file_info(draft).is_file:
             store.delete_file(draft)
 
 
-def _copy_counting_lines(url: str, store: arrow_fs.FileSystem, path: str, timeout_s: float) -> int:
+def _reason(error: BaseException | str) -> str:
+    if isinstance(error, HTTPError):
+        return _HTTP_REASONS.get(error.code, "server_error" if error.code >= 500 else "refused")
+    if isinstance(error, URLError):
+        return _reason(error.reason)
+    kinds = {TimeoutError: "timeout", FileNotFoundError: "not_found", _BAD_ARCHIVE: "bad_archive"}
+    return next((name for kind, name in kinds.items() if isinstance(error, kind)), "unreachable")
+
+
+@contextmanager
+def _blaming_the_source() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, HTTPException) as error:
+        raise FetchError(error) from error
+
+
+def _copy_counting_lines(source: BinaryIO, store: arrow_fs.FileSystem, path: str) -> int:
     with (
-        closing(_open_source(url, timeout_s)) as source,
+        closing(source),
         store.open_output_stream(path, compression=None) as sink,
         gzip.GzipFile(fileobj=_CopyingReader(source, sink), mode="rb") as text,
     ):
@@ -82,16 +124,6 @@ def _copy_counting_lines(url: str, store: arrow_fs.FileSystem, path: str, timeou
         return n_breaks + (last_byte != b"\n")
 
 
-def _open_source(url: str, timeout_s: float) -> BinaryIO:
-    try:
-        if url.startswith(("http://", "https://")):
-            return urlopen(Request(url, headers={"User-Agent": "weekpulse"}), timeout=timeout_s)
-        mirror, path = arrow_fs.FileSystem.from_uri(url)
-        return mirror.open_input_stream(path, compression=None)
-    except (OSError, HTTPException) as error:
-        raise FetchError(error) from error
-
-
 class _CopyingReader:
     """Passes on the bytes of a source and writes each of them to a sink as well."""
 
@@ -100,9 +132,7 @@ class _CopyingReader:
         self._sink = sink
 
     def read(self, size: int) -> bytes:
-        try:
+        with _blaming_the_source():
             data = self._source.read(size)
-        except (OSError, HTTPException) as error:
-            raise FetchError(error) from error
         self._sink.write(data)
         return data

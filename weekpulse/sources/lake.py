@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekpulse import schemas
 from weekpulse.days import Days, as_days
+from weekpulse.sources.files import Files
 from weekpulse.sources.partitioned import PartitionedTable, one_file_each
+from weekpulse.sources.silver import SilverTable
 from weekpulse.sources.tables import bronze_path, table_path
 
 
@@ -19,6 +21,8 @@ class Lake:
     quarantine: str
     gold: str
     progress: str
+    fetch_log: str
+    reviews: str
 
     @classmethod
     def under(cls, root: str) -> "Lake":
@@ -29,12 +33,20 @@ class Lake:
             quarantine=table_path(root, "quarantine"),
             gold=table_path(root, "gold_counts"),
             progress=f"{root}/progress",
+            fetch_log=table_path(root, "fetch_attempts"),
+            reviews=table_path(root, "actor_reviews"),
         )
 
+    def stored_reviews(self, spark: SparkSession) -> DataFrame | None:
+        """The hand verdicts on accounts, if the lake has any."""
+        if not Files(spark, self.reviews).exists(self.reviews):
+            return None
+        return spark.read.schema(schemas.ACTOR_REVIEWS).parquet(self.reviews)
 
-def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
+
+def silver_table(spark: SparkSession, path: str) -> SilverTable:
     """Flat events, by the day they happened."""
-    return PartitionedTable(spark, path, schemas.SILVER, "date")
+    return SilverTable(spark, path)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> PartitionedTable:

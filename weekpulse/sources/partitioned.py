@@ -7,6 +7,7 @@ whatever is pending. A table takes one writer at a time; any Parquet reader can
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from weekpulse.workspace import cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MOVES_AT_ONCE = 16
+
 Layout = Callable[[DataFrame, str], DataFrame]
 
 
@@ -78,6 +81,7 @@ class PartitionedTable:
         For rows that come from elsewhere, so that a rerun repairs a stop.
         """
         self.recover()
+        self._before_adding(rows)
         self._overwrite(rows, self._left_empty(rows, partitions), self._layout)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> bool:
@@ -88,6 +92,7 @@ class PartitionedTable:
         with self._files.own_folder(self._staged) as folder:
             arranged = self._layout(rows.select(self.schema.names), self.column)
             arranged.write.partitionBy(self.column).parquet(f"{folder}/rows")
+            self._before_adding(self._read_staged(f"{folder}/rows"))
             self._commit({"kind": "append", "rows": f"{folder}/rows"}, change_id, self._layout)
         return True
 
@@ -104,7 +109,9 @@ class PartitionedTable:
         """
         with self._files.own_folder(self._staged) as folder:
             staged = f"{folder}/rows"
-            emptied = self._left_empty(self._stage(rows, staged), partitions)
+            rows = self._stage(rows, staged)
+            self._before_adding(rows)
+            emptied = self._left_empty(rows, partitions)
             change = {"kind": "rewrite", "rows": staged, "emptied": emptied}
             self._commit(change, change_id, layout or self._layout)
 
@@ -129,6 +136,9 @@ class PartitionedTable:
             change = self._files.read_json(f"{self._pending}/{change_id}")
             self._apply(change, change_id, self._layout)
 
+    def _before_adding(self, rows: DataFrame) -> None:
+        """Lets a subclass see rows before the table takes them."""
+
     def _commit(self, change: dict, change_id: str | None, layout: Layout) -> None:
         change_id = change_id or uuid4().hex
         self._files.write_json(f"{self._pending}/{change_id}", change)
@@ -143,14 +153,17 @@ class PartitionedTable:
         self._files.move(f"{self._pending}/{change_id}", f"{self._done}/{change_id}")
 
     def _move_in(self, staged: str) -> None:
-        stored = set(self.folders())
+        stored, targets = set(self.folders()), {}
         for partition in self._files.names(staged):
             source, target = f"{staged}/{partition}", f"{self.path}/{partition}"
-            if target not in stored:
-                self._files.move(source, target)
-                continue
-            for name in self._files.names(source):
-                self._files.move(f"{source}/{name}", f"{target}/{name}")
+            if target in stored:
+                names = self._files.names(source)
+                targets |= {f"{source}/{name}": f"{target}/{name}" for name in names}
+            else:
+                targets[source] = target
+        # In an object store, each move is a copy.
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self._files.move, targets, targets.values()))
 
     def _overwrite(self, rows: DataFrame, emptied: list[str], layout: Layout) -> None:
         (

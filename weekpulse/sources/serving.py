@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from weekpulse.functions.utc import is_among
-from weekpulse.schemas import DATE, HOURLY_COUNTS
+from weekpulse.schemas import DATE, EVENT_TYPES, HOURLY_COUNTS
 from weekpulse.sources.database import Database, column_list
 from weekpulse.sources.partitioned import PartitionedTable, one_file_each
 
@@ -17,6 +17,11 @@ FACT_TABLE = "fact_event_counts"
 DIMENSION_TABLE = "dim_event_type"
 
 
+def read_event_types(database: Database) -> DataFrame:
+    """The dimension as the database holds it."""
+    return database.read_table(DIMENSION_TABLE).select(EVENT_TYPES.names)
+
+
 class FactTable(Protocol):
     """Hourly counts that are replaced a whole day at a time."""
 
@@ -40,10 +45,13 @@ class DatabaseFacts:
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
         columns, on_day = column_list(HOURLY_COUNTS.names), 'WHERE "date" = CAST(? AS DATE)'
         n_deleted = {}
-        with self._database.staged(rows, indexed_by="date") as staged:
+        with (
+            self._database.staged(rows, indexed_by="date") as staged,
+            self._database.connected() as transaction,
+        ):
             insert = f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staged}"
             for day in days:
-                with self._database.transaction() as run:
+                with transaction() as run:
                     n_deleted[day] = run(f"DELETE FROM {self._table} {on_day}", day)
                     run(f"{insert} {on_day}", day)
         return n_deleted

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from weekpulse import schemas
 from weekpulse.sources import bronze
+from weekpulse.sources.database import Database
 from weekpulse.sources.files import Files
+from weekpulse.sources.serving import DIMENSION_TABLE, FACT_TABLE, DatabaseFacts, read_event_types
 
 MAX_BROADCAST_FILE_BYTES = 4 * 2**20
 
@@ -57,15 +59,19 @@ def gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "gold_counts", schemas.HOURLY_COUNTS)
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts as served."""
-    return _read(spark, data_dir, "fact_event_counts", schemas.HOURLY_COUNTS)
+def fact(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Hourly counts as served, from the database if one is given."""
+    if database:
+        return DatabaseFacts(database).read()
+    return _read(spark, data_dir, FACT_TABLE, schemas.HOURLY_COUNTS)
 
 
-def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_types(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The event-type dimension, marked for broadcast only if its files prove to be small."""
-    dimension = _read(spark, data_dir, "dim_event_type", schemas.EVENT_TYPES)
-    size = Files(spark, data_dir).size(table_path(data_dir, "dim_event_type"))
+    if database:
+        return read_event_types(database)
+    dimension = _read(spark, data_dir, DIMENSION_TABLE, schemas.EVENT_TYPES)
+    size = Files(spark, data_dir).size(table_path(data_dir, DIMENSION_TABLE))
     return F.broadcast(dimension) if size <= MAX_BROADCAST_FILE_BYTES else dimension
 
 
