@@ -104,7 +104,7 @@ class _Searcher:
             for start, stop in pairwise(len(phrase) * i // n_seeds for i in range(n_seeds + 1)):
                 uses[phrase[start:stop]].append((notice, stop))
             self._patterns[notice] = [
-                regex.compile(f"(?<![^ ])(?:{regex.escape(phrase)}){{e<={edits}}} ")
+                regex.compile(f" (?:{regex.escape(phrase)}){{e<={edits}}} ")
                 for edits in range(n_seeds)
             ]
         for seed, places in uses.items():
@@ -112,24 +112,24 @@ class _Searcher:
         self._seeds.make_automaton()
 
     def search(self, folded: str) -> Iterator[tuple[_Span, Notice]]:
-        candidates = defaultdict(set)
+        padded, candidates = f" {folded} ", defaultdict(set)
         for last, uses in self._seeds.iter(folded):
             for notice, seed_stop in uses:
                 candidates[notice].add(last + 1 - seed_stop)
         for notice, begins in candidates.items():
-            spans = {self._verify(folded, notice, begin) for begin in begins} - {None}
+            spans = {self._verify(padded, notice, begin) for begin in begins} - {None}
             yield from ((span, notice) for span in _distinct_places(spans))
 
-    def _verify(self, folded: str, notice: Notice, begin: int) -> _Span | None:
+    def _verify(self, padded: str, notice: Notice, begin: int) -> _Span | None:
         """The match with the fewest edits that begins about there."""
         phrase = self._phrases[notice]
         numbers = _NUMBER.findall(phrase)
         for edits, pattern in enumerate(self._patterns[notice]):
-            # The pattern takes in the space after the last word, so it cannot end inside a word.
-            low, high = max(0, begin - edits), begin + len(phrase) + edits + 1
-            match = pattern.search(folded, low, high)
+            # The pattern takes in a space on either side, so it covers whole words.
+            low, high = max(0, begin - edits), begin + len(phrase) + edits + 2
+            match = pattern.search(padded, low, high)
             if match and (not numbers or _NUMBER.findall(match[0]) == numbers):
-                return _Span(match.start(), sum(match.fuzzy_counts), match.end() - 1)
+                return _Span(match.start(), sum(match.fuzzy_counts), match.end() - 2)
         return None
 
 
@@ -154,7 +154,7 @@ def _scan(notices: Sequence[Notice], batches: Batches) -> Batches:
         n_words, matches = [], []
         for text in batch["text"].to_pylist():
             folded = _folded(text)
-            found = sorted(searcher.search(f"{folded} "))
+            found = sorted(searcher.search(folded))
             n_words.append(folded.count(" ") + 1 if folded else 0)
             matches.append(list(_located(found, folded, text)) if found else [])
         listed = pa.array(matches, pa.list_(_MATCH))
