@@ -7,22 +7,17 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from weekpulse.sources.files import Files
-from weekpulse.workspace import save_table, shared_folder
+from weekpulse.workspace import save_table, shared_folder, with_settings
 
 Save = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialize(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a table and have Spark free the shuffles that led to it at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with with_settings(rows.sparkSession, _FREE_SHUFFLES):
         return save_table(rows, name, path)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 @contextmanager
