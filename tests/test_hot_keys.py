@@ -1,7 +1,7 @@
 """No task gets a hot key whole, going by the task metrics in Spark's event log."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
 from pathlib import Path
@@ -25,13 +25,21 @@ BY_KEY = [
     "owner_activity",
     "top_repos_daily",
 ]
+# These leave the hot keys of their joins to adaptive execution.
+BY_JOIN = ["collaboration_core", "headline_sensitivity", "related_repos"]
 CONTROL = "window_by_account"
 
-# Small tables are treated as large ones would be: nothing is broadcast or merged for its size.
+# Small tables are treated as large ones would be: nothing is broadcast or merged for its size,
+# and files and skewed partitions are split.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.files.maxRecordsPerFile": "2000",
+    "spark.sql.files.minPartitionNum": "32",
     "spark.eventLog.enabled": "true",
     "spark.eventLog.compress": "false",
     "spark.eventLog.rolling.enabled": "false",
@@ -53,44 +61,51 @@ def write_hot_tables(spark: SparkSession, folder: str) -> int:
             for name, value in hot_values.items()
         }
     )
-    silver.write.parquet(tables.table_path(folder, "silver_events"))
+    silver.repartition(16).write.parquet(tables.table_path(folder, "silver_events"))
     tables.event_types(spark, given).write.parquet(tables.table_path(folder, "dim_event_type"))
+    tables.actor_reviews(spark, given).write.parquet(tables.table_path(folder, "actor_reviews"))
     return silver.count()
 
 
-def measure(scratch: Path) -> dict[str, float]:
-    """Per query, the most rows that one task read from a shuffle, as a share of all events."""
+def measure(scratch: Path) -> dict[str, list[list[float]]]:
+    """Per query and stage, what each task read from a shuffle, as a share of all events."""
     (scratch / "log").mkdir()
     spark = local_session(scratch, AS_IF_LARGE | {"spark.eventLog.dir": str(scratch / "log")})
     n_events = write_hot_tables(spark, str(scratch))
     queries = named_queries() | {CONTROL: window_by_account}
-    for name in (*BY_KEY, CONTROL):
+    for name in (*BY_KEY, *BY_JOIN, CONTROL):
         spark.sparkContext.setJobGroup(name, name)
         queries[name](spark, str(scratch)).write.format("noop").mode("append").save()
     spark.stop()
 
     [log] = (scratch / "log").glob("local-*")
-    most_read, query = Counter(), None
+    stages, query = defaultdict(lambda: defaultdict(list)), None
     for entry in map(json.loads, log.read_text("utf-8").splitlines()):
         if entry["Event"] == "SparkListenerJobStart":
             query = entry["Properties"].get("spark.jobGroup.id")
         elif entry["Event"] == "SparkListenerTaskEnd":
             n_read = entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            most_read[query] = max(most_read[query], n_read)
-    return {name: n_read / n_events for name, n_read in most_read.items()}
+            stages[query][entry["Stage ID"]].append(n_read / n_events)
+    return {name: list(reads.values()) for name, reads in stages.items()}
 
 
 @pytest.fixture(scope="module")
-def largest_share(tmp_path_factory) -> dict[str, float]:
+def shares(tmp_path_factory) -> dict[str, list[list[float]]]:
     # An event log can only be turned on in a new session, which needs a process of its own.
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
         return process.submit(measure, tmp_path_factory.mktemp("hot")).result()
 
 
-def test_the_measurement_catches_a_plain_window(largest_share):
-    assert largest_share[CONTROL] > 1 / 3
+def test_the_measurement_catches_a_plain_window(shares):
+    assert max(map(max, shares[CONTROL])) > 1 / 3
 
 
 @pytest.mark.parametrize("name", BY_KEY)
-def test_no_task_reads_even_half_of_a_hot_key(largest_share, name):
-    assert largest_share[name] < 1 / 6
+def test_no_task_reads_even_half_of_a_hot_key(shares, name):
+    assert max(map(max, shares[name])) < 1 / 6
+
+
+@pytest.mark.parametrize("name", BY_JOIN)
+def test_no_task_of_a_sizeable_stage_reads_twice_its_part(shares, name):
+    sizeable = [stage for stage in shares[name] if sum(stage) > 1 / 20]
+    assert max(max(stage) / sum(stage) for stage in sizeable) < 2 / 16

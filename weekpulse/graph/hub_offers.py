@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weekpulse.graph.network import ACTOR, REPO
 from weekpulse.operators.ranking import top_k
-from weekpulse.workspace import save_table, ship_with_tasks
+from weekpulse.workspace import checkpoint, save_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -36,7 +36,7 @@ def hub_offers(lists: DataFrame, k: int, min_shared: int) -> DataFrame:
     # One more than k is kept throughout, as one of them may be the repository itself.
     smallest = save_table(top_k(members, ["circle"], ["size", REPO], k + 1), "circles")
     n_blocks = smallest.groupBy(ACTOR).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
-    dealt = smallest.join(n_blocks, ACTOR)
+    dealt = smallest.join(checkpoint(n_blocks), ACTOR)
 
     def side(rows: DataFrame, own: str, met: str) -> DataFrame:
         return (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.graph.network import ACTOR, REPO
-from weekpulse.workspace import revolving_table, ship_with_tasks
+from weekpulse.workspace import checkpoint, revolving_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -48,7 +48,8 @@ def core_links(links: DataFrame, min_links: int, max_pending: int = MAX_PENDING_
 def _with_degrees(links: DataFrame) -> DataFrame:
     counted = links.select(ACTOR, REPO)
     for side, degree in _DEGREE.items():
-        counted = counted.join(links.groupBy(side).agg(F.count("*").alias(degree)), side)
+        degrees = checkpoint(links.groupBy(side).agg(F.count("*").alias(degree)))
+        counted = counted.join(degrees, side)
     return counted
 
 

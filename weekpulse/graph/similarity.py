@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weekpulse.graph.neighbours import OTHER, PAIR, jaccard, memberships
 from weekpulse.graph.network import ACTOR, REPO, Network, join_in_blocks
-from weekpulse.workspace import save_table
+from weekpulse.workspace import checkpoint, save_table
 
 # Keeps rounding errors from shortening a prefix.
 _LEEWAY = 1e-9
@@ -49,7 +49,7 @@ def candidates(members: DataFrame, threshold: float) -> DataFrame:
     size, other_size = F.col("size"), F.col("other_size")
     signed = save_table(_signatures(members, threshold), "signatures")
     shared = signed.groupBy("signature").count().where(F.col("count") > 1)
-    signed = signed.join(shared, "signature")
+    signed = signed.join(checkpoint(shared), "signature")
     as_larger = signed.drop("as_smaller").withColumnsRenamed(OTHER)
     return (
         join_in_blocks(signed.where("as_smaller"), as_larger, "signature", "count")
