@@ -40,7 +40,7 @@ def assign_shards(
 
     A row's size is the UTF-8 bytes of its text plus one, so a null or empty text has size 1. A
     shard misses an equal share by at most ``2 / ranges_per_shard`` of it, or by the longest
-    document. Equal texts share a shard unless they together exceed that margin. Rows equal in both
+    document. Equal texts share a shard unless they together exceed both margins. Rows equal in
     id and text always do, null ids being equal, and take consecutive slots. Slots are gapless from
     0. The new columns replace any of the same names, and no rows give no rows.
     """
@@ -85,10 +85,14 @@ def _split(records: DataFrame, n_ranges: int) -> tuple[set[_Key], list[Row]]:
         ranged = _with_range(records, splitters)
         measured = _measure(ranged)
         range_bytes = sum(part.n_bytes for part in measured) / n_ranges
+        # Parting equal texts gains nothing while a single longer text must stay whole anyway.
+        longest = max((part.longest for part in measured), default=0)
         overfull = {
             part.range: part
             for part in measured
-            if part.low != part.high and (not splitters or part.n_bytes > _SLACK * range_bytes)
+            if part.n_bytes > _SLACK * range_bytes or not splitters
+            if part.low.variant != part.high.variant or part.n_bytes > longest
+            if part.low != part.high
         }
         if not overfull:
             return splitters, measured
@@ -102,6 +106,7 @@ def _measure(ranged: DataFrame) -> list[Row]:
     totals = ranged.groupBy("range").agg(
         F.sum("size").alias("n_bytes"),
         F.count("*").alias("n_rows"),
+        F.max("size").alias("longest"),
         F.min("key").alias("low"),
         F.max("key").alias("high"),
     )
