@@ -1,8 +1,10 @@
 """Removing every passage that occurred earlier in the corpus, exactly, with suffix arrays.
 
 Texts are cut into fragments whose anchors bring equal windows together (see ``anchors``). A
-fragment whose anchor occurs once can hold no repeat. The others are dealt to shards by anchor,
-and each shard's suffix array and common prefixes tell which windows also start earlier.
+fragment whose anchor occurs once can hold no repeat. Every other anchor has a *home*, one of the
+pages of text on which it occurs, and its fragments go to that home's shard. Neighbouring fragments
+mostly share a home and travel as one passage. Each shard's suffix array and common prefixes then
+tell which windows also start earlier.
 
 An anchor of boilerplate or of mass copies would flood its shard. Of its fragments, equal ones are
 reduced to the earliest, and those are dealt again window by window.
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.llm import corpus
-from weekpulse.llm.anchors import MAX_WINDOW_BYTES, MIN_ANCHOR_BYTES, fragments_of
+from weekpulse.llm.anchors import MAX_WINDOW_BYTES, MIN_ANCHOR_BYTES, Fragments, fragments_of
 from weekpulse.llm.batches import (
     Batches,
     binary_array,
@@ -32,9 +34,14 @@ from weekpulse.llm.scratch import Save, materialize, scratch_tables
 from weekpulse.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 _PLACE = [*corpus.IDENTITY, "start"]
-_FRAGMENTS = "id long, variant long, start long, bytes binary, anchor long, is_hot boolean"
+_FRAGMENTS = "id long, variant long, start long, bytes binary, home long"
 _WINDOWS = "id long, variant long, start long, n_windows long"
 
+# A page is 4 KB of a passage. Its number fills the low bits of the passage's hash.
+_PAGE_BYTES, _PAGES = 2**12, 2**19
+# The home of all hot anchors. No page has this number.
+_HOT = -1
+
 
 def find_repeats(
     docs: DataFrame, window: int = 100, hot_count: int = 32, shard_bytes: int = 2**20
@@ -82,10 +89,10 @@ def _repeated_windows(
     """Runs of windows that also start earlier. Once anchors are whole windows, none is left."""
     for anchor_bytes in (max(MIN_ANCHOR_BYTES, min(32, window // 3)), window):
         fragments = save(_shared_fragments(passages, window, anchor_bytes, hot_count, save))
-        yield save(_search_shards(fragments.where(~F.col("is_hot")), window, shard_bytes))
+        yield save(_search_shards(fragments.where(F.col("home") != _HOT), window, shard_bytes))
 
         n_windows = (F.length("bytes") - window + 1).cast("long").alias("n_windows")
-        hot = fragments.where("is_hot")
+        hot = fragments.where(F.col("home") == _HOT)
         earliest = hot.groupBy("bytes").agg(F.min(F.struct(*_PLACE, n_windows)).alias("first"))
         passages = save(earliest.select("first.*", "bytes"))
         yield hot.select(*_PLACE, n_windows).join(passages, [*_PLACE, "n_windows"], "left_anti")
@@ -97,18 +104,18 @@ def _shared_fragments(
     passages: DataFrame, window: int, anchor_bytes: int, hot_count: int, save: Save
 ) -> DataFrame:
     """The fragments whose anchor occurs more than once. Only hashes travel to find them."""
-    keyed = passages.select(F.xxhash64(*_PLACE).alias("passage"), *_PLACE, "bytes")
+    key = F.pmod(F.xxhash64(*_PLACE), F.lit(2**63 // _PAGES)) * _PAGES
+    keyed = passages.select(key.alias("passage"), *_PLACE, "bytes")
     anchors = keyed.select("passage", "bytes").mapInArrow(
-        partial(_list_anchors, window, anchor_bytes), "passage long, anchor long"
+        partial(_list_anchors, window, anchor_bytes), "page long, anchor long"
     )
-    shared = save(anchors.groupBy("anchor").count().where(F.col("count") > 1))
+    home = F.when(F.count("*") > hot_count, _HOT).when(F.count("*") > 1, F.min("page"))
+    shared = save(anchors.groupBy("anchor").agg(home.alias("home")).dropna())
+    # Should two passages have one key, each merely learns the homes of anchors that it lacks.
     wanted = (
         anchors.join(shared.hint("shuffle_hash"), "anchor")
-        .groupBy("passage")
-        .agg(
-            F.collect_set("anchor").alias("shared"),
-            F.collect_set(F.when(F.col("count") > hot_count, F.col("anchor"))).alias("hot"),
-        )
+        .groupBy((F.col("page") - F.col("page") % _PAGES).alias("passage"))
+        .agg(F.collect_set(F.array("anchor", "home")).alias("homes"))
     )
     cut = partial(_cut_fragments, window, anchor_bytes)
     return keyed.join(save(wanted), "passage").mapInArrow(cut, _FRAGMENTS)
@@ -120,38 +127,46 @@ def _list_anchors(window: int, anchor_bytes: int, batches: Batches) -> Batches:
         passages = batch["passage"].to_numpy()
         for found in fragments_of(data, offsets, window, anchor_bytes):
             rows = offsets.searchsorted(found.begins, "right") - 1
-            yield pa.record_batch({"passage": passages[rows], "anchor": found.anchors})
+            pages = passages[rows] + (found.begins - offsets[rows]) // _PAGE_BYTES
+            yield pa.record_batch({"page": pages, "anchor": found.anchors})
 
 
 def _cut_fragments(window: int, anchor_bytes: int, batches: Batches) -> Batches:
     for batch in in_chunks(batches, "bytes"):
         data, offsets = flat_bytes(batch["bytes"])
-        shared, hot = (np.sort(batch[name].flatten().to_numpy()) for name in ("shared", "hot"))
         ids, variants, starts = (batch[name].to_numpy() for name in _PLACE)
+        pairs = batch["homes"].flatten().flatten().to_numpy().reshape(-1, 2)
+        shared, home_of = pairs[pairs[:, 0].argsort()].T.copy()
         for found in fragments_of(data, offsets, window, anchor_bytes):
-            is_shared = _is_among(found.anchors, shared)
-            anchors, begins = found.anchors[is_shared], found.begins[is_shared]
-            lengths = found.n_windows[is_shared] + window - 1
-            rows = offsets.searchsorted(begins, "right") - 1
+            homes, begins, n_windows = _joined_by_home(found, shared, home_of)
+            rows, lengths = offsets.searchsorted(begins, "right") - 1, n_windows + window - 1
             yield pa.record_batch(
                 {
                     "id": ids[rows],
                     "variant": variants[rows],
                     "start": starts[rows] + begins - offsets[rows],
                     "bytes": binary_array(data[ranges(begins, lengths)], lengths),
-                    "anchor": anchors,
-                    "is_hot": _is_among(anchors, hot),
+                    "home": homes,
                 }
             )
 
 
-def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    return ascending.searchsorted(values) < ascending.searchsorted(values, "right")
+def _joined_by_home(
+    found: Fragments, shared: np.ndarray, home_of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The home, begin and window count of each run of shared fragments. Hot ones stay apart."""
+    places = np.minimum(shared.searchsorted(found.anchors), len(shared) - 1)
+    is_shared = shared[places] == found.anchors
+    homes = home_of[places[is_shared]]
+    begins, n_windows = found.begins[is_shared], found.n_windows[is_shared]
+    is_first = (homes == _HOT) | (homes != np.roll(homes, 1))
+    firsts = (is_first | (begins != np.roll(begins + n_windows, 1))).nonzero()[0]
+    return homes[firsts], begins[firsts], np.add.reduceat(n_windows, firsts)
 
 
 def _search_shards(fragments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     n_bytes = fragments.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(n_bytes // shard_bytes + 1)).alias("shard")
+    shard = F.pmod(F.xxhash64("home"), F.lit(n_bytes // shard_bytes + 1)).alias("shard")
     return (
         fragments.select(shard, *_PLACE, "bytes")
         .repartition("shard")
