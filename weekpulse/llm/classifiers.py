@@ -1,5 +1,6 @@
 """What the text classifiers share: hashed features, a bounded training sample and scoring."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -7,19 +8,26 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from weekpulse.llm import corpus
-from weekpulse.llm.batches import Batches, chunk_bounds, in_chunks, offsets_of, ranges, runs
+from weekpulse.llm.batches import (
+    Batches,
+    binary_array,
+    chunk_bounds,
+    in_chunks,
+    offsets_of,
+    ranges,
+    runs,
+)
 from weekpulse.llm.scratch import scratch_tables
 from weekpulse.llm.words import split_words
 
 FEATURE_BITS = 21
 N_FEATURES = 2**FEATURE_BITS
 
-_EXAMPLES = """id long, variant long, label double, family long,
-    features array<int>, values array<float>"""
+_EXAMPLES = "id long, variant long, label double, family long, features binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -116,20 +124,9 @@ def training_sample(
         n_bytes = F.sum("size").over(Window.partitionBy("label").orderBy(*draw))
         drawn = negatives.union(positives).withColumn("n_bytes", n_bytes)
         chosen = F.broadcast(drawn.where(F.col("n_bytes") <= bound.n_bytes // 2))
-        sample = (
-            texts.join(chosen, corpus.IDENTITY)
-            .select(*corpus.IDENTITY, "label", "text")
-            .distinct()
-            .mapInArrow(partial(_featurize, featurizer), _EXAMPLES)
-            .toArrow()
-            .sort_by([(name, "ascending") for name in corpus.IDENTITY])
-        )
-    features, values = (sample[name].combine_chunks() for name in ("features", "values"))
-    offsets = offsets_of(features.value_lengths().to_numpy())
-    rows = SparseRows(offsets, features.flatten().to_numpy(), values.flatten().to_numpy())
-    families = np.unique_all(sample["family"].to_numpy())
-    weights = 1 / families.counts[families.inverse_indices]
-    return Examples(rows, sample["label"].to_numpy(), weights)
+        taken = texts.join(chosen, corpus.IDENTITY).select(*corpus.IDENTITY, "label", "text")
+        examples = save(taken.distinct().mapInArrow(partial(_featurize, featurizer), _EXAMPLES))
+        return _as_examples(sorted(examples.toLocalIterator()))
 
 
 def scored(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -148,6 +145,17 @@ def keep_scoring(docs: DataFrame, model: Classifier, at_least: float) -> DataFra
     return scored(docs, model).where(F.col("score") >= at_least).select("row.*")
 
 
+def _as_examples(sample: list[Row]) -> Examples:
+    rows = SparseRows(
+        offsets_of([len(row.features) // 4 for row in sample]),
+        np.frombuffer(b"".join(row.features for row in sample), np.int32),
+        np.frombuffer(b"".join(row.values for row in sample), np.float32),
+    )
+    family_sizes = Counter(row.family for row in sample)
+    weights = np.array([1 / family_sizes[row.family] for row in sample])
+    return Examples(rows, np.array([row.label for row in sample]), weights)
+
+
 def _score(model: Classifier, texts: pa.Array) -> pa.Array:
     chunks = (texts.slice(start, n_rows) for start, n_rows in chunk_bounds(texts))
     return pa.array(np.concatenate([[], *map(model.probabilities, chunks)]))
@@ -162,6 +170,6 @@ def _featurize(featurizer: Featurizer, batches: Batches) -> Batches:
         yield (
             batch.drop_columns("text")
             .append_column("family", pa.array(family))
-            .append_column("features", pa.ListArray.from_arrays(rows.offsets, rows.features))
-            .append_column("values", pa.ListArray.from_arrays(rows.offsets, rows.values))
+            .append_column("features", binary_array(rows.features, rows.lengths()))
+            .append_column("values", binary_array(rows.values, rows.lengths()))
         )

@@ -128,18 +128,18 @@ def fit_machine(examples: Examples, settings: MachineSettings) -> FactorizationM
     """Minimise the logistic loss by AdaGrad on batches, with a penalty on the vectors."""
     chance = np.random.default_rng(0)
     model = _untrained(examples, settings, chance)
-    inputs, n_terms = model.lexicon.inputs(examples.rows, examples.labels), len(model.weights)
-    n_rows = min(settings.batch_rows, len(inputs))
+    n_examples, n_terms = len(examples.rows), len(model.weights)
+    n_rows = min(settings.batch_rows, n_examples)
     bias, weights = _AdaGrad(model.bias, settings.rate), _AdaGrad(model.weights, settings.rate)
     factors = _AdaGrad(model.factors, settings.factor_rate)
 
     for _ in range(settings.n_steps if n_rows else 0):
-        picked = chance.choice(len(inputs), n_rows, replace=False)
-        rows, share = inputs.take(picked), n_rows / len(inputs)
+        picked = chance.choice(n_examples, n_rows, replace=False)
+        rows = model.lexicon.inputs(examples.rows.take(picked), examples.labels[picked])
         margins, others = model.margins(rows)
         errors = (sigmoid(margins) - examples.labels[picked]) * examples.weights[picked]
         pulls = errors.repeat(rows.lengths()) * rows.values
-        on_factors = settings.l2 * share * model.factors
+        on_factors = settings.l2 * n_rows / n_examples * model.factors
         for factor in range(settings.n_factors):
             on_factors[:, factor] += np.bincount(rows.features, pulls * others[:, factor], n_terms)
         bias.step(errors.sum())
@@ -162,17 +162,15 @@ class _AdaGrad:
 def _untrained(
     examples: Examples, settings: MachineSettings, chance: np.random.Generator
 ) -> FactorizationMachine:
-    def texts_with_term(weights: np.ndarray) -> np.ndarray:
-        rows = examples.rows
-        return np.bincount(rows.features, weights.repeat(rows.lengths()), N_FEATURES)
-
-    n_toxic = texts_with_term(examples.weights * examples.labels)
-    n_clean = texts_with_term(examples.weights * (1 - examples.labels))
+    n_clean, n_toxic = np.zeros((2, N_FEATURES), np.float32)
+    texts = np.split(examples.rows.features, examples.rows.offsets[1:-1])
+    for features, label, weight in zip(texts, examples.labels, examples.weights):
+        (n_toxic if label else n_clean)[features] += weight
     known = ((n_toxic + n_clean).round(3) >= settings.min_texts).nonzero()[0]
     term_of = np.full(N_FEATURES, -1, np.int32)
     term_of[known] = np.arange(len(known))
     return FactorizationMachine(
-        Lexicon(term_of, n_toxic[known].astype(np.float32), n_clean[known].astype(np.float32)),
+        Lexicon(term_of, n_toxic[known], n_clean[known]),
         bias=np.zeros(1),
         weights=np.zeros(len(known), np.float32),
         factors=chance.normal(0, 0.05, (len(known), settings.n_factors)).astype(np.float32),
