@@ -4,6 +4,8 @@ Candidates come as groups of nodes. Tasks compare bounded blocks of a group, ski
 already connected, and return one edge per node. A large group of near copies therefore costs
 linear work: a few hubs visit all its blocks and tie them together, and only the members that they
 leave out are compared with the other blocks. No link is lost.
+
+Totals per group are saved before they are joined back, or Spark could not split a hot group.
 """
 
 from collections.abc import Callable
@@ -15,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.graph.contraction import with_roots
-from weekpulse.llm.batches import Batches, gathered, whole_groups
+from weekpulse.graph.network import over_all_partitions
+from weekpulse.llm.batches import Batches, gathered, offsets_of, ranges, whole_groups
 from weekpulse.llm.scratch import Save
+from weekpulse.llm.words import sorted_sets
 
 # Given the rows of a task, a function that tells which of some rows are linked to one row.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
-# The hubs of a group weigh about this share of a block.
+# A group's first node is a hub, and so are others that weigh about this share of a block.
 _HUB_SHARE = 1 / 8
 
 
@@ -36,14 +40,14 @@ def distinct_nodes(docs: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
     return nodes.drop("digest"), save(copies.select("doc_id", "node"))
 
 
-def candidate_groups(keys: DataFrame) -> DataFrame:
+def candidate_groups(keys: DataFrame, save: Save) -> DataFrame:
     """A ``group`` for each ``key`` of more than one ``node``. Equal groups count once."""
     shared = (
         keys.groupBy("key")
         .agg(F.count("*").alias("n_nodes"), F.bit_xor(F.xxhash64("node")).alias("group"))
         .where(F.col("n_nodes") > 1)
     )
-    return keys.join(shared, "key").select("group", "node").distinct()
+    return keys.join(save(shared), "key").select("group", "node").distinct()
 
 
 def link_groups(
@@ -55,27 +59,48 @@ def link_groups(
     them what share of a block the node fills.
     """
     weighed = nodes.select("node", F.least(weight, F.lit(1.0)).alias("weight"))
-    members = save(_in_blocks(save(groups.join(weighed, "node")), "block", "n_blocks"))
+    members = save(_in_blocks(save(groups.join(weighed, "node")), "block", "n_blocks", save))
     n_per_hub = F.ceil(F.col("n_blocks") / _HUB_SHARE)
-    is_hub = F.pmod(F.xxhash64("node", "group"), n_per_hub) == 0
+    is_hub = F.col("is_first") | (F.pmod(F.xxhash64("node", "group"), n_per_hub) == 0)
     visited = F.when(is_hub, _numbers("n_blocks")).otherwise(F.array("block"))
     visits = members.withColumn("leads", is_hub).withColumn("block", F.explode(visited))
     edges = save(_compare(visits, ["block"], nodes, partial(_spanning_edges, matcher, False)))
 
     divided = members.where(F.col("n_blocks") > 1)
     if not divided.isEmpty():
-        meetings = _meetings(divided, save(_left_out(divided, edges)))
+        meetings = _meetings(divided, _left_out(divided, edges, save), save)
         across = partial(_spanning_edges, matcher, True)
         edges = edges.union(save(_compare(meetings, ["block", "turn"], nodes, across)))
     return edges.where(F.col("node") != F.col("root")).select("node", "root")
 
 
+def by_jaccard(elements: pa.Array, rows: np.ndarray, n_rows: int, threshold: float) -> Callable:
+    """An exact test for a matcher whose sets are the ``elements`` of the ascending ``rows``.
+
+    Pairs whose sizes rule out the threshold are pruned before any element is looked at.
+    """
+    numbered = elements.dictionary_encode()
+    members, sizes = sorted_sets(numbered.indices.to_numpy(), rows, n_rows)
+    offsets = offsets_of(sizes)
+
+    def is_linked(row: int, others: np.ndarray) -> np.ndarray:
+        small, large = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
+        n_compared = np.where(small / np.maximum(large, 1) >= threshold, sizes[others], 0)
+        is_member = np.zeros(len(numbered.dictionary), bool)
+        is_member[members[offsets[row] : offsets[row + 1]]] = True
+        n_hits = offsets_of(is_member[members[ranges(offsets[others], n_compared)]])
+        shared = np.diff(n_hits[offsets_of(n_compared)])
+        return shared / np.maximum(small + large - shared, 1) >= threshold
+
+    return is_linked
+
+
 def components(edges: DataFrame, save: Save) -> DataFrame:
     """For each ``node`` of the edges, the smallest that it can reach as ``component``."""
     nodes = edges.select(F.explode(F.array(*edges.columns)).alias("node")).distinct()
     rooted = save(with_roots(nodes, "node", edges))
     smallest = rooted.groupBy("root").agg(F.min("node").alias("component"))
-    return rooted.join(smallest, "root").drop("root")
+    return rooted.join(save(smallest), "root").drop("root")
 
 
 def with_component_id(docs: DataFrame, edges: DataFrame, save: Save) -> DataFrame:
@@ -89,23 +114,30 @@ def _numbers(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _in_blocks(members: DataFrame, block: str, n_blocks: str) -> DataFrame:
-    counts = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias(n_blocks))
-    number = F.pmod(F.xxhash64("group", "node"), F.col(n_blocks))
-    return members.join(counts, "group").withColumn(block, number)
+def _in_blocks(members: DataFrame, block: str, n_blocks: str, save: Save) -> DataFrame:
+    totals = members.groupBy("group").agg(
+        F.ceil(F.sum("weight")).alias(n_blocks), F.min("node").alias("first")
+    )
+    return (
+        members.join(save(totals), "group")
+        .withColumn(block, F.pmod(F.xxhash64("group", "node"), F.col(n_blocks)))
+        .withColumn("is_first", F.col("node") == F.col("first"))
+        .drop("first")
+    )
 
 
-def _left_out(members: DataFrame, edges: DataFrame) -> DataFrame:
+def _left_out(members: DataFrame, edges: DataFrame, save: Save) -> DataFrame:
     """The members that are not known to belong to the largest component of their group."""
     sizes = edges.groupBy("group", "root").count()
     main = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    return members.join(edges.join(main, ["group", "root"]), ["group", "node"], "left_anti")
+    settled = edges.join(save(main), ["group", "root"])
+    return save(members.join(settled, ["group", "node"], "left_anti"))
 
 
-def _meetings(members: DataFrame, left_out: DataFrame) -> DataFrame:
+def _meetings(members: DataFrame, left_out: DataFrame, save: Save) -> DataFrame:
     """Those left out, a block per turn, beside every block of their group."""
-    visitors = _in_blocks(left_out, "turn", "n_turns")
-    hosts = members.join(visitors.select("group", "n_turns").distinct(), "group")
+    visitors = _in_blocks(left_out, "turn", "n_turns", save)
+    hosts = members.join(save(visitors.select("group", "n_turns").distinct()), "group")
     visiting = visitors.withColumn("block", F.explode(_numbers("n_blocks")))
     hosting = hosts.withColumn("turn", F.explode(_numbers("n_turns")))
     return visiting.withColumn("leads", F.lit(True)).unionByName(
@@ -114,10 +146,9 @@ def _meetings(members: DataFrame, left_out: DataFrame) -> DataFrame:
 
 
 def _compare(visits: DataFrame, task: list[str], nodes: DataFrame, link: Callable) -> DataFrame:
+    tasks = visits.select(F.xxhash64("group", *task).alias("task"), "group", "node", "leads")
     return (
-        visits.select(F.xxhash64("group", *task).alias("task"), "group", "node", "leads")
-        .join(nodes, "node")
-        .repartition("task")
+        over_all_partitions(tasks.join(nodes, "node"), "task")
         .sortWithinPartitions("task", F.desc("leads"), "node")
         .mapInArrow(lambda batches: gathered(link(batches)), "group long, node long, root long")
     )

@@ -7,8 +7,7 @@ to its one cluster, to be compared exactly.
 
 import math
 from collections.abc import Callable
-from fractions import Fraction
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,15 @@ from pyspark.sql import functions as F
 
 from weekpulse.llm import corpus, hyperminhash, linking
 from weekpulse.llm.batches import Batches, binary_array, flat_bytes, in_chunks
+from weekpulse.llm.linking import by_jaccard
 from weekpulse.llm.scratch import Save, materialize, scratch_tables
-from weekpulse.llm.words import sorted_sets, split_words
+from weekpulse.llm.words import Words, sorted_sets, split_words
 
 # For a pair just at the threshold: the chance to share no band, and how many standard errors too
 # low its estimate may be.
 _MISS_CHANCE, _ERRORS_ALLOWED = 5e-6, 6
 
-_SKETCHES_PER_BLOCK, _TEXTS_PER_BLOCK, _SHINGLES_PER_BLOCK = 1024, 256, 200_000
+_SKETCHES_PER_BLOCK, _TEXTS_PER_BLOCK, _SHINGLES_PER_BLOCK = 512, 256, 200_000
 _SKETCHED = "doc_id long, n_shingles long, digest binary, sketch binary"
 
 
@@ -65,12 +65,16 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return kept.dropDuplicates(corpus.IDENTITY).select("row.*")
 
 
+def _shingle_starts(words: Words, shingle_words: int) -> np.ndarray:
+    return ((words.remaining() >= shingle_words) | words.is_first()).nonzero()[0]
+
+
 def _sketch(shingle_words: int, batches: Batches) -> Batches:
     for batch in in_chunks(batches, "text"):
         words = split_words(pc.ascii_lower(batch["text"]))
-        starts_shingle = (words.remaining() >= shingle_words) | words.is_first()
-        shingles = words.ngrams(words.hashes(), shingle_words)[starts_shingle]
-        hashes, sizes = sorted_sets(shingles, words.rows[starts_shingle], len(batch))
+        starts = _shingle_starts(words, shingle_words)
+        shingles = words.ngrams(words.hashes(), shingle_words)[starts]
+        hashes, sizes = sorted_sets(shingles, words.rows[starts], len(batch))
         digests = map(xxhash.xxh3_128_digest, np.split(hashes, np.cumsum(sizes)[:-1]))
         registers = hyperminhash.sketch_sets(hashes, sizes)
         yield pa.record_batch(
@@ -89,9 +93,8 @@ def _registers(rows: pa.RecordBatch) -> np.ndarray:
 
 def _plausible_clusters(nodes: DataFrame, threshold: float, save: Save) -> DataFrame:
     width = hyperminhash.band_width(threshold, _MISS_CHANCE)
-    buckets = linking.candidate_groups(
-        nodes.mapInArrow(partial(_band, width), "node long, key long")
-    )
+    bands = nodes.mapInArrow(partial(_band, width), "node long, key long")
+    buckets = linking.candidate_groups(bands, save)
     error = math.sqrt(threshold * (1 - threshold) / hyperminhash.N_BUCKETS)
     cutoff = threshold - _ERRORS_ALLOWED * error - 1 / hyperminhash.N_BUCKETS
     weight, matcher = F.lit(1 / _SKETCHES_PER_BLOCK), partial(_by_estimate, cutoff)
@@ -123,23 +126,15 @@ def _confirmed_links(
     # A word and the space after it take about six bytes.
     share = F.octet_length("text") / 6 / _SHINGLES_PER_BLOCK
     weight = F.greatest(share, F.lit(1 / _TEXTS_PER_BLOCK))
-    matcher = partial(_by_full_sets, Fraction(str(threshold)), shingle_words)
+    matcher = partial(_by_full_sets, threshold, shingle_words)
     return linking.link_groups(clusters, save(nodes.distinct()), weight, matcher, save)
 
 
-def _by_full_sets(threshold: Fraction, shingle_words: int, rows: pa.RecordBatch) -> Callable:
-    @cache
-    def shingles(row: int) -> set[bytes]:
-        words = rows["text"][row].as_buffer().to_pybytes().lower().split()
-        shifted = (words[ahead:] for ahead in range(min(shingle_words, len(words))))
-        return set(map(b" ".join, zip(*shifted)))
-
-    def is_similar(one: set[bytes], other: set[bytes]) -> bool:
-        shared = len(one & other)
-        union = len(one) + len(other) - shared
-        return shared > 0 and shared * threshold.denominator >= union * threshold.numerator
-
-    def is_linked(row: int, others: np.ndarray) -> np.ndarray:
-        return np.array([is_similar(shingles(row), shingles(other)) for other in others.tolist()])
-
-    return is_linked
+def _by_full_sets(threshold: float, shingle_words: int, rows: pa.RecordBatch) -> Callable:
+    """Shingles are numbered by their words here, so no hash has a say."""
+    words = split_words(pc.ascii_lower(rows["text"]))
+    starts, ahead = _shingle_starts(words, shingle_words), np.arange(shingle_words)
+    word_ids = words.ids.take(starts[:, None] + ahead, mode="clip")
+    word_ids[ahead >= words.remaining()[starts, None]] = -1
+    shingles = binary_array(word_ids, np.full(len(starts), shingle_words))
+    return by_jaccard(shingles, words.rows[starts], len(rows), threshold)

@@ -7,7 +7,7 @@ full of them, while menus and lists have few, so a fingerprint describes what a
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpulse.llm import corpus, linking
-from weekpulse.llm.batches import binary_array, chunk_bounds
-from weekpulse.llm.scratch import materialize, scratch_tables
+from weekpulse.llm.batches import binary_array, chunk_bounds, flat_bytes
+from weekpulse.llm.linking import by_jaccard
+from weekpulse.llm.scratch import Save, materialize, scratch_tables
 from weekpulse.llm.words import plain_words, scramble, sorted_sets
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
@@ -99,7 +100,7 @@ def matching_groups(
         printed = save(docs.select(docs["doc_id"].cast("long"), spots))
         linkable = printed.where(F.col("doc_id").isNotNull() & (F.col("spots") != ""))
         nodes, copies = linking.distinct_nodes(linkable.withColumn("digest", F.md5("spots")), save)
-        groups = linking.candidate_groups(save(_index_keys(nodes, threshold)))
+        groups = linking.candidate_groups(save(_index_keys(nodes, threshold, save)), save)
         weight = F.greatest(_size("spots") / _SIGNATURES_PER_BLOCK, F.lit(1 / _DOCS_PER_BLOCK))
         edges = linking.link_groups(groups, nodes, weight, partial(_matcher, threshold), save)
         matched = linking.with_component_id(printed.select("doc_id"), edges.union(copies), save)
@@ -139,7 +140,7 @@ def _signatures(spots: Column | str) -> Column:
     return F.regexp_extract_all(spots, F.lit(f".{{{_DIGITS}}}"), 0)
 
 
-def _index_keys(nodes: DataFrame, threshold: float) -> DataFrame:
+def _index_keys(nodes: DataFrame, threshold: float, save: Save) -> DataFrame:
     """The inverted lists that each node is entered in.
 
     Similar sets differ in length by a factor of the threshold at most, so with partitions that
@@ -154,7 +155,7 @@ def _index_keys(nodes: DataFrame, threshold: float) -> DataFrame:
     commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "signature")
     partition = F.floor(F.log(size) / (_LEEWAY - math.log(threshold)))
     return (
-        entries.join(shared, "signature")
+        entries.join(save(shared), "signature")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") >= threshold * size - _LEEWAY)
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
@@ -163,16 +164,7 @@ def _index_keys(nodes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _matcher(threshold: float, rows: pa.RecordBatch) -> Callable:
-    sizes = pc.binary_length(rows["spots"]).to_numpy() // _DIGITS
-
-    @cache
-    def signatures(row: int) -> set[int]:
-        return set(np.frombuffer(bytes.fromhex(rows["spots"][row].as_py()), np.uint64).tolist())
-
-    def is_linked(row: int, others: np.ndarray) -> np.ndarray:
-        small, large = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
-        shared, is_open = np.zeros(len(others), int), small / large >= threshold
-        shared[is_open] = [len(signatures(row) & signatures(i)) for i in others[is_open].tolist()]
-        return shared / (small + large - shared) >= threshold
-
-    return is_linked
+    digits, offsets = flat_bytes(rows["spots"])
+    owners = np.arange(len(rows)).repeat(np.diff(offsets) // _DIGITS)
+    signatures = binary_array(digits, np.full(len(owners), _DIGITS))
+    return by_jaccard(signatures, owners, len(rows), threshold)
