@@ -53,7 +53,7 @@ tricky = [*blanks, "a", "the", "'s", "'", "1", "é", "!", "<", "<|endoftext|>",
 @given(st.lists(st.lists(st.sampled_from(tricky), max_size=25).map("".join), min_size=1))
 def test_the_encoder_gives_the_ids_of_whole_texts(name, texts):
     file = tokenizer_file(name)
-    [(ids, counts)] = loaded(file)[1].encode(pa.array(texts))
+    ids, counts = loaded(file)[1].encode(pa.array(texts))
     found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
     assert found == [plain_ids(text, file) for text in texts]
 

@@ -45,6 +45,8 @@ def in_chunks(batches: Batches, column: str, n_bytes: int = CHUNK_BYTES) -> Batc
     for batch in batches:
         for start, n_rows in chunk_bounds(batch[column], n_bytes):
             yield batch.slice(start, n_rows)
+            # Workers outlive their tasks, and Arrow would keep for good what a chunk has needed.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Batches:

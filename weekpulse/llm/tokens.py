@@ -1,29 +1,23 @@
 """Token ids of whole texts, cut into pieces that fit a window."""
 
 import json
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from weekpulse.llm import corpus
-from weekpulse.llm.batches import (
-    Batches,
-    binary_array,
-    chunk_bounds,
-    flat_bytes,
-    in_chunks,
-    ranges,
-)
-
-# The texts whose words are looked up together, and how many words go into one call.
-_BYTES_AT_ONCE, _WORDS_AT_ONCE = 32 * 2**20, 64
+from weekpulse.llm.batches import Batches, binary_array, flat_bytes, in_chunks, ranges
+
+# The texts whose words are looked up together, and how many new words go into one call.
+_BYTES_AT_ONCE, _WORDS_AT_ONCE = 3 * 2**20, 64
+_WORDS_REMEMBERED = 2**20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -62,22 +56,34 @@ class Encoder:
         for token in settings["added_tokens"]:
             content = token["content"].encode()
             self._token_bytes[token["id"]], self._opens_word[content[0]] = len(content), False
+        self._forget()
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For one run of texts after the other: their ids end to end, and how many each has."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and how many each has."""
         if not self._is_wordwise:
-            for start, n_rows in chunk_bounds(texts):
-                lists = list(map(self._ids, texts.slice(start, n_rows).to_pylist()))
-                yield np.fromiter(chain(*lists), np.uint32), np.array(list(map(len, lists)))
-            return
+            lists = list(map(self._ids, texts.to_pylist()))
+            return np.fromiter(chain(*lists), np.uint32), np.array(list(map(len, lists)))
         words, first_words = self._split(texts)
-        known_ids, bounds = self._encode_words(words.dictionary)
-        indices, sizes = words.indices.to_numpy(), np.diff(bounds)
-        for start, n_rows in chunk_bounds(texts):
-            edges = first_words[start : start + n_rows + 1]
-            used = indices[edges[0] : edges[-1]]
-            ends = np.append(0, np.cumsum(sizes[used]))[edges - edges[0]]
-            yield known_ids[ranges(bounds[used], sizes[used])], np.diff(ends)
+        places = self._learn(words.dictionary)
+        spelled = self._ids_of_words.take(places).take(words.indices)
+        return spelled.flatten().to_numpy(), np.diff(spelled.offsets.to_numpy()[first_words])
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids_of_words = pa.array([], pa.large_list(pa.uint32()))
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, which the new ones join."""
+        if len(self._words) > _WORDS_REMEMBERED:
+            self._forget()
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = (found >= 0).nonzero()[0]
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids_of_words = pa.concat_arrays([self._ids_of_words, self._encode_words(new)])
+        return places
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -97,15 +103,15 @@ class Encoder:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return words.dictionary_encode(), cuts.searchsorted(offsets)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words end to end, and where those of each word start."""
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
         can_follow = self._is_cut(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         can_follow[::_WORDS_AT_ONCE] = False
         edges, content = [*offsets[:-1][~can_follow].tolist(), len(data)], data.tobytes()
         lists = (self._ids(content[start:stop].decode()) for start, stop in pairwise(edges))
         ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        return ids, np.cumsum(self._token_bytes[ids]).searchsorted(offsets, "right")
+        bounds = np.cumsum(self._token_bytes[ids]).searchsorted(offsets, "right")
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
 
 def _starts_tokens_at_spaces(settings: dict) -> bool:
@@ -123,20 +129,19 @@ def _starts_tokens_at_spaces(settings: dict) -> bool:
 def _cut(definition: Broadcast, window: int, end_id: int, batches: Batches) -> Batches:
     encoder = None
     for batch in in_chunks(batches, "text", _BYTES_AT_ONCE):
-        encoder, done = encoder or Encoder(definition.value), 0
-        for ids, counts in encoder.encode(batch["text"]):
-            ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
-            n_pieces = -(-counts // window)
-            rows = np.arange(len(counts)).repeat(n_pieces)
-            starts = ranges(np.zeros_like(counts), n_pieces) * window
-            lengths = np.minimum(counts[rows] - starts, window)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(done + rows),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": counts[rows],
-                    "ids": binary_array(ids.astype("<u4", copy=False), lengths),
-                }
-            )
-            done += len(counts)
+        encoder = encoder or Encoder(definition.value)
+        ids, counts = encoder.encode(batch["text"])
+        ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        n_pieces = -(-counts // window)
+        rows = np.arange(len(counts)).repeat(n_pieces)
+        starts = ranges(np.zeros_like(counts), n_pieces) * window
+        lengths = np.minimum(counts[rows] - starts, window)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": counts[rows],
+                "ids": binary_array(ids.astype("<u4", copy=False), lengths),
+            }
+        )
