@@ -4,24 +4,47 @@ Every stage takes the documents that the one before it kept. Its result is writt
 read again, so that a lost executor costs no more than a part of one stage.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekpulse.llm import classifiers, corpus, mixing, near_duplicates, quality, repeats
 from weekpulse.llm.queries import QUALITY, SOURCE_WEIGHTS, packing_manifest
 from weekpulse.llm.scratch import materialize, scratch_tables
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python 2 MB at a time, and not 64 MB.
+
+    Executors keep the buffers of every stage that they have run. The setting stays, because a
+    stage's result is computed only when its caller writes it.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@in_small_batches
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on the folder's labels, takes for junk."""
     model = quality.fit_quality_model(docs, QUALITY.training_labels(spark, sf_dir))
     return classifiers.keep_scoring(docs, model, QUALITY.threshold)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
     return near_duplicates.drop_near_duplicates(docs, threshold=0.8)
 
 
+@in_small_batches
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 100 bytes or more that occurred before."""
     return repeats.remove_repeats(docs, window=100)
@@ -32,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
     return packing_manifest(docs)
