@@ -7,7 +7,7 @@ mostly share a home and travel as one passage. Each shard's suffix array and com
 tell which windows also start earlier.
 
 An anchor of boilerplate or of mass copies would flood its shard. Of its fragments, equal ones are
-reduced to the earliest, and those are dealt again window by window.
+reduced to the earliest, first within each task, and those are dealt again window by window.
 """
 
 from collections.abc import Iterator
@@ -39,8 +39,8 @@ _WINDOWS = "id long, variant long, start long, n_windows long"
 
 # A page is 4 KB of a passage. Its number fills the low bits of the passage's hash.
 _PAGE_BYTES, _PAGES = 2**12, 2**19
-# The home of all hot anchors. No page has this number.
-_HOT = -1
+# Stand-ins for a home: of hot anchors, and of their fragments that are already known as copies.
+_HOT, _COPY = -1, -2
 
 
 def find_repeats(
@@ -89,9 +89,10 @@ def _repeated_windows(
     """Runs of windows that also start earlier. Once anchors are whole windows, none is left."""
     for anchor_bytes in (max(MIN_ANCHOR_BYTES, min(32, window // 3)), window):
         fragments = save(_shared_fragments(passages, window, anchor_bytes, hot_count, save))
-        yield save(_search_shards(fragments.where(F.col("home") != _HOT), window, shard_bytes))
+        yield save(_search_shards(fragments.where(F.col("home") >= 0), window, shard_bytes))
 
         n_windows = (F.length("bytes") - window + 1).cast("long").alias("n_windows")
+        yield fragments.where(F.col("home") == _COPY).select(*_PLACE, n_windows)
         hot = fragments.where(F.col("home") == _HOT)
         earliest = hot.groupBy("bytes").agg(F.min(F.struct(*_PLACE, n_windows)).alias("first"))
         passages = save(earliest.select("first.*", "bytes"))
@@ -134,34 +135,44 @@ def _list_anchors(window: int, anchor_bytes: int, batches: Batches) -> Batches:
 def _cut_fragments(window: int, anchor_bytes: int, batches: Batches) -> Batches:
     for batch in in_chunks(batches, "bytes"):
         data, offsets = flat_bytes(batch["bytes"])
-        ids, variants, starts = (batch[name].to_numpy() for name in _PLACE)
+        cut = partial(_fragment_rows, batch, data, offsets, window)
         pairs = batch["homes"].flatten().flatten().to_numpy().reshape(-1, 2)
         shared, home_of = pairs[pairs[:, 0].argsort()].T.copy()
         for found in fragments_of(data, offsets, window, anchor_bytes):
-            homes, begins, n_windows = _joined_by_home(found, shared, home_of)
-            rows, lengths = offsets.searchsorted(begins, "right") - 1, n_windows + window - 1
-            yield pa.record_batch(
-                {
-                    "id": ids[rows],
-                    "variant": variants[rows],
-                    "start": starts[rows] + begins - offsets[rows],
-                    "bytes": binary_array(data[ranges(begins, lengths)], lengths),
-                    "home": homes,
-                }
-            )
-
-
-def _joined_by_home(
-    found: Fragments, shared: np.ndarray, home_of: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The home, begin and window count of each run of shared fragments. Hot ones stay apart."""
-    places = np.minimum(shared.searchsorted(found.anchors), len(shared) - 1)
-    is_shared = shared[places] == found.anchors
-    homes = home_of[places[is_shared]]
-    begins, n_windows = found.begins[is_shared], found.n_windows[is_shared]
-    is_first = (homes == _HOT) | (homes != np.roll(homes, 1))
-    firsts = (is_first | (begins != np.roll(begins + n_windows, 1))).nonzero()[0]
-    return homes[firsts], begins[firsts], np.add.reduceat(n_windows, firsts)
+            places = np.minimum(shared.searchsorted(found.anchors), len(shared) - 1)
+            is_shared = shared[places] == found.anchors
+            homes = home_of[places[is_shared]]
+            begins, n_windows = found.begins[is_shared], found.n_windows[is_shared]
+            hot = (homes == _HOT).nonzero()[0]
+            homes[hot[_has_earlier_copy(cut(begins[hot], n_windows[hot]))]] = _COPY
+
+            is_first = (homes == _HOT) | (homes != np.roll(homes, 1))
+            firsts = (is_first | (begins != np.roll(begins + n_windows, 1))).nonzero()[0]
+            joined = cut(begins[firsts], np.add.reduceat(n_windows, firsts))
+            yield joined.append_column("home", pa.array(homes[firsts]))
+
+
+def _fragment_rows(
+    passages: pa.RecordBatch,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    window: int,
+    begins: np.ndarray,
+    n_windows: np.ndarray,
+) -> pa.RecordBatch:
+    rows, lengths = offsets.searchsorted(begins, "right") - 1, n_windows + window - 1
+    ids, variants, starts = (passages[name].to_numpy()[rows] for name in _PLACE)
+    contents = binary_array(data[ranges(begins, lengths)], lengths)
+    columns = [ids, variants, starts + begins - offsets[rows], contents]
+    return pa.record_batch(columns, [*_PLACE, "bytes"])
+
+
+def _has_earlier_copy(fragments: pa.RecordBatch) -> np.ndarray:
+    place = [fragments[name].to_numpy() for name in _PLACE]
+    kinds = fragments["bytes"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((*reversed(place), kinds))
+    earliest = order[runs(kinds[order])[0]][kinds]
+    return np.any([column != column[earliest] for column in place], axis=0)
 
 
 def _search_shards(fragments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
