@@ -4,8 +4,6 @@ Candidates come as groups of nodes. Tasks compare bounded blocks of a group, ski
 already connected, and return one edge per node. A large group of near copies therefore costs
 linear work: a few hubs visit all its blocks and tie them together, and only the members that they
 leave out are compared with the other blocks. No link is lost.
-
-Totals per group are saved before they are joined back, or Spark could not split a hot group.
 """
 
 from collections.abc import Callable
@@ -100,7 +98,7 @@ def components(edges: DataFrame, save: Save) -> DataFrame:
     nodes = edges.select(F.explode(F.array(*edges.columns)).alias("node")).distinct()
     rooted = save(with_roots(nodes, "node", edges))
     smallest = rooted.groupBy("root").agg(F.min("node").alias("component"))
-    return rooted.join(save(smallest), "root").drop("root")
+    return rooted.join(_saved(smallest, save), "root").drop("root")
 
 
 def with_component_id(docs: DataFrame, edges: DataFrame, save: Save) -> DataFrame:
@@ -110,6 +108,11 @@ def with_component_id(docs: DataFrame, edges: DataFrame, save: Save) -> DataFram
     return docs.join(found, "doc_id", "left").withColumn("component_id", component_id)
 
 
+def _saved(totals: DataFrame, save: Save) -> DataFrame:
+    """Totals per group in one file per core. Joined to an aggregate, no hot group can be split."""
+    return save(totals.coalesce(totals.sparkSession.sparkContext.defaultParallelism))
+
+
 def _numbers(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
@@ -119,7 +122,7 @@ def _in_blocks(members: DataFrame, block: str, n_blocks: str, save: Save) -> Dat
         F.ceil(F.sum("weight")).alias(n_blocks), F.min("node").alias("first")
     )
     return (
-        members.join(save(totals), "group")
+        members.join(_saved(totals, save), "group")
         .withColumn(block, F.pmod(F.xxhash64("group", "node"), F.col(n_blocks)))
         .withColumn("is_first", F.col("node") == F.col("first"))
         .drop("first")
@@ -130,14 +133,14 @@ def _left_out(members: DataFrame, edges: DataFrame, save: Save) -> DataFrame:
     """The members that are not known to belong to the largest component of their group."""
     sizes = edges.groupBy("group", "root").count()
     main = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    settled = edges.join(save(main), ["group", "root"])
+    settled = edges.join(_saved(main, save), ["group", "root"])
     return save(members.join(settled, ["group", "node"], "left_anti"))
 
 
 def _meetings(members: DataFrame, left_out: DataFrame, save: Save) -> DataFrame:
     """Those left out, a block per turn, beside every block of their group."""
     visitors = _in_blocks(left_out, "turn", "n_turns", save)
-    hosts = members.join(save(visitors.select("group", "n_turns").distinct()), "group")
+    hosts = members.join(_saved(visitors.select("group", "n_turns").distinct(), save), "group")
     visiting = visitors.withColumn("block", F.explode(_numbers("n_blocks")))
     hosting = hosts.withColumn("turn", F.explode(_numbers("n_turns")))
     return visiting.withColumn("leads", F.lit(True)).unionByName(
