@@ -1,7 +1,9 @@
 import hashlib
 import os
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,9 @@ from tests.llm import brute_force
 from tests.llm.corpora import corpus_of, given_texts, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 from weekpulse.llm import queries
-from weekpulse.llm.repeats import find_repeats, remove_repeats
+from weekpulse.llm.anchors import fragments_of
+from weekpulse.llm.batches import flat_bytes, ranges, runs
+from weekpulse.llm.repeats import _later_windows, find_repeats, remove_repeats
 from weekpulse.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 few_symbols = st.lists(st.sampled_from([0, 1, 2, 255]), max_size=60).map(bytes)
@@ -29,6 +33,45 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(part, times):
     assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == shared
 
 
+def test_suffixes_are_in_order_where_long_and_short_blocks_alternate():
+    text = f"{prose(4000, 1)}{'a' * 700}{prose(4000, 1)}{'ab' * 400}{prose(900, 2)}".encode()
+    order = suffix_array(np.frombuffer(text, np.uint8)).tolist()
+    assert sorted(order) == list(range(len(text)))
+    assert all(text[a:] < text[b:] for a, b in zip(order, order[1:]))
+
+
+def test_a_run_of_one_symbol_does_not_cost_a_block_per_suffix():
+    with patch("weekpulse.llm.suffix_array.runs", wraps=runs) as grouped:
+        suffixes = suffix_array(np.full(5000, ord("a"), np.uint8))
+    assert suffixes.tolist() == list(reversed(range(5000)))
+    assert grouped.call_count < 50
+
+
+def test_a_shard_sorts_equal_passages_once_and_reports_every_later_copy():
+    passage = prose(60, 1).encode()
+    places = {"id": [1, 1, 2, 3], "variant": [0] * 4, "start": [900, 5, 0, 7]}
+    shard = pa.record_batch({"shard": [0] * 4, **places, "bytes": [passage] * 3 + [passage[3:]]})
+    with patch("weekpulse.llm.repeats.suffix_array", wraps=suffix_array) as sort:
+        found = pa.concat_batches(list(_later_windows(100, iter([shard]))))
+    n_windows = len(passage) - 99
+    assert sorted(zip(*found.to_pydict().values())) == [
+        (1, 0, 900, n_windows),
+        (2, 0, 0, n_windows),
+        (3, 0, 7, n_windows - 3),
+    ]
+    assert sum(len(call.args[0]) for call in sort.call_args_list) < 2 * len(passage)
+
+
+@pytest.mark.parametrize("anchor_bytes", [32, 100])
+def test_fragments_come_in_large_but_bounded_lots_that_hold_every_window(anchor_bytes):
+    data, offsets = flat_bytes(pa.array([prose(60_000, seed) for seed in range(3)]))
+    lots = list(fragments_of(data, offsets, 100, anchor_bytes))
+    windows = np.concatenate([ranges(lot.begins, lot.n_windows) for lot in lots])
+    assert np.array_equal(windows, ranges(offsets[:-1], np.diff(offsets) - 99))
+    sizes = [(lot.n_windows + 99).sum() for lot in lots]
+    assert 2**20 < min(sizes[:-1]) and max(sizes) < 2**23
+
+
 def repetitive_rows() -> list[tuple]:
     passage, line, ascii_only = prose(60, 1), prose(11, 2), prose(40, 3).encode("ascii", "ignore")
     return [

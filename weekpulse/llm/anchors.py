@@ -17,6 +17,8 @@ from weekpulse.llm.suffix_array import octets
 _STEP = 2**15
 _NO_WINDOW = _STEP * 2 - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Fragments are handed on once they hold so many bytes, as each lot has a fixed cost.
+_LOT_BYTES = 2**21
 
 MIN_ANCHOR_BYTES, MAX_WINDOW_BYTES = 8, _STEP
 
@@ -34,6 +36,20 @@ def fragments_of(
     data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
 ) -> Iterator[Fragments]:
     """The fragments of texts that lie end to end in ``data``, a bounded stretch at a time."""
+    lot, n_bytes = [], 0
+    for anchors, begins, n_windows in _fragments_by_step(data, offsets, window, anchor_bytes):
+        lot.append((anchors, begins, n_windows))
+        n_bytes += n_windows.sum() + len(n_windows) * (window - 1)
+        if n_bytes >= _LOT_BYTES:
+            yield Fragments(*map(np.concatenate, zip(*lot)))
+            lot, n_bytes = [], 0
+    if lot:
+        yield Fragments(*map(np.concatenate, zip(*lot)))
+
+
+def _fragments_by_step(
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     lengths = np.diff(offsets)
     n_windows = np.maximum(lengths - window + 1, 0)
     stretches = np.column_stack([n_windows, lengths - n_windows]).ravel()
@@ -49,7 +65,7 @@ def fragments_of(
         starts, counts = runs(chosen)
         is_real = chosen[starts] != _NO_WINDOW
         starts = starts[is_real]
-        yield Fragments(hashes[chosen[starts]].view(np.int64), begin + starts, counts[is_real])
+        yield hashes[chosen[starts]].view(np.int64), begin + starts, counts[is_real]
 
 
 def _doublings(width: int, target: int) -> Iterator[int]:

@@ -15,6 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,33 +188,41 @@ def _search_shards(fragments: DataFrame, window: int, shard_bytes: int) -> DataF
 
 
 def _later_windows(window: int, batches: Batches) -> Batches:
-    """Suffixes that share ``window`` bytes are neighbours, and all but the earliest are repeats."""
+    """Equal passages are sorted once, as every window of a later copy is a repeat."""
     for shard in whole_groups(batches, "shard"):
-        ids, variants, starts = (shard[name].to_numpy() for name in _PLACE)
-        data, offsets = flat_bytes(shard["bytes"])
-        # A byte that UTF-8 never uses keeps a run of one symbol from spanning fragments.
-        data = np.insert(data, offsets[1:], 0xFF)
-        begins, n_windows = offsets[:-1] + np.arange(len(ids)), np.diff(offsets) - window + 1
-
-        documents = offsets_of((ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1]))
-        corpus_order = np.full(len(data), np.iinfo(np.int64).max)
-        positions = ranges(begins, n_windows)
-        corpus_order[positions] = ranges((documents << 32) + starts, n_windows)
-
-        suffixes = suffix_array(data)
-        firsts = (permuted_common_prefixes(data, suffixes)[suffixes] < window).nonzero()[0]
-        order = corpus_order[suffixes]
-        earliest = np.minimum.reduceat(order, firsts).repeat(np.diff(firsts, append=len(data)))
-        is_later = np.empty(len(data), bool)
-        is_later[suffixes] = order > earliest
-
-        later = positions[is_later[positions]]
-        run_starts, run_lengths = runs(later - np.arange(len(later)))
-        rows = begins.searchsorted(later[run_starts], "right") - 1
-        start = starts[rows] + later[run_starts] - begins[rows]
-        yield pa.record_batch(
-            {"id": ids[rows], "variant": variants[rows], "start": start, "n_windows": run_lengths}
-        )
+        is_copy = _has_earlier_copy(shard)
+        n_windows = pc.binary_length(shard["bytes"]).to_numpy().astype(np.int64) - window + 1
+        yield shard.select(_PLACE).append_column("n_windows", pa.array(n_windows)).filter(is_copy)
+        yield _search_suffixes(shard.filter(~is_copy), window)
+
+
+def _search_suffixes(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Suffixes that share ``window`` bytes are neighbours, and all but the earliest are repeats."""
+    ids, variants, starts = (shard[name].to_numpy() for name in _PLACE)
+    data, offsets = flat_bytes(shard["bytes"])
+    # A byte that UTF-8 never uses keeps a run of one symbol from spanning fragments.
+    data = np.insert(data, offsets[1:], 0xFF)
+    begins, n_windows = offsets[:-1] + np.arange(len(ids)), np.diff(offsets) - window + 1
+
+    documents = offsets_of((ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1]))
+    corpus_order = np.full(len(data), np.iinfo(np.int64).max)
+    positions = ranges(begins, n_windows)
+    corpus_order[positions] = ranges((documents << 32) + starts, n_windows)
+
+    suffixes = suffix_array(data)
+    firsts = (permuted_common_prefixes(data, suffixes)[suffixes] < window).nonzero()[0]
+    order = corpus_order[suffixes]
+    earliest = np.minimum.reduceat(order, firsts).repeat(np.diff(firsts, append=len(data)))
+    is_later = np.empty(len(data), bool)
+    is_later[suffixes] = order > earliest
+
+    later = positions[is_later[positions]]
+    run_starts, run_lengths = runs(later - np.arange(len(later)))
+    rows = begins.searchsorted(later[run_starts], "right") - 1
+    start = starts[rows] + later[run_starts] - begins[rows]
+    return pa.record_batch(
+        {"id": ids[rows], "variant": variants[rows], "start": start, "n_windows": run_lengths}
+    )
 
 
 def _spans(found: DataFrame, window: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Sorting follows Nong, Zhang and Chan (2009), and the permuted prefix lengths follow Kärkkäinen,
 Manzini and Puglisi (2009). Induction is sequential by nature, but all slots up to the first one
-that is still unfilled can be worked at once, which makes it fast enough in NumPy.
+that is still unfilled can be worked at once, which makes it fast enough in NumPy. Where those are
+few, as in runs of one symbol and deep in the recursion, a plain loop takes over.
 """
 
 import numpy as np
@@ -11,6 +12,8 @@ from weekpulse.llm.batches import ranges, runs
 
 _UNFILLED = -1
 _BLOCK_BITS = 15
+# Below so many slots, the fixed cost of NumPy's calls outweighs a plain loop.
+_SHORT_BLOCK = 128
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -127,13 +130,19 @@ def _sweep(slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> N
     """Go through the slots, and append the suffix before each one to its bucket."""
     key_type = np.int32 if len(heads) < 2 ** (31 - _BLOCK_BITS) else np.int64
     counting = np.arange(2**_BLOCK_BITS)
+    views = [memoryview(values) for values in (slots, bucket_before, heads)]
     at, reach = 0, 2**_BLOCK_BITS
     while at < len(slots):
         block = slots[at : at + reach]
         lowest = block.argmin()
         if block[lowest] == _UNFILLED:
             block = block[:lowest]
-        at, reach = at + len(block), min(1024 + 4 * len(block), 2**_BLOCK_BITS)
+        reach = min(1024 + 4 * len(block), 2**_BLOCK_BITS)
+        if len(block) < _SHORT_BLOCK:
+            _sweep_singly(*views, at, at + 2 * _SHORT_BLOCK)
+            at += 2 * _SHORT_BLOCK
+            continue
+        at += len(block)
         buckets = bucket_before.take(block)
         inducing = (buckets != 0).nonzero()[0]
         if len(inducing):
@@ -147,3 +156,14 @@ def _sweep(slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> N
             heads[buckets] = free + counts
             targets = (free - firsts).repeat(counts) + counting[: len(keys)]
             slots[targets] = block.take(keys & (2**_BLOCK_BITS - 1)) - 1
+
+
+def _sweep_singly(
+    slots: memoryview, bucket_before: memoryview, heads: memoryview, start: int, stop: int
+) -> None:
+    """The same slot by slot, so that it also passes the slots that it fills on its way."""
+    for suffix in slots[start:stop]:
+        if bucket := bucket_before[suffix]:
+            free = heads[bucket]
+            slots[free] = suffix - 1
+            heads[bucket] = free + 1
